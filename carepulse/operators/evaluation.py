@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import grades as G
+from carepulse.tables import GRADE_COLUMNS
 
 
 def with_grades(rows: DataFrame) -> DataFrame:
@@ -114,3 +115,98 @@ def repeated_evaluation_keys(rows: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") >= 2)
     )
+
+
+def _evaluation(spark, base_dir):
+    from carepulse.tables import read_table
+
+    return read_table(spark, base_dir, "evaluation_rows")
+
+
+def rejects_all_runs(spark, base_dir: str) -> DataFrame:
+    """Undecodable grade tokens of every run."""
+    return evaluation_rejects(_evaluation(spark, base_dir))
+
+
+def long_format_all_runs(spark, base_dir: str) -> DataFrame:
+    """Every present grade token of every run, with its decoded grade."""
+    return evaluation_long_format(_evaluation(spark, base_dir))
+
+
+def token_census_all_runs(spark, base_dir: str) -> DataFrame:
+    """Distinct raw tokens per item over every run."""
+    return grade_token_census(_evaluation(spark, base_dir))
+
+
+def coverage_latest_run(spark, base_dir: str) -> DataFrame:
+    """Token categories per item over the latest evaluation run."""
+    from carepulse.tables import latest_run_date, runs_of
+
+    rows = _evaluation(spark, base_dir)
+    return evaluation_coverage_by_item(runs_of(rows, latest_run_date(rows)))
+
+
+def repeated_keys_all_runs(spark, base_dir: str) -> DataFrame:
+    """Providers evaluated more than once in a run, every run."""
+    return repeated_evaluation_keys(_evaluation(spark, base_dir))
+
+
+# Reference SQL (DuckDB): one row per (evaluation row, item) with the token.
+EVALUATION_CELLS_SQL = (
+    "SELECT row_id, run_date, ykiho, "
+    "CAST(unnest(generate_series(1, 23)) AS INTEGER) AS item_no, "
+    "unnest([" + ", ".join(GRADE_COLUMNS) + "]) AS token FROM evaluation_rows"
+)
+
+_DECODE_TOKEN_SQL = (
+    "CASE WHEN token IS NULL THEN 0 WHEN token IN ('1','2','3','4','5') THEN CAST(token AS INTEGER) "
+    f"WHEN token = '{G.GOOD_TOKEN}' THEN 1 WHEN token = '{G.EXCLUDED_TOKEN}' THEN 0 END"
+)
+_VALID_TOKEN_SQL = (
+    f"(token IS NULL OR token IN ('1','2','3','4','5','{G.GOOD_TOKEN}','{G.EXCLUDED_TOKEN}'))"
+)
+
+EVALUATION_REJECTS_SQL = f"""
+SELECT row_id, run_date, ykiho, item_no, token FROM ({EVALUATION_CELLS_SQL})
+WHERE NOT {_VALID_TOKEN_SQL}
+"""
+
+EVALUATION_LONG_FORMAT_SQL = f"""
+SELECT row_id, run_date, ykiho, item_no, token, {_DECODE_TOKEN_SQL} AS grade
+FROM ({EVALUATION_CELLS_SQL}) WHERE token IS NOT NULL
+"""
+
+GRADE_TOKEN_CENSUS_SQL = f"""
+SELECT item_no, token, count(*) AS rows, {_VALID_TOKEN_SQL} AS valid
+FROM ({EVALUATION_CELLS_SQL}) WHERE token IS NOT NULL GROUP BY item_no, token
+"""
+
+EVALUATION_COVERAGE_BY_ITEM_SQL = f"""
+SELECT item_no,
+  count(*) FILTER (WHERE token IN ('1','2','3','4','5')) AS graded,
+  count(*) FILTER (WHERE token = '{G.GOOD_TOKEN}') AS good,
+  count(*) FILTER (WHERE token = '{G.EXCLUDED_TOKEN}') AS excluded,
+  count(*) FILTER (WHERE token IS NULL) AS absent,
+  count(*) FILTER (WHERE NOT {_VALID_TOKEN_SQL}) AS invalid
+FROM ({EVALUATION_CELLS_SQL})
+WHERE run_date = (SELECT max(run_date) FROM evaluation_rows)
+GROUP BY item_no
+"""
+
+REPEATED_EVALUATION_KEYS_SQL = """
+SELECT run_date, ykiho, count(*) AS n_rows, list(row_id ORDER BY row_id) AS row_ids
+FROM evaluation_rows WHERE ykiho IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+DECODE_EVALUATION_SQL = f"""
+SELECT row_id, ykiho, name, asmGrdList FROM (
+  SELECT row_id, ykiho, name, {G.GRADE_LIST_SQL} AS asmGrdList FROM evaluation_rows
+  WHERE run_date = (SELECT max(run_date) FROM treatment_rows))
+WHERE len(list_filter(asmGrdList, lambda x: x IS NULL)) = 0
+"""
+
+GRADE_SCORES_SQL = f"""
+SELECT row_id, ykiho, asmGrdList,
+       list_transform(asmGrdList, lambda g: CASE WHEN g BETWEEN 1 AND 5 THEN 6 - g ELSE 0 END) AS scoreList
+FROM ({DECODE_EVALUATION_SQL})
+"""

@@ -165,3 +165,44 @@ def run_sequence(rows: DataFrame) -> DataFrame:
         F.lag("run_date").over(w).alias("prev_run"),
         F.row_number().over(w).alias("run_no"),
     )
+
+
+def _treatment(spark, base_dir):
+    from carepulse.tables import read_table
+
+    return read_table(spark, base_dir, "treatment_rows")
+
+
+def latest_copies_all_runs(spark, base_dir: str) -> DataFrame:
+    """Most recently fetched copy of each listing, every run."""
+    return latest_listing_dedup(_treatment(spark, base_dir))
+
+
+def name_conflicts_all_runs(spark, base_dir: str) -> DataFrame:
+    """Providers with disagreeing name or address within a run, every run."""
+    return name_conflicts(_treatment(spark, base_dir))
+
+
+# Reference SQL (DuckDB).
+GROUP_TREATMENTS_SQL = """
+SELECT ykiho, f.n AS name, f.a AS addr, srch_list, n_rows FROM (
+  SELECT ykiho, arg_min(struct_pack(n := name, a := addr), row_id) AS f,
+         list(CAST(srch AS INTEGER) ORDER BY row_id) AS srch_list, count(*) AS n_rows
+  FROM treatment_rows
+  WHERE run_date = (SELECT max(run_date) FROM treatment_rows) AND ykiho IS NOT NULL
+  GROUP BY ykiho)
+"""
+
+LATEST_LISTING_DEDUP_SQL = """
+SELECT row_id, run_date, fetched_at, srch, ykiho, name, addr FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_date, srch, ykiho
+                               ORDER BY fetched_at DESC, row_id DESC) AS k
+  FROM treatment_rows WHERE ykiho IS NOT NULL) WHERE k = 1
+"""
+
+NAME_CONFLICTS_SQL = """
+SELECT run_date, ykiho, count(*) AS variants,
+       list_sort(list_distinct(list(name))) AS names
+FROM (SELECT DISTINCT run_date, ykiho, name, addr FROM treatment_rows WHERE ykiho IS NOT NULL)
+GROUP BY 1, 2 HAVING count(*) > 1
+"""

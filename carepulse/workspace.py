@@ -36,3 +36,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one job run under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "carepulse", f"{label}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs with a Python step call this once per Spark application: the
+    package is zipped into the job's shared folder and added with
+    ``addPyFile``.  Deployments that already ship it with ``--py-files``
+    pay only for one small zip.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = job_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "carepulse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
