@@ -21,8 +21,20 @@ FAILED_OUTCOMES = ["no_response", "http_error", "malformed", "error_document"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Archive rows with the parsed body ``p`` in place of ``body``."""
-    ship_package(pages.sparkSession)
+    """Archive rows with the parsed body ``p`` in place of ``body``.
+
+    When the archive arrives in fewer input splits than the cluster has
+    cores (one large file, say), its rows are first spread by page key so
+    the parse runs on every core; the per-page choice of the counted copy
+    then reuses that partitioning instead of shuffling again.  A large
+    archive in many splits is parsed where it is read.
+    """
+    spark = pages.sparkSession
+    ship_package(spark)
+    if not pages.isStreaming:
+        cores = spark.sparkContext.defaultParallelism
+        if pages.rdd.getNumPartitions() < cores:
+            pages = pages.repartition(cores, "request_id", "page_no")
     return pages.withColumn("p", parse_body("body")).drop("body")
 
 
