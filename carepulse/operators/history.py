@@ -182,3 +182,73 @@ def profile_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Slowly changing history of every listed provider's state."""
     rows = read_table(spark, base_dir, "treatment_rows")
     return scd2_history(provider_states(rows), run_sequence(rows))
+
+
+# Reference SQL (DuckDB).  A provider's state per run, and the run sequence.
+_STATES_SQL = """
+s AS (
+  SELECT run_date, ykiho, arg_min(struct_pack(n := name, a := addr), row_id) AS f,
+         list_sort(list_distinct(list(CAST(srch AS INTEGER)))) AS codes
+  FROM treatment_rows WHERE ykiho IS NOT NULL GROUP BY 1, 2),
+runs AS (
+  SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_run,
+         row_number() OVER (ORDER BY run_date) AS run_no, max(run_date) OVER () AS last_run
+  FROM (SELECT DISTINCT run_date FROM treatment_rows))"""
+
+_PAIRS_SQL = _STATES_SQL + """,
+cur AS (SELECT s.* FROM s JOIN runs USING (run_date) WHERE runs.prev_run IS NOT NULL),
+prv AS (SELECT runs.run_date, s.ykiho, s.f, s.codes FROM s JOIN runs ON s.run_date = runs.prev_run),
+pairs AS (
+  SELECT coalesce(c.run_date, p.run_date) AS run_date, coalesce(c.ykiho, p.ykiho) AS ykiho,
+         c.ykiho IS NOT NULL AS in_cur, p.ykiho IS NOT NULL AS in_prev,
+         c.f AS cf, p.f AS pf, c.codes AS cc, p.codes AS pc
+  FROM cur c FULL OUTER JOIN prv p ON c.run_date = p.run_date AND c.ykiho = p.ykiho)"""
+
+PROFILE_CHANGES_BETWEEN_RUNS_SQL = "WITH" + _PAIRS_SQL + """,
+d AS (
+  SELECT *, list_filter([
+      CASE WHEN cf.n IS DISTINCT FROM pf.n THEN 'name' END,
+      CASE WHEN cf.a IS DISTINCT FROM pf.a THEN 'addr' END,
+      CASE WHEN cc IS DISTINCT FROM pc THEN 'codes' END], lambda x: x IS NOT NULL) AS fields
+  FROM pairs)
+SELECT run_date, ykiho,
+       CASE WHEN NOT in_prev THEN 'added' WHEN NOT in_cur THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN in_prev AND in_cur THEN fields ELSE []::VARCHAR[] END AS changed_fields
+FROM d WHERE NOT in_prev OR NOT in_cur OR len(fields) > 0
+"""
+
+TREATMENT_CODE_CHANGES_SQL = "WITH" + _PAIRS_SQL + """,
+both_runs AS (SELECT * FROM pairs WHERE in_cur AND in_prev)
+SELECT run_date, ykiho, unnest(list_filter(cc, lambda x: NOT list_contains(pc, x))) AS code, 'added' AS change
+FROM both_runs
+UNION ALL
+SELECT run_date, ykiho, unnest(list_filter(pc, lambda x: NOT list_contains(cc, x))), 'dropped'
+FROM both_runs
+"""
+
+GRADE_CHANGES_SQL = f"""
+WITH g AS (SELECT run_date, ykiho, {G.GRADE_LIST_SQL} AS grades FROM evaluation_rows WHERE ykiho IS NOT NULL),
+s AS (SELECT run_date, ykiho, first(grades) AS grades FROM g GROUP BY 1, 2
+      HAVING count(*) = 1 AND bool_and(len(list_filter(grades, lambda x: x IS NULL)) = 0)),
+runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_run
+         FROM (SELECT DISTINCT run_date FROM evaluation_rows)),
+j AS (SELECT c.run_date, c.ykiho, p.grades AS old, c.grades AS new
+      FROM s c JOIN runs r ON c.run_date = r.run_date JOIN s p ON p.run_date = r.prev_run AND p.ykiho = c.ykiho),
+e AS (SELECT run_date, ykiho, generate_subscripts(old, 1) AS item_no, unnest(old) AS old_grade,
+             unnest(new) AS new_grade FROM j)
+SELECT run_date, ykiho, CAST(item_no AS INTEGER) AS item_no, old_grade, new_grade FROM e
+WHERE old_grade <> new_grade
+"""
+
+PROFILE_HISTORY_SCD2_SQL = "WITH" + _STATES_SQL + """,
+x AS (SELECT s.*, runs.run_no, runs.last_run,
+             lag(runs.run_no) OVER w AS prev_no, lag(s.f) OVER w AS prev_f, lag(s.codes) OVER w AS prev_codes
+      FROM s JOIN runs USING (run_date) WINDOW w AS (PARTITION BY s.ykiho ORDER BY runs.run_no)),
+y AS (SELECT *, sum(CASE WHEN prev_no IS NULL OR prev_no <> run_no - 1 OR f IS DISTINCT FROM prev_f
+                          OR codes IS DISTINCT FROM prev_codes THEN 1 ELSE 0 END)
+                OVER (PARTITION BY ykiho ORDER BY run_no) AS stretch FROM x)
+SELECT ykiho, min(run_date) AS valid_from, max(run_date) AS valid_to,
+       arg_min(f, run_no).n AS name, arg_min(f, run_no).a AS addr, arg_min(codes, run_no) AS codes,
+       max(run_date) = max(last_run) AS is_current
+FROM y GROUP BY ykiho, stretch
+"""

@@ -179,3 +179,27 @@ SELECT t.ykiho, t.f.n AS name, t.f.a AS addr, t.srch_list, e.asmGrdList
 FROM t JOIN e ON t.ykiho = e.ykiho
 WHERE len(list_filter(e.asmGrdList, lambda x: x IS NULL)) = 0
 """
+
+BUILD_EXTENDED_PROFILES_SQL = f"""
+WITH p AS ({BUILD_PROFILES_SQL})
+SELECT p.*, list_filter([t.mfrnIntrsIlnsCdNm1, t.mfrnIntrsIlnsCdNm2, t.mfrnIntrsIlnsCdNm3,
+                         t.mfrnIntrsIlnsCdNm4, t.mfrnIntrsIlnsCdNm5], lambda x: x IS NOT NULL) AS top5
+FROM p JOIN top5_rows t ON p.ykiho = t.ykiho
+"""
+
+PROFILE_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY ykiho, asmGrdList, top5) AS INTEGER) AS rank, * FROM (
+  SELECT * FROM ({BUILD_EXTENDED_PROFILES_SQL}) ORDER BY ykiho, asmGrdList, top5 LIMIT 5)
+"""
+
+PROFILE_STAGE_COUNTS_SQL = f"""
+WITH r AS (SELECT max(run_date) AS d FROM treatment_rows)
+SELECT 'treatment_rows' AS stage, count(*) AS row_count FROM treatment_rows WHERE run_date = (SELECT d FROM r)
+UNION ALL SELECT 'providers', count(DISTINCT ykiho) FROM treatment_rows WHERE run_date = (SELECT d FROM r)
+UNION ALL SELECT 'evaluation_rows', count(*) FROM evaluation_rows WHERE run_date = (SELECT d FROM r)
+UNION ALL SELECT 'evaluation_valid', count(*) FROM (
+  SELECT {G.GRADE_LIST_SQL} AS g FROM evaluation_rows WHERE run_date = (SELECT d FROM r) AND ykiho IS NOT NULL)
+  WHERE len(list_filter(g, lambda x: x IS NULL)) = 0
+UNION ALL SELECT 'profile', count(*) FROM ({BUILD_PROFILES_SQL})
+UNION ALL SELECT 'extended_profile', count(*) FROM ({BUILD_EXTENDED_PROFILES_SQL})
+"""

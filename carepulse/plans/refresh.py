@@ -16,6 +16,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepulse.functions.grades import GRADE_LIST_SQL
 from carepulse.operators import feed_pages as fp
 from carepulse.operators.profiles import PROFILE_COLUMNS, join_profiles
 from carepulse.operators.treatment import group_treatments
@@ -220,3 +221,25 @@ def run_upserts(spark: SparkSession, base_dir: str, target_root: str) -> DataFra
     for run in runs:
         merge_run(spark, target_root, join_profiles(runs_of(treatment, run), runs_of(evaluation, run)), run)
     return merged_table(spark, target_root)
+
+
+# Reference SQL (DuckDB): every run's profiles, and the merged table.
+PROFILE_HISTORY_SQL_TEMPLATE = """
+WITH t AS (
+  SELECT run_date, ykiho, arg_min(struct_pack(n := name, a := addr), row_id) AS f,
+         list(CAST(srch AS INTEGER) ORDER BY row_id) AS srch_list
+  FROM treatment_rows WHERE ykiho IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT run_date, ykiho, {grades} AS asmGrdList FROM evaluation_rows WHERE ykiho IS NOT NULL)
+SELECT t.run_date, t.ykiho, t.f.n AS name, t.f.a AS addr, t.srch_list, e.asmGrdList
+FROM t JOIN e ON t.run_date = e.run_date AND t.ykiho = e.ykiho
+WHERE len(list_filter(e.asmGrdList, lambda x: x IS NULL)) = 0
+"""
+
+UPSERT_PROFILES_BY_RUN_SQL = """
+WITH h AS ({history})
+SELECT ykiho, name, addr, srch_list, asmGrdList, run_date FROM (
+  SELECT *, max(run_date) OVER (PARTITION BY ykiho) AS last FROM h) WHERE run_date = last
+"""
+
+PROFILE_HISTORY_SQL = PROFILE_HISTORY_SQL_TEMPLATE.format(grades=GRADE_LIST_SQL)
+UPSERT_PROFILES_BY_RUN_SQL = UPSERT_PROFILES_BY_RUN_SQL.format(history=PROFILE_HISTORY_SQL)

@@ -68,3 +68,18 @@ def stream_latest_evaluation(spark: SparkSession, base_dir: str, root: str | Non
     """Latest valid evaluation per provider, from the evaluation rows as a stream."""
     root = root or job_dir(spark, "stream-latest-evaluation")
     return run_latest_evaluation(spark, table_stream(spark, base_dir, "evaluation_rows", EVALUATION_ROWS), root)
+
+
+def _latest_sql() -> str:
+    from carepulse.functions.grades import GRADE_LIST_SQL
+
+    return f"""
+SELECT ykiho, run_date, row_id, name, g AS asmGrdList FROM (
+  SELECT *, row_number() OVER (PARTITION BY ykiho ORDER BY run_date DESC, row_id DESC) AS k FROM (
+    SELECT ykiho, run_date, row_id, name, {GRADE_LIST_SQL} AS g FROM evaluation_rows WHERE ykiho IS NOT NULL)
+  WHERE len(list_filter(g, lambda x: x IS NULL)) = 0) WHERE k = 1
+"""
+
+
+# Reference SQL (DuckDB) for the drained stream's final table.
+STREAM_LATEST_EVALUATION_SQL = _latest_sql()
