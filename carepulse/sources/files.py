@@ -39,7 +39,7 @@ def read_partitioned(spark: SparkSession, target: str, schema: T.StructType) ->
     Declaring the schema keeps partition values as declared (a code ``"03"``
     stays text) and lets filters on partition columns prune directories.
     """
-    return spark.read.schema(schema).parquet(target)
+    return spark.read.schema(schema).parquet(target).select(*[f.name for f in schema.fields])
 
 
 def read_slice(spark: SparkSession, target: str, schema: T.StructType, **values) -> DataFrame:
@@ -47,4 +47,4 @@ def read_slice(spark: SparkSession, target: str, schema: T.StructType, **values)
     df = read_partitioned(spark, target, schema)
     for col, value in values.items():
         df = df.where(F.col(col) == F.lit(value))
-    return df.select(*[f.name for f in schema.fields])
+    return df
