@@ -60,7 +60,7 @@ def committed_rows(spark: SparkSession, target: str, schema: T.StructType, befor
 
     if not markers.exists(spark, target):
         return None
-    full = schema.add(T.StructField("batch_id", T.LongType()))
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(full).parquet(target).where(F.col("batch_id") < before_batch)
 
 
