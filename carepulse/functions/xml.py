@@ -72,7 +72,12 @@ def parse_document(body: str | None) -> dict:
     }
 
 
-@F.pandas_udf(PARSED_BODY)
-def parse_body(bodies: pd.Series) -> pd.DataFrame:
-    """Column function: parse each body of an Arrow batch."""
+def _parse_batch(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([parse_document(b) for b in bodies], columns=PARSED_BODY.names)
+
+
+# Column function: parse each body of an Arrow batch.  Declared
+# non-deterministic only so that the optimizer never copies the call into
+# two operators (a pushed-down filter and a later projection would each
+# parse every body); the result is a pure function of the body.
+parse_body = F.pandas_udf(_parse_batch, PARSED_BODY).asNondeterministic()

@@ -17,26 +17,23 @@ def region_of(addr) -> "F.Column":
 def code_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per treatment code: providers listed in the latest run and profiled.
 
-    Both sides reduce to distinct (code, provider) pairs before counting,
-    and the final join is between two per-code tables (37 rows each).
+    A provider has a profile exactly when it is listed and has a valid
+    evaluation row in the run, and its code list holds a code exactly when
+    it is listed under it.  So the job reads each table once: distinct
+    (code, provider) pairs of the listings, flagged by a join with the
+    distinct evaluated providers, counted per code.
     """
+    from carepulse.operators.profiles import valid_evaluations
+
     treatment, evaluation = latest_inputs(spark, base_dir)
-    listed = (
-        treatment.groupBy(F.col("srch").cast("int").alias("code"))
-        .agg(F.count_distinct("ykiho").alias("listed"))
-    )
-    profiles = join_profiles(treatment, evaluation)
-    profiled = (
-        profiles.select("ykiho", F.explode(F.array_distinct("srch_list")).alias("code"))
-        .groupBy("code")
-        .agg(F.count_distinct("ykiho").alias("profiled"))
-    )
+    pairs = treatment.select(F.col("srch").cast("int").alias("code"), "ykiho").distinct()
+    evaluated = valid_evaluations(evaluation).select("ykiho").distinct().withColumn("_eval", F.lit(True))
+    flagged = pairs.join(evaluated, "ykiho", "left")
     return (
-        listed.join(profiled, "code", "left")
-        .select(
-            "code",
-            "listed",
-            F.coalesce("profiled", F.lit(0)).cast("bigint").alias("profiled"),
+        flagged.groupBy("code")
+        .agg(
+            F.count("ykiho").alias("listed"),
+            F.count_if(F.col("_eval").isNotNull()).alias("profiled"),
         )
         .withColumn(
             "share", F.try_divide(F.col("profiled").cast("double"), F.col("listed").cast("double"))
@@ -78,10 +75,15 @@ def rank_within_code(spark: SparkSession, base_dir: str) -> DataFrame:
     that small table gives each score its rank, and it is joined back on
     (code, score).
     """
+    from carepulse.workspace import checkpoint_root
+
+    checkpoint_root(spark)
     scored = provider_scores(build_profiles(spark, base_dir))
+    # One row per (code, provider); both the score levels and the join back
+    # read this stored copy instead of building the profiles twice.
     per_code = scored.select(
         F.explode(F.array_distinct("srch_list")).alias("code"), "ykiho", "score"
-    )
+    ).checkpoint(eager=True)
     levels = per_code.groupBy("code", "score").agg(F.count(F.lit(1)).alias("n"))
     higher = Window.partitionBy("code").orderBy(F.desc("score")).rowsBetween(
         Window.unboundedPreceding, -1

@@ -201,25 +201,40 @@ def ingest_top5_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_top5(parse_pages(read_table(spark, base_dir, "feed_pages")))
 
 
-def item_rejects(parsed: DataFrame) -> DataFrame:
-    """Items of counted treatment and evaluation pages that ingest leaves out."""
-    t = treatment_items(parsed).select(
-        "page_id", F.lit("treatment").alias("feed"), "item_no",
-        treatment_reject_reason().alias("reason"), F.lit(None).cast("string").alias("detail"),
-    )
-    e = evaluation_items(parsed)
-    first_bad = F.array_min(
-        F.transform("grades", lambda g, i: F.when(g.isNull(), i + 1))
+def counted_items(parsed: DataFrame, feeds) -> DataFrame:
+    """Items of the counted pages of several feeds, in one pass."""
+    w = Window.partitionBy("request_id", "page_no").orderBy("attempt", "page_id")
+    pages = (
+        parsed.where(F.col("feed").isin(list(feeds)) & is_usable())
+        .withColumn("_k", F.row_number().over(w))
+        .where(F.col("_k") == 1)
+        .drop("_k")
     )
-    e = e.select(
-        "page_id", F.lit("evaluation").alias("feed"), "item_no",
-        evaluation_reject_reason().alias("reason"),
-        F.when(
-            evaluation_reject_reason() == "invalid_grade",
-            F.format_string("asmGrd%02d", first_bad),
-        ).alias("detail"),
+    return page_items(pages)
+
+
+def item_rejects(parsed: DataFrame) -> DataFrame:
+    """Items of counted treatment and evaluation pages that ingest leaves out.
+
+    Reason: the first of missing_ykiho, missing_name, missing_addr
+    (treatment), invalid_grade (evaluation, with the first invalid element
+    named in ``detail``).
+    """
+    items = counted_items(parsed, ["treatment", "evaluation"])
+    grades = G.decode_tokens(F.array(*[field(c) for c in GRADE_COLUMNS]))
+    is_treatment = F.col("feed") == "treatment"
+    bad_grade = ~is_treatment & F.exists(grades, lambda g: g.isNull())
+    reason = (
+        F.when(field("ykiho").isNull(), "missing_ykiho")
+        .when(field("yadmNm").isNull(), "missing_name")
+        .when(is_treatment & field("addr").isNull(), "missing_addr")
+        .when(bad_grade, "invalid_grade")
     )
-    return t.unionByName(e).where(F.col("reason").isNotNull())
+    first_bad = F.array_min(F.transform(grades, lambda g, i: F.when(g.isNull(), i + 1)))
+    return items.select(
+        "page_id", "feed", "item_no", reason.alias("reason"),
+        F.when(reason == "invalid_grade", F.format_string("asmGrd%02d", first_bad)).alias("detail"),
+    ).where(F.col("reason").isNotNull())
 
 
 def feed_item_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,21 +302,16 @@ def missing_pages(parsed: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("good"), F.col("page_no"))).alias("good_pages"),
         F.collect_list("page_no").alias("tried"),
     )
-    with_good = per_request.where(F.col("expected").isNotNull()).select(
+    # Requests with usable pages list the expected pages they lack; the
+    # others list every page they tried.  One generator covers both.
+    pages_missing = F.when(
+        F.col("expected").isNotNull(),
+        F.array_except(F.sequence(F.lit(1), F.col("expected")), F.col("good_pages")),
+    ).otherwise(F.array_distinct("tried"))
+    return per_request.select(
         "request_id", "feed", "run_date", "request_key",
-        F.explode(
-            F.array_except(F.sequence(F.lit(1), F.col("expected")), F.col("good_pages"))
-        ).alias("page_no"),
-        "expected",
-    )
-    without_good = per_request.where(F.col("expected").isNull()).select(
-        "request_id", "feed", "run_date", "request_key",
-        F.explode(F.array_distinct("tried")).alias("page_no"),
-        "expected",
-    )
-    return with_good.unionByName(without_good).select(
-        "request_id", "feed", "run_date", "request_key",
-        F.col("page_no").cast("int"), F.col("expected").cast("int"),
+        F.explode(F.transform(pages_missing, lambda x: x.cast("int"))).alias("page_no"),
+        F.col("expected").cast("int").alias("expected"),
     )
 
 
@@ -314,40 +324,28 @@ TREATMENT_CODE_COUNT = 37
 
 
 def completeness(pages: DataFrame, missing: DataFrame) -> DataFrame:
-    """Per run: codes requested and complete, evaluation completeness."""
+    """Per run: codes requested and complete, evaluation completeness.
+
+    ``pages`` supplies the requests (only its small columns are read);
+    ``missing`` is the missing-pages table.  Requests are reduced to one
+    row per (run, feed, key) with their missing pages, then to one row per
+    run, so each input is read once.
+    """
     miss_per_request = missing.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_missing"))
-    requests = (
+    per_key = (
         pages.select("run_date", "feed", "request_id", "request_key")
         .distinct()
         .join(miss_per_request, "request_id", "left")
-        .withColumn("n_missing", F.coalesce("n_missing", F.lit(0)))
+        .groupBy("run_date", "feed", "request_key")
+        .agg(F.sum(F.coalesce("n_missing", F.lit(0))).alias("m"))
     )
-    codes = (
-        requests.where((F.col("feed") == "treatment") & F.col("request_key").isNotNull())
-        .groupBy("run_date", "request_key")
-        .agg(F.sum("n_missing").alias("m"))
-        .groupBy("run_date")
-        .agg(
-            F.count(F.lit(1)).alias("treatment_codes"),
-            F.count_if(F.col("m") == 0).alias("codes_complete"),
-        )
-    )
-    evaluation = (
-        requests.where(F.col("feed") == "evaluation")
-        .groupBy("run_date")
-        .agg(F.bool_and(F.col("n_missing") == 0).alias("evaluation_complete"))
-    )
-    missing_per_run = requests.groupBy("run_date").agg(F.sum("n_missing").alias("missing_pages"))
-    out = (
-        missing_per_run.join(codes, "run_date", "left")
-        .join(evaluation, "run_date", "left")
-        .select(
-            "run_date",
-            F.coalesce("treatment_codes", F.lit(0)).cast("bigint").alias("treatment_codes"),
-            F.coalesce("codes_complete", F.lit(0)).cast("bigint").alias("codes_complete"),
-            F.coalesce("evaluation_complete", F.lit(False)).alias("evaluation_complete"),
-            F.col("missing_pages").cast("bigint").alias("missing_pages"),
-        )
+    code = (F.col("feed") == "treatment") & F.col("request_key").isNotNull()
+    is_eval = F.col("feed") == "evaluation"
+    out = per_key.groupBy("run_date").agg(
+        F.count_if(code).alias("treatment_codes"),
+        F.count_if(code & (F.col("m") == 0)).alias("codes_complete"),
+        F.coalesce(F.bool_and(F.when(is_eval, F.col("m") == 0)), F.lit(False)).alias("evaluation_complete"),
+        F.sum("m").cast("bigint").alias("missing_pages"),
     )
     return out.withColumn(
         "complete",
@@ -360,7 +358,8 @@ def completeness(pages: DataFrame, missing: DataFrame) -> DataFrame:
 def run_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: are all treatment codes and the evaluation feed complete?"""
     pages = read_table(spark, base_dir, "feed_pages")
-    return completeness(pages, missing_pages(parse_pages(pages)))
+    requests = pages.select("run_date", "feed", "request_id", "request_key")
+    return completeness(requests, missing_pages(parse_pages(pages)))
 
 
 def response_counts(parsed: DataFrame) -> DataFrame:

@@ -19,30 +19,62 @@ from carepulse.tables import read_table
 _STATE = ["name", "addr", "codes"]
 
 
-def paired_states(states: DataFrame, runs: DataFrame) -> DataFrame:
-    """Full outer pairing of each run's states with the previous run's.
+def run_numbers(runs: DataFrame) -> DataFrame:
+    """Runs with their number and the next run date (NULL for the last)."""
+    w = Window.orderBy("run_no")
+    return runs.select("run_date", "run_no", F.lead("run_date").over(w).alias("next_run"))
 
-    Output keys (run_date, ykiho); ``cur`` and ``prev`` are the state
-    structs, NULL where the provider is absent from that run.  The first
-    run has no previous run and gives no rows; the last run's states pair
-    with nothing after it.
+
+def paired_states(states: DataFrame, runs: DataFrame, value: str = "state") -> DataFrame:
+    """Each provider's state in every run next to its state in the previous run.
+
+    Output keys (run_date, ykiho) for every run but the first; ``cur`` and
+    ``prev`` are the ``value`` structs, NULL where the provider is absent
+    from that run.  One window per provider, ordered by run, finds the
+    neighbouring runs it appears in: a provider present in run k gives the
+    row of run k (with run k-1's state when it was there), and a provider
+    missing from run k+1 gives a "removed" row for run k+1.  The states are
+    already one row per (run, provider), so each window partition holds at
+    most one row per run, and no self-join re-reads the input.
     """
-    runs = F.broadcast(runs)
-    cur = states.join(runs.where(F.col("prev_run").isNotNull()), "run_date").select(
-        "run_date", "ykiho", F.struct(*_STATE).alias("cur")
+    numbered = states.join(F.broadcast(run_numbers(runs)), "run_date")
+    w = Window.partitionBy("ykiho").orderBy("run_no")
+    v = F.col(value)
+    marked = numbered.select(
+        "run_date", "ykiho", "run_no", "next_run", v.alias("v"),
+        F.lag(v).over(w).alias("lag_v"),
+        F.lag("run_no").over(w).alias("lag_no"),
+        F.lead("run_no").over(w).alias("lead_no"),
     )
-    nxt = runs.select(F.col("prev_run").alias("state_run"), F.col("run_date").alias("next_run"))
-    prev = (
-        states.join(nxt, states["run_date"] == nxt["state_run"])
-        .select(F.col("next_run").alias("run_date"), "ykiho", F.struct(*_STATE).alias("prev"))
+    null_v = F.lit(None).cast(states.schema[value].dataType)
+    present = F.struct(
+        F.col("run_date").alias("run_date"),
+        F.col("v").alias("cur"),
+        F.when(F.col("lag_no") == F.col("run_no") - 1, F.col("lag_v")).otherwise(null_v).alias("prev"),
     )
-    return cur.join(prev, ["run_date", "ykiho"], "full_outer")
+    removed = F.struct(
+        F.col("next_run").alias("run_date"), null_v.alias("cur"), F.col("v").alias("prev")
+    )
+    gone = F.col("next_run").isNotNull() & (
+        F.col("lead_no").isNull() | (F.col("lead_no") != F.col("run_no") + 1)
+    )
+    rows = F.filter(
+        F.array(F.when(F.col("run_no") > 1, present), F.when(gone, removed)),
+        lambda x: x.isNotNull(),
+    )
+    return marked.select("ykiho", F.inline(rows)).select("run_date", "ykiho", "cur", "prev")
+
+
+def state_runs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Provider states with a ``state`` struct, and the run sequence."""
+    states = provider_states(rows).select("run_date", "ykiho", F.struct(*_STATE).alias("state"))
+    return states, run_sequence(rows)
 
 
 def profile_changes_between_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings that appeared, disappeared or changed between runs."""
     rows = read_table(spark, base_dir, "treatment_rows")
-    pairs = paired_states(provider_states(rows), run_sequence(rows))
+    pairs = paired_states(*state_runs(rows))
     changed_fields = F.filter(
         F.array(
             *[
@@ -73,7 +105,7 @@ def profile_changes_between_runs(spark: SparkSession, base_dir: str) -> DataFram
 def treatment_code_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes each provider started or stopped offering between runs."""
     rows = read_table(spark, base_dir, "treatment_rows")
-    pairs = paired_states(provider_states(rows), run_sequence(rows)).where(
+    pairs = paired_states(*state_runs(rows)).where(
         F.col("cur").isNotNull() & F.col("prev").isNotNull()
     )
     moves = F.concat(
@@ -108,18 +140,13 @@ def grade_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Evaluation items whose decoded grade changed between runs."""
     rows = read_table(spark, base_dir, "evaluation_rows")
     singles = single_evaluations(rows)
-    runs = F.broadcast(run_sequence(rows).where(F.col("prev_run").isNotNull()))
-    cur = singles.join(runs, "run_date").select(
-        "run_date", "prev_run", "ykiho", F.col("grades").alias("new")
-    )
-    prev = singles.select(
-        F.col("run_date").alias("prev_run"), "ykiho", F.col("grades").alias("old")
+    pairs = paired_states(singles, run_sequence(rows), value="grades").where(
+        F.col("cur").isNotNull() & F.col("prev").isNotNull()
     )
-    both = cur.join(prev, ["prev_run", "ykiho"], "inner")
     indexed = F.filter(
         F.zip_with(
             F.sequence(F.lit(1), F.lit(G.N_ITEMS)),
-            F.zip_with("old", "new", lambda o, n: F.struct(o.alias("o"), n.alias("n"))),
+            F.zip_with("prev", "cur", lambda o, n: F.struct(o.alias("o"), n.alias("n"))),
             lambda i, x: F.struct(
                 i.cast("int").alias("item_no"),
                 x["o"].alias("old_grade"),
@@ -128,7 +155,7 @@ def grade_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
         lambda x: x["old_grade"] != x["new_grade"],
     )
-    return both.select("run_date", "ykiho", F.inline(indexed))
+    return pairs.select("run_date", "ykiho", F.inline(indexed))
 
 
 def scd2_history(states: DataFrame, runs: DataFrame) -> DataFrame:

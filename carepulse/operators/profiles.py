@@ -119,32 +119,38 @@ def search_region_code(profiles: DataFrame, region: str, code) -> DataFrame:
 def profile_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts at each stage of the profile and extended-profile build.
 
-    All six counts come from one job: each stage contributes a one-row
-    count and the rows are combined with ``unionByName``.
+    Listing and evaluation counts come from one aggregate per table; the
+    profiles are built once and stored (checkpoint), and both the profile
+    and extended-profile counts read that copy.
     """
+    from carepulse.workspace import checkpoint_root
+
+    checkpoint_root(spark)
     treatment, evaluation = latest_inputs(spark, base_dir)
-    grouped = group_treatments(treatment)
-    valid = valid_evaluations(evaluation)
-    profiles = join_profiles(treatment, evaluation)
-    extended = extend_profiles(profiles, read_table(spark, base_dir, "top5_rows"))
-
-    def stage(name, df):
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("stage"), "row_count"
-        )
-
-    parts = [
-        stage("treatment_rows", treatment),
-        stage("providers", grouped),
-        stage("evaluation_rows", evaluation),
-        stage("evaluation_valid", valid),
-        stage("profile", profiles),
-        stage("extended_profile", extended),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    t = treatment.agg(
+        F.count(F.lit(1)).alias("treatment_rows"), F.count_distinct("ykiho").alias("providers")
+    )
+    graded = with_grades(evaluation)
+    e = graded.agg(
+        F.count(F.lit(1)).alias("evaluation_rows"),
+        F.count_if(F.col("ykiho").isNotNull() & F.col("grades_valid")).alias("evaluation_valid"),
+    )
+    profiles = join_profiles(treatment, evaluation).checkpoint(eager=True)
+    p = profiles.agg(F.count(F.lit(1)).alias("profile"))
+    x = extend_profiles(profiles, read_table(spark, base_dir, "top5_rows")).agg(
+        F.count(F.lit(1)).alias("extended_profile")
+    )
+
+    def unpivot(df, names):
+        stack = ", ".join(f"'{n}', {n}" for n in names)
+        return df.selectExpr(f"stack({len(names)}, {stack}) AS (stage, row_count)")
+
+    return (
+        unpivot(t, ["treatment_rows", "providers"])
+        .unionByName(unpivot(e, ["evaluation_rows", "evaluation_valid"]))
+        .unionByName(unpivot(p, ["profile"]))
+        .unionByName(unpivot(x, ["extended_profile"]))
+    )
 
 
 def profile_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:

@@ -74,27 +74,26 @@ def top5_rank_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     w = Window.partitionBy("ykiho").orderBy(F.desc("crtrYm"))
     ranked = monthly.select(
-        "ykiho",
-        "crtrYm",
-        "slots",
-        F.row_number().over(w).alias("k"),
-        F.count(F.lit(1)).over(Window.partitionBy("ykiho")).alias("months"),
-    ).where((F.col("k") <= 2) & (F.col("months") >= 2))
+        "ykiho", "crtrYm", "slots", F.row_number().over(w).alias("k")
+    ).where(F.col("k") <= 2)
+    # The two months of each provider, from the same window partitioning.
+    whole = Window.partitionBy("ykiho")
+    labelled = ranked.select(
+        "ykiho", "k", "slots",
+        F.max(F.when(F.col("k") == 2, F.col("crtrYm"))).over(whole).alias("old_ym"),
+        F.max(F.when(F.col("k") == 1, F.col("crtrYm"))).over(whole).alias("new_ym"),
+    ).where(F.col("old_ym").isNotNull())
     entries = F.filter(
         F.transform("slots", lambda d, i: F.struct(d.alias("disease"), (i + 1).cast("int").alias("slot"))),
         lambda e: e["disease"].isNotNull() & (e["disease"] != F.lit("")),
     )
-    cells = ranked.select("ykiho", "crtrYm", "k", F.inline(entries))
+    cells = labelled.select("ykiho", "k", "old_ym", "new_ym", F.inline(entries))
     return cells.groupBy("ykiho", "disease").agg(
+        F.first("old_ym").alias("old_ym"),
+        F.first("new_ym").alias("new_ym"),
         F.min(F.when(F.col("k") == 2, F.col("slot"))).alias("old_slot"),
         F.min(F.when(F.col("k") == 1, F.col("slot"))).alias("new_slot"),
-    ).join(
-        ranked.groupBy("ykiho").agg(
-            F.max(F.when(F.col("k") == 2, F.col("crtrYm"))).alias("old_ym"),
-            F.max(F.when(F.col("k") == 1, F.col("crtrYm"))).alias("new_ym"),
-        ),
-        "ykiho",
-    ).select("ykiho", "disease", "old_ym", "new_ym", "old_slot", "new_slot")
+    )
 
 
 def top5_with_first_name(spark: SparkSession, base_dir: str) -> DataFrame:
