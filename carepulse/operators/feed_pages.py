@@ -218,7 +218,7 @@ def item_rejects(parsed: DataFrame) -> DataFrame:
 
     Reason: the first of missing_ykiho, missing_name, missing_addr
     (treatment), invalid_grade (evaluation, with the first invalid element
-    named in ``detail``).
+    named in ``detail``).  ``run_date`` is the page's run.
     """
     items = counted_items(parsed, ["treatment", "evaluation"])
     grades = G.decode_tokens(F.array(*[field(c) for c in GRADE_COLUMNS]))
@@ -234,18 +234,33 @@ def item_rejects(parsed: DataFrame) -> DataFrame:
     return items.select(
         "page_id", "feed", "item_no", reason.alias("reason"),
         F.when(reason == "invalid_grade", F.format_string("asmGrd%02d", first_bad)).alias("detail"),
+        "run_date",
     ).where(F.col("reason").isNotNull())
 
 
+def never_good_requests(parsed: DataFrame) -> DataFrame:
+    """Requests none of whose archived responses is usable, with their pages."""
+    return (
+        parsed.groupBy("run_date", "feed", "request_id")
+        .agg(
+            F.first("request_key", ignorenulls=True).alias("request_key"),
+            F.bool_or(is_usable()).alias("_good"),
+            F.count(F.lit(1)).alias("responses"),
+        )
+        .where(~F.col("_good"))
+        .drop("_good")
+    )
+
+
 def feed_item_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected feed items with the reason and, for grades, the element."""
-    return item_rejects(parse_pages(read_table(spark, base_dir, "feed_pages")))
+    return item_rejects(parse_pages(read_table(spark, base_dir, "feed_pages"))).drop("run_date")
 
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:
     """Archive rows that an ingest job cannot count, with their outcome."""
     return classify(parsed).where(~is_usable()).select(
-        "page_id", "request_id", "page_no", "attempt", "feed", "run_date", "outcome"
+        "page_id", "request_id", "page_no", "attempt", "feed", "run_date", "outcome", "http_status"
     )
 
 

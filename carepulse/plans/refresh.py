@@ -21,7 +21,7 @@ from carepulse.operators import feed_pages as fp
 from carepulse.operators.profiles import PROFILE_COLUMNS, join_profiles
 from carepulse.operators.treatment import group_treatments
 from carepulse.plans import markers
-from carepulse.plans.publish import IncompleteRunError, publish_by_overwrite
+from carepulse.plans.publish import EmptyResultError, IncompleteRunError, publish_by_overwrite
 from carepulse.tables import GRADE_COLUMNS, latest_run_date, read_table, runs_of
 from carepulse.workspace import job_dir
 
@@ -41,7 +41,7 @@ def with_retries(step, retries: int = 1, wait_seconds: float = 3600.0):
 
 
 def _land(df: DataFrame, target: str) -> None:
-    """Replace the run's partition of a landed table."""
+    """Replace the partitions of the runs present in ``df``."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -50,6 +50,61 @@ def _land(df: DataFrame, target: str) -> None:
     )
 
 
+def _has_rows(spark: SparkSession, target: str, runs: list) -> bool:
+    if not markers.exists(spark, target):
+        return False
+    return spark.read.parquet(target).where(F.col("run_date").isin(runs)).limit(1).count() > 0
+
+
+def land_archive(
+    spark: SparkSession, parsed: DataFrame, out_root: str, allow_empty_evaluation: bool = False
+) -> dict:
+    """Land every feed of the parsed archive rows, replacing only their runs.
+
+    Writes, each partitioned by run date: ``treatment_rows``,
+    ``evaluation_rows`` (grades decoded), ``top5_rows`` (lists as arrays),
+    ``rejects`` (items set aside, with page and reason), ``unusable_pages``
+    (error documents, truncated bodies, non-200 and missing responses) and
+    ``never_good_requests`` (requests none of whose responses is usable).
+    A run whose evaluation feed gave no rows never replaces landed
+    evaluation rows of that run unless ``allow_empty_evaluation``.
+    Returns the written folders by name.
+    """
+    runs = [r[0] for r in parsed.select("run_date").distinct().collect()]
+    paths = {n: os.path.join(out_root, n) for n in (
+        "treatment_rows", "evaluation_rows", "top5_rows", "rejects", "unusable_pages", "never_good_requests")}
+    evaluation = fp.ingest_evaluation(parsed).checkpoint(eager=True)
+    if not allow_empty_evaluation:
+        have = {r[0] for r in evaluation.select("run_date").distinct().collect()}
+        empty = [r for r in runs if r not in have]
+        if empty and _has_rows(spark, paths["evaluation_rows"], empty):
+            raise EmptyResultError(f"evaluation feed of runs {empty} gave no rows; landed rows kept")
+    _land(fp.ingest_treatment(parsed), paths["treatment_rows"])
+    _land(evaluation, paths["evaluation_rows"])
+    _land(fp.ingest_top5(parsed), paths["top5_rows"])
+    _land(fp.item_rejects(parsed), paths["rejects"])
+    _land(fp.unusable_pages(parsed), paths["unusable_pages"])
+    _land(fp.never_good_requests(parsed), paths["never_good_requests"])
+    return paths
+
+
+def ingest_archive(spark: SparkSession, archive_dir: str, out_root: str, runs=None, **kw) -> dict:
+    """Land the archived feeds of ``runs`` (default: every run in the archive).
+
+    The archive is parsed once (stored with a checkpoint) and every landed
+    table replaces only the partitions of the runs it covers, so rerunning
+    after a stop gives the same tables without duplicates.
+    """
+    from carepulse.workspace import checkpoint_root
+
+    checkpoint_root(spark)
+    pages = read_table(spark, archive_dir, "feed_pages")
+    if runs is not None:
+        pages = pages.where(F.col("run_date").isin(list(runs)))
+    parsed = fp.parse_pages(pages).checkpoint(eager=True)
+    return land_archive(spark, parsed, out_root, **kw)
+
+
 def refresh_profiles(treatment: DataFrame, evaluation: DataFrame) -> DataFrame:
     """Profiles of one run from landed feed rows.
 
@@ -93,16 +148,7 @@ def run_daily_refresh(
             status = fp.completeness(parsed, fp.missing_pages(parsed)).first()
             if status is None or not status["complete"]:
                 raise IncompleteRunError(f"feeds of run {tag} are incomplete; pass require_complete=False")
-        _land(fp.ingest_treatment(parsed), landed_t)
-        _land(fp.ingest_evaluation(parsed), landed_e)
-        _land(
-            fp.item_rejects(parsed).withColumn("run_date", F.lit(run)),
-            os.path.join(out_root, "rejects"),
-        )
-        _land(
-            fp.unusable_pages(parsed).drop("run_date").withColumn("run_date", F.lit(run)),
-            os.path.join(out_root, "unusable_pages"),
-        )
+        land_archive(spark, parsed, out_root, allow_empty_evaluation=allow_empty)
         markers.touch(spark, os.path.join(commits, f"landed-{tag}"))
 
     def publish():

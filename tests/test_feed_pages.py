@@ -98,7 +98,9 @@ def test_ingest_evaluation_and_rejects(parsed):
     assert [(r.ykiho, r.asmGrd01, r.asmGrd02, r.asmGrd23, r.asmGrd10) for r in rows] == [
         ("E+1", 1, 1, 0, 0)
     ]
-    rejects = sorted(tuple(r) for r in fp.item_rejects(parsed).collect())
+    rejects = sorted(
+        tuple(r) for r in fp.item_rejects(parsed).select("page_id", "feed", "item_no", "reason", "detail").collect()
+    )
     assert rejects == [
         (0, "treatment", 2, "missing_addr", None),
         (7, "evaluation", 2, "invalid_grade", "asmGrd05"),
@@ -144,3 +146,8 @@ def test_response_counts(parsed):
            for r in fp.response_counts(parsed).collect()}
     assert got["treatment"] == (5, 9, 3, 4)
     assert got["evaluation"] == (1, 1, 0, 0)
+
+
+def test_never_good_requests(parsed):
+    got = sorted((r.request_id, r.request_key, r.responses) for r in fp.never_good_requests(parsed).collect())
+    assert got == [(2, "04", 2), (3, "05", 1)]

@@ -165,3 +165,20 @@ def test_jdbc_round_trip_twice(spark, data_root):
 
     want = as_multiset(build_profiles(spark, d).collect())
     assert as_multiset(first) == want and as_multiset(second) == want
+
+
+def test_ingest_archive_lands_every_feed_and_reruns_cleanly(spark, data_root, scratch_dir):
+    from carepulse.operators import feed_pages as fp
+
+    d = sf(data_root, "sf0.001")
+    out = os.path.join(scratch_dir, "landed")
+    paths = refresh.ingest_archive(spark, d, out)
+    first = {n: spark.read.parquet(p).count() for n, p in paths.items() if n != "never_good_requests"}
+    refresh.ingest_archive(spark, d, out)
+    second = {n: spark.read.parquet(p).count() for n, p in paths.items() if n != "never_good_requests"}
+    assert first == second
+    assert first["treatment_rows"] == fp.ingest_treatment_feed(spark, d).count()
+    assert first["evaluation_rows"] == fp.ingest_evaluation_feed(spark, d).count()
+    assert first["top5_rows"] == fp.ingest_top5_feed(spark, d).count()
+    top5 = spark.read.parquet(paths["top5_rows"])
+    assert dict(top5.dtypes)["top5"] == "array<string>"
