@@ -289,3 +289,45 @@ SELECT ykiho, name, addr, srch_list, asmGrdList, run_date FROM (
 
 PROFILE_HISTORY_SQL = PROFILE_HISTORY_SQL_TEMPLATE.format(grades=GRADE_LIST_SQL)
 UPSERT_PROFILES_BY_RUN_SQL = UPSERT_PROFILES_BY_RUN_SQL.format(history=PROFILE_HISTORY_SQL)
+
+
+def run_build_profiles(
+    spark: SparkSession, base_dir: str, out_root: str, allow_empty: bool = False
+) -> DataFrame:
+    """The profile job over landed tables: quarantine, then publish by overwrite.
+
+    Evaluation rows of the latest run with an invalid token go to
+    ``rejects/`` (one row per bad token); the profiles are staged in full
+    and only then replace ``profiles/``.  Returns the published table.
+    """
+    from carepulse.operators.evaluation import evaluation_rejects
+    from carepulse.operators.profiles import build_profiles, latest_inputs
+
+    _, evaluation = latest_inputs(spark, base_dir)
+    evaluation_rejects(evaluation).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("run_date").parquet(os.path.join(out_root, "rejects"))
+    return publish_by_overwrite(
+        build_profiles(spark, base_dir), os.path.join(out_root, "profiles"), allow_empty=allow_empty
+    )
+
+
+def run_extended_profiles(spark: SparkSession, base_dir: str, out_root: str) -> tuple[DataFrame, dict]:
+    """Publish the extended profiles by overwrite, counting rows around the join.
+
+    The counts before (profiles) and after (extended profiles) the top-5
+    join are observed while the result is written, in the same pass.
+    """
+    from pyspark.sql import Observation
+
+    from carepulse.operators.profiles import build_profiles, extend_profiles
+
+    before, after = Observation("profiles"), Observation("extended_profiles")
+    profiles = build_profiles(spark, base_dir).observe(before, F.count(F.lit(1)).alias("rows"))
+    extended = extend_profiles(profiles, read_table(spark, base_dir, "top5_rows")).observe(
+        after, F.count(F.lit(1)).alias("rows")
+    )
+    target = os.path.join(out_root, "extended_profiles")
+    extended.write.mode("overwrite").parquet(target)
+    counts = {"profile": before.get["rows"], "extended_profile": after.get["rows"]}
+    return spark.read.parquet(target), counts

@@ -243,3 +243,24 @@ def archive(fetched: DataFrame, target: str) -> DataFrame:
     )
     spark = fetched.sparkSession
     return spark.read.schema(FEED_PAGES).parquet(target).select(*FEED_PAGES.names)
+
+
+def dependent_requests(
+    evaluation_rows: DataFrame, run_date, first_request_id: int = 0, num_of_rows: int = 100
+) -> DataFrame:
+    """One top-5 request per evaluation row: the provider id is the key.
+
+    Like a lateral join to the feed, ids are not de-duplicated: a provider
+    listed twice is requested twice.  ``request_id`` is the offset plus the
+    evaluation row's ``row_id``, unique without any numbering pass.  Fetch
+    these with ``max_pages=1``: the feed is asked for page 1 only.
+    """
+    return evaluation_rows.where(F.col("ykiho").isNotNull()).select(
+        (F.lit(first_request_id) + F.col("row_id")).alias("request_id"),
+        F.lit(run_date).cast("date").alias("run_date"),
+        F.lit("top5").alias("feed"),
+        F.col("ykiho").alias("request_key"),
+        F.lit(num_of_rows).cast("int").alias("num_of_rows"),
+        F.lit(0).alias("lane"),
+        F.lit(1).alias("lanes"),
+    )

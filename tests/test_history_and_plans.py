@@ -182,3 +182,25 @@ def test_ingest_archive_lands_every_feed_and_reruns_cleanly(spark, data_root, sc
     assert first["top5_rows"] == fp.ingest_top5_feed(spark, d).count()
     top5 = spark.read.parquet(paths["top5_rows"])
     assert dict(top5.dtypes)["top5"] == "array<string>"
+
+
+def test_build_and_extended_profile_jobs(spark, data_root, scratch_dir):
+    from carepulse.operators import profiles
+
+    d = sf(data_root, "sf0.001")
+    out = os.path.join(scratch_dir, "jobs")
+    published = refresh.run_build_profiles(spark, d, out).collect()
+    again = refresh.run_build_profiles(spark, d, out).collect()
+    want = as_multiset(profiles.build_profiles(spark, d).collect())
+    assert as_multiset(published) == want and as_multiset(again) == want
+    assert spark.read.parquet(os.path.join(out, "rejects")).count() >= 0
+    extended, counts = refresh.run_extended_profiles(spark, d, out)
+    assert counts == {"profile": len(want), "extended_profile": extended.count()}
+
+
+def test_dependent_requests_keep_repeated_ids(spark):
+    from carepulse.sources import feeds
+
+    rows = B.evaluation(spark, [(5, B.RUN1, "A", "n", {}), (6, B.RUN1, "A", "n", {}), (7, B.RUN1, None, "n", {})])
+    req = feeds.dependent_requests(rows, B.RUN1, first_request_id=1000).collect()
+    assert sorted((r.request_id, r.request_key, r.feed) for r in req) == [(1005, "A", "top5"), (1006, "A", "top5")]
