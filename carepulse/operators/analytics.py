@@ -178,3 +178,54 @@ WITH p AS ({profiles})
 SELECT * FROM p
 WHERE starts_with(addr || ' ', '서울특별시 ') AND list_contains(srch_list, 99)
 """
+
+
+def provider_scores_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per profiled provider of the latest run: graded items and mean score.
+
+    The dashboard's provider card: how many evaluation items carry a grade
+    (over all the provider's profile rows) and the mean score, higher being
+    better.  Providers with no grade at all are listed with a NULL score.
+    """
+    profiles = build_profiles(spark, base_dir)
+    graded = profiles.select(
+        "ykiho", "name", F.transform(G.graded_items(F.col("asmGrdList")), lambda x: F.lit(6) - x["grade"]).alias("s")
+    )
+    return graded.groupBy("ykiho").agg(
+        F.first("name").alias("name"),
+        F.count(F.lit(1)).alias("profile_rows"),
+        F.sum(F.size("s")).alias("graded"),
+        F.try_divide(
+            F.sum(F.aggregate("s", F.lit(0).cast("bigint"), lambda acc, x: acc + x)).cast("double"),
+            F.sum(F.size("s")).cast("double"),
+        ).alias("mean_score"),
+    )
+
+
+def region_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiled providers per region and treatment code, for the map view.
+
+    region = the address text before its first space; each provider counts
+    once per code it offers, however many profile rows it has.
+    """
+    profiles = build_profiles(spark, base_dir).where(F.col("addr").isNotNull())
+    pairs = profiles.select(
+        region_of(F.col("addr")).alias("region"), "ykiho", F.explode(F.array_distinct("srch_list")).alias("code")
+    ).distinct()
+    return pairs.groupBy("region", "code").agg(F.count(F.lit(1)).alias("providers"))
+
+
+PROVIDER_SCORES_SQL = """
+WITH p AS ({profiles}),
+g AS (SELECT ykiho, name, list_transform(list_filter(asmGrdList, lambda x: x BETWEEN 1 AND 5), lambda x: 6 - x) AS s FROM p)
+SELECT ykiho, first(name) AS name, count(*) AS profile_rows, sum(len(s)) AS graded,
+       CASE WHEN sum(len(s)) > 0 THEN sum(list_sum(s)) / sum(len(s)) END AS mean_score
+FROM g GROUP BY ykiho
+"""
+
+REGION_CODE_COUNTS_SQL = """
+WITH p AS ({profiles}),
+c AS (SELECT DISTINCT split_part(addr, ' ', 1) AS region, ykiho, unnest(list_distinct(srch_list)) AS code
+      FROM p WHERE addr IS NOT NULL)
+SELECT region, code, count(*) AS providers FROM c GROUP BY 1, 2
+"""
