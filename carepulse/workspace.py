@@ -45,10 +45,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Jobs with a Python step call this once per Spark application: the
-    package is zipped into the job's shared folder and added with
+    package is zipped in memory, written to the job's shared folder through
+    Hadoop's FileSystem API (any storage Spark can write) and added with
     ``addPyFile``.  Deployments that already ship it with ``--py-files``
     pay only for one small zip.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -56,15 +58,20 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = job_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "carepulse.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
-                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
-                    zf.write(full, rel)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    archive = os.path.join(job_dir(spark, "pyfiles"), "carepulse.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(app)
