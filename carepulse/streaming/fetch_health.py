@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators import feed_pages as fp
 from carepulse.streaming.common import paths, run_available, table_stream
-from carepulse.streaming.latest_evaluation import _snapshots
+from carepulse.plans import markers
 from carepulse.tables import FEED_PAGES
 from carepulse.workspace import job_dir, ship_package
 
@@ -37,7 +37,8 @@ def run_fetch_health(spark: SparkSession, source: DataFrame, root: str) -> DataF
         .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(f"{target}/batch_id={bid}"))
     )
     run_available(writer, checkpoint)
-    latest = max(int(n.split("=")[1]) for n in _snapshots(spark, target))
+    snapshots = [n for n in markers.list_names(spark, target) if n.startswith("batch_id=")]
+    latest = max(int(n.split("=")[1]) for n in snapshots)
     return spark.read.parquet(f"{target}/batch_id={latest}")
 
 

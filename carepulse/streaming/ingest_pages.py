@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from carepulse.operators import feed_pages as fp
 from carepulse.streaming.common import committed_rows, paths, run_available, table_stream, write_batch_partition
 from carepulse.tables import FEED_PAGES
-from carepulse.workspace import job_dir, ship_package
+from carepulse.workspace import checkpoint_root, job_dir, ship_package
 
 LANDED = T.StructType(
     [
@@ -39,14 +39,19 @@ LANDED = T.StructType(
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, target: str, rejects: str, batch_id: int) -> None:
     """Land the items of one batch's first usable copies of new pages."""
-    parsed = fp.parse_pages(batch.where(F.col("feed") == "treatment")).where(fp.is_usable())
+    # Parse the batch once; the stored copy feeds every step below.
+    parsed = (
+        fp.parse_pages(batch.where(F.col("feed") == "treatment"))
+        .where(fp.is_usable())
+        .checkpoint(eager=True)
+    )
     firsts = parsed.groupBy("request_id", "page_no").agg(F.min("page_id").alias("page_id"))
     seen = committed_rows(spark, target, LANDED, batch_id)
     if seen is not None:
         runs = [r[0] for r in parsed.select("run_date").distinct().collect()]
         done = seen.where(F.col("run_date").isin(runs)).select("request_id", "page_no").distinct()
         firsts = firsts.join(done, ["request_id", "page_no"], "left_anti")
-    counted = parsed.join(firsts.select("page_id"), "page_id", "left_semi").checkpoint(eager=True)
+    counted = parsed.join(firsts.select("page_id"), "page_id", "left_semi")
     items = fp.page_items(counted).select(
         "page_id", "run_date", "request_id", "page_no", "item_no",
         F.col("request_key").alias("srch"),
@@ -65,6 +70,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, target: str, rejects: st
 def run_ingest_pages(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Run the page ingest stream over ``source`` until it is drained."""
     ship_package(spark)
+    checkpoint_root(spark)
     checkpoint, target = paths(root)
     rejects = os.path.join(root, "rejects")
     writer = source.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, target, rejects, bid))

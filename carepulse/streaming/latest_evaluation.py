@@ -3,10 +3,14 @@
 A streaming aggregate keeps, per provider, the greatest (run_date, row_id)
 row with its decoded grades; its state lives in the checkpoint.  Each
 micro-batch emits the providers it changed (update mode), and those rows
-are merged into the output table by provider id: the batch writes a new
-snapshot ``batch_id=N`` made of the previous snapshot without those
-providers plus their new rows.  A late row of an older run never wins the
-aggregate, so it never replaces a newer evaluation.
+are upserted into the output table by provider id.
+
+The output is partitioned by a hash bucket of the provider id.  A batch
+rewrites only the buckets its updates fall in: the bucket's current rows
+without the updated providers, plus their new rows, replace that bucket
+(dynamic partition overwrite).  Replacing a provider's row is idempotent,
+so a batch replayed after a failure gives the same table.  A late row of an
+older run never wins the aggregate, so it never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -18,9 +22,10 @@ from carepulse.operators.evaluation import with_grades
 from carepulse.plans import markers
 from carepulse.streaming.common import paths, run_available, table_stream
 from carepulse.tables import EVALUATION_ROWS
-from carepulse.workspace import job_dir
+from carepulse.workspace import checkpoint_root, job_dir
 
 COLUMNS = ["ykiho", "run_date", "row_id", "name", "asmGrdList"]
+BUCKETS = 64
 
 
 def latest_per_provider(rows: DataFrame) -> DataFrame:
@@ -30,35 +35,47 @@ def latest_per_provider(rows: DataFrame) -> DataFrame:
     return valid.groupBy("ykiho").agg(best).select("ykiho", "b.run_date", "b.row_id", "b.name", "b.asmGrdList")
 
 
-def _snapshots(spark, target):
-    return [n for n in markers.list_names(spark, target) if n.startswith("batch_id=")]
-
-
-def merge_batch(spark: SparkSession, updates: DataFrame, target: str, batch_id: int) -> None:
-    """Upsert one batch's changed providers into the snapshot table."""
-    earlier = sorted(
-        (int(n.split("=")[1]) for n in _snapshots(spark, target)), reverse=True
-    )
-    earlier = [b for b in earlier if b < batch_id]
-    snapshot = updates.select(*COLUMNS)
-    if earlier:
-        previous = spark.read.parquet(f"{target}/batch_id={earlier[0]}")
-        snapshot = previous.join(updates.select("ykiho"), "ykiho", "left_anti").unionByName(snapshot)
-    snapshot.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+def bucket_of(key) -> "F.Column":
+    """Hash bucket of a provider id."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def upsert_batch(spark: SparkSession, updates: DataFrame, target: str) -> None:
+    """Replace the rows of the updated providers, rewriting touched buckets only."""
+    updates = updates.select(*COLUMNS).withColumn("bucket", bucket_of(F.col("ykiho"))).persist()
+    try:
+        touched = [r[0] for r in updates.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        merged = updates
+        if markers.exists(spark, target):
+            current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
+            kept = current.join(updates.select("ykiho"), "ykiho", "left_anti")
+            # Stored before writing, because the write replaces the files
+            # this merge reads.
+            merged = kept.select(*COLUMNS, "bucket").unionByName(updates).checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(target)
+        )
+    finally:
+        updates.unpersist()
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The newest snapshot of the upserted table."""
-    latest = max(int(n.split("=")[1]) for n in _snapshots(spark, target))
-    return spark.read.parquet(f"{target}/batch_id={latest}").select(*COLUMNS)
+    """The upserted table."""
+    return spark.read.parquet(target).select(*COLUMNS)
 
 
 def run_latest_evaluation(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+    checkpoint_root(spark)
     checkpoint, target = paths(root)
     writer = (
         latest_per_provider(source)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: merge_batch(spark, df, target, bid))
+        .foreachBatch(lambda df, bid: upsert_batch(spark, df, target))
     )
     run_available(writer, checkpoint)
     return current_table(spark, target)

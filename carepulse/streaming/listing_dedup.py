@@ -32,13 +32,17 @@ KEYS = ["run_date", "srch", "ykiho"]
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> None:
     """Write the new first copies of one micro-batch."""
-    firsts = first_landed_listing(batch)
-    seen = committed_rows(spark, target, TREATMENT_ROWS, batch_id)
-    if seen is not None:
-        runs = [r[0] for r in firsts.select("run_date").distinct().collect()]
-        seen_keys = seen.where(F.col("run_date").isin(runs)).select(*KEYS)
-        firsts = firsts.join(seen_keys, KEYS, "left_anti")
-    write_batch_partition(firsts, target, batch_id, by=("run_date",))
+    firsts = first_landed_listing(batch).persist()
+    try:
+        seen = committed_rows(spark, target, TREATMENT_ROWS, batch_id)
+        new = firsts
+        if seen is not None:
+            runs = [r[0] for r in firsts.select("run_date").distinct().collect()]
+            seen_keys = seen.where(F.col("run_date").isin(runs)).select(*KEYS)
+            new = firsts.join(seen_keys, KEYS, "left_anti")
+        write_batch_partition(new, target, batch_id, by=("run_date",))
+    finally:
+        firsts.unpersist()
 
 
 def run_listing_dedup(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
