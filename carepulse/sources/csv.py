@@ -95,6 +95,22 @@ def write_indexed_csv(df: DataFrame, path: str, order: str, columns: list[str])
     write_csv(indexed.select(F.col("_index").alias(""), *columns), path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read exchange-layout CSV inferring column types from the data.
+
+    Inference costs an extra pass over the files and turns a code such as
+    ``03`` into the integer 3; prefer ``read_csv`` with a declared schema.
+    """
+    return (
+        spark.read.options(**_COMMON)
+        .option("inferSchema", "true")
+        .option("nullValue", _NULL_MARKER)
+        .option("emptyValue", "")
+        .option("multiLine", "true")
+        .csv(path)
+    )
+
+
 def to_json_text(c: Column) -> Column:
     """A list column as JSON array text, for formats without lists."""
     return F.to_json(c)

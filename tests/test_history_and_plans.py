@@ -204,3 +204,21 @@ def test_dependent_requests_keep_repeated_ids(spark):
     rows = B.evaluation(spark, [(5, B.RUN1, "A", "n", {}), (6, B.RUN1, "A", "n", {}), (7, B.RUN1, None, "n", {})])
     req = feeds.dependent_requests(rows, B.RUN1, first_request_id=1000).collect()
     assert sorted((r.request_id, r.request_key, r.feed) for r in req) == [(1005, "A", "top5"), (1006, "A", "top5")]
+
+
+def test_command_line_daily_refresh(spark, data_root, scratch_dir):
+    from carepulse.__main__ import main
+
+    out = os.path.join(scratch_dir, "cli")
+    rc = main(["daily-refresh", "--archive", sf(data_root, "sf0.001"), "--out", out,
+               "--allow-incomplete", "--retries", "0"])
+    assert rc == 0
+    assert spark.read.parquet(os.path.join(out, "profiles")).count() > 0
+
+
+def test_inferred_csv_reads_codes_as_numbers(spark, scratch_dir):
+    df = spark.createDataFrame([("03", "a")], "srch string, name string")
+    path = os.path.join(scratch_dir, "inferred")
+    csv_io.write_csv(df, path)
+    row = csv_io.read_csv_inferred(spark, path).first()
+    assert row.srch == 3 and row.name == "a"
