@@ -95,5 +95,5 @@ def _token_case_sql(column: str) -> str:
 
 
 # SQL (DuckDB and Spark SQL) for the list of 23 decoded grades of a row,
-# NULL at an invalid token; used by the reference SQL of the reports.
+# NULL at an invalid token; used by the expected-result SQL of the reports.
 GRADE_LIST_SQL = "[" + ", ".join(_token_case_sql(c) for c in GRADE_COLUMNS) + "]"

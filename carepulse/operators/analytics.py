@@ -128,7 +128,7 @@ def search_region_code_latest(
 
 _PROFILES = "WITH p AS ({profiles})"
 
-# Reference SQL (DuckDB) for the reports; {profiles} is the profile query.
+# Expected-result SQL (DuckDB) for the reports; {profiles} is the profile query.
 CODE_SUMMARY_SQL = """
 WITH p AS ({profiles}),
 r AS (SELECT max(run_date) AS d FROM treatment_rows),

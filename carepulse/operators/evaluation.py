@@ -151,7 +151,7 @@ def repeated_keys_all_runs(spark, base_dir: str) -> DataFrame:
     return repeated_evaluation_keys(_evaluation(spark, base_dir))
 
 
-# Reference SQL (DuckDB): one row per (evaluation row, item) with the token.
+# Expected-result SQL (DuckDB): one row per (evaluation row, item) with the token.
 EVALUATION_CELLS_SQL = (
     "SELECT row_id, run_date, ykiho, "
     "CAST(unnest(generate_series(1, 23)) AS INTEGER) AS item_no, "

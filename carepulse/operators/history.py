@@ -211,7 +211,7 @@ def profile_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd2_history(provider_states(rows), run_sequence(rows))
 
 
-# Reference SQL (DuckDB).  A provider's state per run, and the run sequence.
+# Expected-result SQL (DuckDB).  A provider's state per run, and the run sequence.
 _STATES_SQL = """
 s AS (
   SELECT run_date, ykiho, arg_min(struct_pack(n := name, a := addr), row_id) AS f,

@@ -167,7 +167,7 @@ def profile_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *extended.columns)
 
 
-# Reference SQL (DuckDB) for the latest run's profiles.
+# Expected-result SQL (DuckDB) for the latest run's profiles.
 BUILD_PROFILES_SQL = f"""
 WITH r AS (SELECT max(run_date) AS d FROM treatment_rows),
 t AS (

@@ -52,7 +52,7 @@ def treatment_rejects_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return treatment_rejects(read_table(spark, base_dir, "treatment_rows"))
 
 
-# Reference SQL (DuckDB).  DuckDB's regexp has no Unicode white-space class,
+# Expected-result SQL (DuckDB).  DuckDB's regexp has no Unicode white-space class,
 # so the listed code points stand for Unicode White_Space.
 _WS = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 

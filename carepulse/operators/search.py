@@ -36,7 +36,7 @@ def address_parts_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 ADDRESS_PARTS_SQL = """
 WITH r AS (SELECT max(run_date) AS d FROM treatment_rows),
 a AS (SELECT DISTINCT addr FROM treatment_rows WHERE run_date = (SELECT d FROM r) AND addr IS NOT NULL),

@@ -119,7 +119,7 @@ def top5_with_first_name(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _SLOTS_SQL = "[" + ", ".join(TOP5_SLOTS) + "]"
 
 TOP5_LATEST_SQL = f"""

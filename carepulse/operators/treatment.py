@@ -183,7 +183,7 @@ def name_conflicts_all_runs(spark, base_dir: str) -> DataFrame:
     return name_conflicts(_treatment(spark, base_dir))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 GROUP_TREATMENTS_SQL = """
 SELECT ykiho, f.n AS name, f.a AS addr, srch_list, n_rows FROM (
   SELECT ykiho, arg_min(struct_pack(n := name, a := addr), row_id) AS f,

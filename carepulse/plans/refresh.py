@@ -269,7 +269,7 @@ def run_upserts(spark: SparkSession, base_dir: str, target_root: str) -> DataFra
     return merged_table(spark, target_root)
 
 
-# Reference SQL (DuckDB): every run's profiles, and the merged table.
+# Expected-result SQL (DuckDB): every run's profiles, and the merged table.
 PROFILE_HISTORY_SQL_TEMPLATE = """
 WITH t AS (
   SELECT run_date, ykiho, arg_min(struct_pack(n := name, a := addr), row_id) AS f,

@@ -98,5 +98,5 @@ SELECT ykiho, run_date, row_id, name, g AS asmGrdList FROM (
 """
 
 
-# Reference SQL (DuckDB) for the drained stream's final table.
+# Expected-result SQL (DuckDB) for the drained stream's final table.
 STREAM_LATEST_EVALUATION_SQL = _latest_sql()

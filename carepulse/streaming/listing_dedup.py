@@ -63,7 +63,7 @@ def stream_listing_dedup(spark: SparkSession, base_dir: str, root: str | None =
     return run_listing_dedup(spark, table_stream(spark, base_dir, "treatment_rows", TREATMENT_ROWS), root)
 
 
-# Reference SQL (DuckDB) for the drained stream's output.
+# Expected-result SQL (DuckDB) for the drained stream's output.
 STREAM_LISTING_DEDUP_SQL = """
 SELECT row_id, run_date, fetched_at, srch, ykiho, name, addr FROM (
   SELECT *, row_number() OVER (PARTITION BY run_date, srch, ykiho ORDER BY row_id) AS k

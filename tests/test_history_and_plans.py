@@ -75,6 +75,7 @@ def test_daily_refresh_refuses_incomplete_run(spark, scratch_dir):
 
 
 def test_daily_refresh_orders_by_feed_position_and_is_rerunnable(spark, scratch_dir):
+    # Made-up feed responses: provider P is listed under code 12 before 03.
     pages = [
         (0, 1, B.RUN1, "treatment", "12", 1, 100, 1, 200,
          B.envelope(B.item(addr="a-12", yadmNm="First 12", ykiho="P") + B.item(addr="q", yadmNm="Q", ykiho="Q"), total=2)),

@@ -86,3 +86,21 @@ def test_fetch_health_counts_every_page(spark, data_root, scratch_dir):
     assert total == duckdb_rows(d, "SELECT count(*) FROM feed_pages")[0][0]
     starts = {r.window_start for r in out.collect()}
     assert all(s.minute == 0 and s.second == 0 for s in starts)
+
+
+def test_fetch_health_equals_hourly_outcome_counts(spark, data_root, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from carepulse.operators import feed_pages as fp
+    from carepulse.tables import read_table
+
+    d = os.path.join(data_root, "odd")
+    out = fetch_health.stream_fetch_health(spark, d, os.path.join(scratch_dir, "job"))
+    pages = read_table(spark, d, "feed_pages")
+    classified = fp.classify(fp.parse_pages(pages))
+    want = classified.groupBy(
+        "feed", F.date_trunc("hour", "fetched_at").alias("window_start"), "outcome"
+    ).count()
+    assert as_multiset(out.select("feed", "window_start", "outcome", "pages").collect()) == as_multiset(
+        want.collect()
+    )
