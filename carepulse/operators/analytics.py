@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import grades as G
-from carepulse.operators.profiles import build_profiles, evaluation_detail, latest_inputs, join_profiles
-
-
-def region_of(addr) -> "F.Column":
+from carepulse.operators.profiles import (
+    build_profiles,
+    evaluation_detail,
+    join_profiles,
+    latest_inputs,
+    search_region_code,
+    valid_evaluations,
+)
+from carepulse.workspace import checkpoint_root
+
+
+def region_of(addr) -> Column:
     """Text of the address before its first space (all of it if none)."""
     return F.substring_index(addr, " ", 1)
 
@@ -23,8 +31,6 @@ def code_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     (code, provider) pairs of the listings, flagged by a join with the
     distinct evaluated providers, counted per code.
     """
-    from carepulse.operators.profiles import valid_evaluations
-
     treatment, evaluation = latest_inputs(spark, base_dir)
     pairs = treatment.select(F.col("srch").cast("int").alias("code"), "ykiho").distinct()
     evaluated = valid_evaluations(evaluation).select("ykiho").distinct().withColumn("_eval", F.lit(True))
@@ -75,8 +81,6 @@ def rank_within_code(spark: SparkSession, base_dir: str) -> DataFrame:
     that small table gives each score its rank, and it is joined back on
     (code, score).
     """
-    from carepulse.workspace import checkpoint_root
-
     checkpoint_root(spark)
     scored = provider_scores(build_profiles(spark, base_dir))
     # One row per (code, provider); both the score levels and the join back
@@ -121,8 +125,6 @@ def search_region_code_latest(
     spark: SparkSession, base_dir: str, region: str = "서울특별시", code=99
 ) -> DataFrame:
     """Latest-run profiles in ``region`` offering ``code`` (dashboard search)."""
-    from carepulse.operators.profiles import search_region_code
-
     return search_region_code(build_profiles(spark, base_dir), region, code)
 
 

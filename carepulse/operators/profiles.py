@@ -14,13 +14,14 @@ evaluation rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions import grades as G
 from carepulse.operators.evaluation import with_grades
 from carepulse.operators.treatment import group_treatments
-from carepulse.tables import latest_run_date, read_table, runs_of
+from carepulse.tables import TOP5_SLOTS, latest_run_date, read_table, runs_of
+from carepulse.workspace import checkpoint_root
 
 PROFILE_COLUMNS = ["ykiho", "name", "addr", "srch_list", "asmGrdList"]
 
@@ -84,15 +85,13 @@ def latest_grade_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def compact_top5(columns) -> "F.Column":
+def compact_top5(columns) -> Column:
     """The present disease slots in slot order; NULL slots skipped, '' kept."""
     return F.array_compact(F.array(*[F.col(c) for c in columns]))
 
 
 def extend_profiles(profiles: DataFrame, top5_rows: DataFrame) -> DataFrame:
     """Profiles paired with every top-5 item of the same provider."""
-    from carepulse.tables import TOP5_SLOTS
-
     top5 = top5_rows.select("ykiho", compact_top5(TOP5_SLOTS).alias("top5"))
     return profiles.join(top5, "ykiho", "inner").select(*PROFILE_COLUMNS, "top5")
 
@@ -123,8 +122,6 @@ def profile_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     profiles are built once and stored (checkpoint), and both the profile
     and extended-profile counts read that copy.
     """
-    from carepulse.workspace import checkpoint_root
-
     checkpoint_root(spark)
     treatment, evaluation = latest_inputs(spark, base_dir)
     t = treatment.agg(

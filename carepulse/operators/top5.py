@@ -7,14 +7,14 @@ month (``crtrYm``).  Slots keep their numbers: a missing slot is skipped in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.operators.profiles import compact_top5
-from carepulse.tables import TOP5_SLOTS, read_table
+from carepulse.tables import TOP5_SLOTS, latest_run_date, read_table, runs_of
 
 
-def slots() -> "F.Column":
+def slots() -> Column:
     return F.array(*[F.col(c) for c in TOP5_SLOTS])
 
 
@@ -105,8 +105,6 @@ def top5_with_first_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     top5_rows = read_table(spark, base_dir, "top5_rows")
     evaluation = read_table(spark, base_dir, "evaluation_rows")
-    from carepulse.tables import latest_run_date, runs_of
-
     run = latest_run_date(evaluation)
     names = (
         runs_of(evaluation, run)

@@ -13,17 +13,24 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.grades import GRADE_LIST_SQL
 from carepulse.operators import feed_pages as fp
-from carepulse.operators.profiles import PROFILE_COLUMNS, join_profiles
+from carepulse.operators.evaluation import evaluation_rejects
+from carepulse.operators.profiles import (
+    PROFILE_COLUMNS,
+    build_profiles,
+    extend_profiles,
+    join_profiles,
+    latest_inputs,
+)
 from carepulse.operators.treatment import group_treatments
 from carepulse.plans import markers
 from carepulse.plans.publish import EmptyResultError, IncompleteRunError, publish_by_overwrite
 from carepulse.tables import GRADE_COLUMNS, latest_run_date, read_table, runs_of
-from carepulse.workspace import job_dir
+from carepulse.workspace import checkpoint_root, job_dir
 
 
 def with_retries(step, retries: int = 1, wait_seconds: float = 3600.0):
@@ -95,8 +102,6 @@ def ingest_archive(spark: SparkSession, archive_dir: str, out_root: str, runs=No
     table replaces only the partitions of the runs it covers, so rerunning
     after a stop gives the same tables without duplicates.
     """
-    from carepulse.workspace import checkpoint_root
-
     checkpoint_root(spark)
     pages = read_table(spark, archive_dir, "feed_pages")
     if runs is not None:
@@ -164,8 +169,6 @@ def run_daily_refresh(
         markers.touch(spark, os.path.join(commits, f"published-{tag}"))
         return out
 
-    from carepulse.workspace import checkpoint_root
-
     checkpoint_root(spark)
     if not markers.exists(spark, os.path.join(commits, f"landed-{tag}")):
         with_retries(land, retries, retry_wait_seconds)
@@ -300,9 +303,6 @@ def run_build_profiles(
     ``rejects/`` (one row per bad token); the profiles are staged in full
     and only then replace ``profiles/``.  Returns the published table.
     """
-    from carepulse.operators.evaluation import evaluation_rejects
-    from carepulse.operators.profiles import build_profiles, latest_inputs
-
     _, evaluation = latest_inputs(spark, base_dir)
     evaluation_rejects(evaluation).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
@@ -318,10 +318,6 @@ def run_extended_profiles(spark: SparkSession, base_dir: str, out_root: str) ->
     The counts before (profiles) and after (extended profiles) the top-5
     join are observed while the result is written, in the same pass.
     """
-    from pyspark.sql import Observation
-
-    from carepulse.operators.profiles import build_profiles, extend_profiles
-
     before, after = Observation("profiles"), Observation("extended_profiles")
     profiles = build_profiles(spark, base_dir).observe(before, F.count(F.lit(1)).alias("rows"))
     extended = extend_profiles(profiles, read_table(spark, base_dir, "top5_rows")).observe(

@@ -23,7 +23,6 @@ once (``archive``) and later jobs parse the written copy.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import os
 import time
@@ -32,12 +31,15 @@ import urllib.parse
 import urllib.request
 import xml.etree.ElementTree as ET
 
+import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepulse.sources.csv import with_row_index
 from carepulse.tables import FEED_PAGES
+from carepulse.workspace import checkpoint_root, ship_package
 
 # The 37 special-treatment codes the treatment feed is queried with, in
 # request order: 03-05, 08, 12-30, 56-64, 71-74 and 99.
@@ -180,8 +182,6 @@ def fetch_pages(
     ``concurrency`` caps the number of tasks fetching at once, which caps
     the load on the service.
     """
-    from carepulse.workspace import ship_package
-
     ship_package(requests.sparkSession)
     n = concurrency or max(1, requests.sparkSession.sparkContext.defaultParallelism)
     spread = requests.repartition(n, "request_id", "lane")
@@ -224,9 +224,6 @@ def archive(fetched: DataFrame, target: str) -> DataFrame:
     ``page_id`` numbers responses by (fetched_at, request, page, attempt),
     gap-free, without gathering them in one task.
     """
-    from carepulse.sources.csv import with_row_index
-    from carepulse.workspace import checkpoint_root
-
     checkpoint_root(fetched.sparkSession)
     # Fetch exactly once: the checkpoint stores the responses, and the
     # numbering below (which samples its input) reads the stored copy.

@@ -15,9 +15,10 @@ older run never wins the aggregate, so it never replaces a newer one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.functions.grades import GRADE_LIST_SQL
 from carepulse.operators.evaluation import with_grades
 from carepulse.plans import markers
 from carepulse.streaming.common import paths, run_available, table_stream
@@ -35,7 +36,7 @@ def latest_per_provider(rows: DataFrame) -> DataFrame:
     return valid.groupBy("ykiho").agg(best).select("ykiho", "b.run_date", "b.row_id", "b.name", "b.asmGrdList")
 
 
-def bucket_of(key) -> "F.Column":
+def bucket_of(key) -> Column:
     """Hash bucket of a provider id."""
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
@@ -88,8 +89,6 @@ def stream_latest_evaluation(spark: SparkSession, base_dir: str, root: str | Non
 
 
 def _latest_sql() -> str:
-    from carepulse.functions.grades import GRADE_LIST_SQL
-
     return f"""
 SELECT ykiho, run_date, row_id, name, g AS asmGrdList FROM (
   SELECT *, row_number() OVER (PARTITION BY ykiho ORDER BY run_date DESC, row_id DESC) AS k FROM (
