@@ -138,13 +138,13 @@ def _page_state(status, body):
     return True, sum(1 for _ in root.iter("item")), total
 
 
-def fetch_request(req: dict, transport, max_attempts: int, retry_wait_seconds: float, max_pages: int):
+def fetch_request(req: dict, transport, max_attempts: int, retry_wait_seconds: float, max_pages: int | None):
     """All responses of one lane of one request, as archive rows."""
     out = []
     page = req["lane"] + 1
     step = req["lanes"]
     last_page = None
-    while page <= max_pages and (last_page is None or page <= last_page):
+    while (max_pages is None or page <= max_pages) and (last_page is None or page <= last_page):
         usable = False
         n_items = 0
         for attempt in range(1, max_attempts + 1):
@@ -174,13 +174,16 @@ def fetch_pages(
     transport,
     max_attempts: int = 3,
     retry_wait_seconds: float = 0.0,
-    max_pages: int = 100000,
+    max_pages: int | None = None,
     concurrency: int | None = None,
 ) -> DataFrame:
     """Fetch every request lane on executors; one row per HTTP response.
 
-    ``concurrency`` caps the number of tasks fetching at once, which caps
-    the load on the service.
+    ``max_pages`` limits the page numbers asked for (1 for feeds answered
+    on page 1 only); by default a lane runs until an empty page, the last
+    page its ``totalCount`` implies, or a page that never comes back
+    usable.  ``concurrency`` caps the number of tasks fetching at once,
+    which caps the load on the service.
     """
     ship_package(requests.sparkSession)
     n = concurrency or max(1, requests.sparkSession.sparkContext.defaultParallelism)
