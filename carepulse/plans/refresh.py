@@ -141,7 +141,11 @@ def run_daily_refresh(
     pages = read_table(spark, archive_dir, "feed_pages")
     run = run_date or latest_run_date(pages)
     tag = str(run)
+    # The landing marker names the archive state it landed, so a restart
+    # skips the step while late pages arriving for the run are landed.
+    state = runs_of(pages, run).agg(F.count(F.lit(1)), F.max("page_id")).first()
     commits = os.path.join(out_root, "_commits")
+    landed_marker = os.path.join(commits, f"landed-{tag}-{state[0]}-{state[1]}")
     landed_t = os.path.join(out_root, "treatment_rows")
     landed_e = os.path.join(out_root, "evaluation_rows")
 
@@ -154,7 +158,7 @@ def run_daily_refresh(
             if status is None or not status["complete"]:
                 raise IncompleteRunError(f"feeds of run {tag} are incomplete; pass require_complete=False")
         land_archive(spark, parsed, out_root, allow_empty_evaluation=allow_empty)
-        markers.touch(spark, os.path.join(commits, f"landed-{tag}"))
+        markers.touch(spark, landed_marker)
 
     def publish():
         treatment = runs_of(spark.read.parquet(landed_t), run)
@@ -170,7 +174,7 @@ def run_daily_refresh(
         return out
 
     checkpoint_root(spark)
-    if not markers.exists(spark, os.path.join(commits, f"landed-{tag}")):
+    if not markers.exists(spark, landed_marker):
         with_retries(land, retries, retry_wait_seconds)
     return with_retries(publish, retries, retry_wait_seconds)
 

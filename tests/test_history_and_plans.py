@@ -223,3 +223,22 @@ def test_inferred_csv_reads_codes_as_numbers(spark, scratch_dir):
     csv_io.write_csv(df, path)
     row = csv_io.read_csv_inferred(spark, path).first()
     assert row.srch == 3 and row.name == "a"
+
+
+def test_daily_refresh_lands_late_pages_on_rerun(spark, scratch_dir):
+    # Made-up responses; the second archive adds a late page for the run.
+    first = [
+        (0, 1, B.RUN1, "treatment", "03", 1, 100, 1, 200, B.envelope(B.item(addr="a", yadmNm="n", ykiho="P"), total=1)),
+        (1, 2, B.RUN1, "evaluation", None, 1, 500, 1, 200,
+         B.envelope(B.item(yadmNm="E", ykiho="P") + B.item(yadmNm="E", ykiho="Q"), total=2)),
+    ]
+    late = first + [
+        (2, 3, B.RUN1, "treatment", "12", 1, 100, 1, 200, B.envelope(B.item(addr="b", yadmNm="q", ykiho="Q"), total=1)),
+    ]
+    out = os.path.join(scratch_dir, "out")
+    base1 = B.write_tables(os.path.join(scratch_dir, "a1"), feed_pages=B.pages(spark, first))
+    got1 = refresh.run_daily_refresh(spark, base1, out, require_complete=False, retries=0).collect()
+    assert sorted(r.ykiho for r in got1) == ["P"]
+    base2 = B.write_tables(os.path.join(scratch_dir, "a2"), feed_pages=B.pages(spark, late))
+    got2 = refresh.run_daily_refresh(spark, base2, out, require_complete=False, retries=0).collect()
+    assert sorted(r.ykiho for r in got2) == ["P", "Q"]
