@@ -59,7 +59,7 @@ def is_usable(status: Column | None = None) -> Column:
     return (
         F.coalesce(status == 200, F.lit(False))
         & F.coalesce(p["well_formed"], F.lit(False))
-        & (p["root"] == "response")
+        & F.coalesce(p["root"] == "response", F.lit(False))
         & F.coalesce(p["has_body"], F.lit(False))
     )
 
@@ -96,16 +96,17 @@ def xml_item_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def counted_pages(parsed: DataFrame, feed: str) -> DataFrame:
-    """For each (request_id, page_no) of a feed, its usable copy of lowest attempt.
+def counted_pages(parsed: DataFrame, feeds) -> DataFrame:
+    """For each (request_id, page_no) of the feed(s), its usable copy of lowest attempt.
 
     Ties on the attempt go to the first archived copy (smallest page_id), so
     re-fetched or duplicated pages never add rows.  The window partitions by
     page, so each partition holds at most a handful of copies.
     """
+    feeds = [feeds] if isinstance(feeds, str) else list(feeds)
     w = Window.partitionBy("request_id", "page_no").orderBy("attempt", "page_id")
     return (
-        parsed.where((F.col("feed") == feed) & is_usable())
+        parsed.where(F.col("feed").isin(feeds) & is_usable())
         .withColumn("_k", F.row_number().over(w))
         .where(F.col("_k") == 1)
         .drop("_k")
@@ -203,14 +204,7 @@ def ingest_top5_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def counted_items(parsed: DataFrame, feeds) -> DataFrame:
     """Items of the counted pages of several feeds, in one pass."""
-    w = Window.partitionBy("request_id", "page_no").orderBy("attempt", "page_id")
-    pages = (
-        parsed.where(F.col("feed").isin(list(feeds)) & is_usable())
-        .withColumn("_k", F.row_number().over(w))
-        .where(F.col("_k") == 1)
-        .drop("_k")
-    )
-    return page_items(pages)
+    return page_items(counted_pages(parsed, feeds))
 
 
 def item_rejects(parsed: DataFrame) -> DataFrame:
