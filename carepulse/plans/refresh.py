@@ -34,11 +34,15 @@ from carepulse.workspace import checkpoint_root, job_dir
 
 
 def with_retries(step, retries: int = 1, wait_seconds: float = 3600.0):
-    """Run ``step()``; after a failure, wait and retry up to ``retries`` times."""
+    """Run ``step()``; after a failure, wait and retry up to ``retries`` times.
+
+    A refusal by a guard (incomplete run, empty result) is not a transient
+    failure and is raised at once.
+    """
     for attempt in range(retries + 1):
         try:
             return step()
-        except (IncompleteRunError,):
+        except (IncompleteRunError, EmptyResultError):
             raise
         except Exception:
             if attempt == retries:
@@ -134,9 +138,9 @@ def run_daily_refresh(
 ) -> DataFrame:
     """Run the daily job for ``run_date`` (default: the archive's latest run).
 
-    Layout under ``out_root``: ``treatment_rows/``, ``evaluation_rows/`` and
-    ``rejects/`` partitioned by run date, ``profiles/`` (the published
-    table) and ``_commits/`` (step markers).  Returns the published table.
+    Layout under ``out_root``: the landed tables of ``land_archive``
+    (partitioned by run date), ``profiles/`` (the published table) and
+    ``_commits/`` (step markers).  Returns the published table.
     """
     pages = read_table(spark, archive_dir, "feed_pages")
     run = run_date or latest_run_date(pages)

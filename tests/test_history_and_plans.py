@@ -242,3 +242,25 @@ def test_daily_refresh_lands_late_pages_on_rerun(spark, scratch_dir):
     base2 = B.write_tables(os.path.join(scratch_dir, "a2"), feed_pages=B.pages(spark, late))
     got2 = refresh.run_daily_refresh(spark, base2, out, require_complete=False, retries=0).collect()
     assert sorted(r.ykiho for r in got2) == ["P", "Q"]
+
+
+def test_guards_are_not_retried(spark):
+    calls = []
+
+    def refuse():
+        calls.append(1)
+        raise publish.EmptyResultError("empty")
+
+    with pytest.raises(publish.EmptyResultError):
+        refresh.with_retries(refuse, retries=3, wait_seconds=0)
+    assert calls == [1]
+
+    flaky = iter([RuntimeError("lost executor"), "ok"])
+
+    def step():
+        value = next(flaky)
+        if isinstance(value, Exception):
+            raise value
+        return value
+
+    assert refresh.with_retries(step, retries=1, wait_seconds=0) == "ok"
