@@ -121,6 +121,55 @@ def treatment_code_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.select("run_date", "ykiho", F.inline(moves))
 
 
+def code_listing_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and treatment code: providers listed, joined and left.
+
+    ``joined`` counts providers listed under the code in the run but not in
+    the previous run (including providers new to the feed); ``left`` counts
+    those listed in the previous run but not in this one.  Built from the
+    same per-provider run pairing as the change reports, then reduced to
+    one row per (run, code); the first run has NULL joined and left.
+    """
+    rows = read_table(spark, base_dir, "treatment_rows")
+    pairs = paired_states(*state_runs(rows))
+    empty = F.array().cast("array<int>")
+    cur_codes = F.coalesce(F.col("cur.codes"), empty)
+    prev_codes = F.coalesce(F.col("prev.codes"), empty)
+    def tagged(codes, joined: int):
+        return F.transform(
+            codes,
+            lambda c: F.struct(c.alias("code"), F.lit(joined).alias("j"), F.lit(1 - joined).alias("l")),
+        )
+
+    moves = F.concat(
+        tagged(F.array_except(cur_codes, prev_codes), 1),
+        tagged(F.array_except(prev_codes, cur_codes), 0),
+    )
+    changes = (
+        pairs.select("run_date", F.inline(moves))
+        .groupBy("run_date", "code")
+        .agg(F.sum("j").alias("joined"), F.sum("l").alias("left"))
+    )
+    listed = (
+        rows.where(F.col("ykiho").isNotNull())
+        .select("run_date", F.col("srch").cast("int").alias("code"), "ykiho")
+        .distinct()
+        .groupBy("run_date", "code")
+        .agg(F.count(F.lit(1)).alias("listed"))
+    )
+    runs = run_sequence(rows).select("run_date", F.col("prev_run").isNotNull().alias("has_prev"))
+    both = listed.join(changes, ["run_date", "code"], "full_outer").join(F.broadcast(runs), "run_date")
+    def count(c):
+        return F.when(F.col("has_prev"), F.coalesce(F.col(c), F.lit(0))).cast("bigint")
+
+    return both.select(
+        "run_date", "code",
+        F.coalesce("listed", F.lit(0)).cast("bigint").alias("listed"),
+        count("joined").alias("joined"),
+        count("left").alias("left"),
+    )
+
+
 def single_evaluations(rows: DataFrame) -> DataFrame:
     """Per run, providers with exactly one evaluation row, that row valid."""
     graded = with_grades(rows.where(F.col("ykiho").isNotNull()))
@@ -279,3 +328,25 @@ SELECT ykiho, min(run_date) AS valid_from, max(run_date) AS valid_to,
        max(run_date) = max(last_run) AS is_current
 FROM y GROUP BY ykiho, stretch
 """
+
+CODE_LISTING_TREND_SQL = """
+WITH p AS (SELECT DISTINCT run_date, CAST(srch AS INTEGER) AS code, ykiho FROM treatment_rows WHERE ykiho IS NOT NULL),
+runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_run
+         FROM (SELECT DISTINCT run_date FROM treatment_rows)),
+cur AS (SELECT p.*, runs.prev_run FROM p JOIN runs USING (run_date)),
+j AS (SELECT c.run_date, c.code, count(*) AS joined FROM cur c
+      WHERE c.prev_run IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM p q WHERE q.run_date = c.prev_run AND q.code = c.code AND q.ykiho = c.ykiho)
+      GROUP BY 1, 2),
+l AS (SELECT r.run_date, q.code, count(*) AS "left" FROM p q JOIN runs r ON q.run_date = r.prev_run
+      WHERE NOT EXISTS (SELECT 1 FROM p c WHERE c.run_date = r.run_date AND c.code = q.code AND c.ykiho = q.ykiho)
+      GROUP BY 1, 2),
+keys AS (SELECT run_date, code FROM p UNION SELECT run_date, code FROM l)
+SELECT k.run_date, k.code,
+       (SELECT count(*) FROM p WHERE p.run_date = k.run_date AND p.code = k.code) AS listed,
+       CASE WHEN r.prev_run IS NOT NULL THEN coalesce(j.joined, 0) END AS joined,
+       CASE WHEN r.prev_run IS NOT NULL THEN coalesce(l."left", 0) END AS "left"
+FROM keys k JOIN runs r ON k.run_date = r.run_date
+LEFT JOIN j ON j.run_date = k.run_date AND j.code = k.code
+LEFT JOIN l ON l.run_date = k.run_date AND l.code = k.code
+"""
