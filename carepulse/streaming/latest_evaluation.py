@@ -55,8 +55,11 @@ def upsert_batch(spark: SparkSession, updates: DataFrame, target: str) -> None:
             # Stored before writing, because the write replaces the files
             # this merge reads.
             merged = kept.select(*COLUMNS, "bucket").unionByName(updates).checkpoint(eager=True)
+        # Cluster rows by bucket first, so each bucket is written by one
+        # task as one file rather than a file per task.
         (
-            merged.write.mode("overwrite")
+            merged.repartition("bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(target)
