@@ -104,3 +104,14 @@ def test_fetch_health_equals_hourly_outcome_counts(spark, data_root, scratch_dir
     assert as_multiset(out.select("feed", "window_start", "outcome", "pages").collect()) == as_multiset(
         want.collect()
     )
+
+
+def test_fetch_health_with_watermark_upserts_changed_windows(spark, data_root, scratch_dir):
+    d = os.path.join(data_root, "sf0.01")
+    src, root = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "job")
+    write_chunks(os.path.join(d, "feed_pages.parquet"), "page_id", src, 3, 0, 3)
+    stream = common.stream_source(spark, src, FEED_PAGES, files_per_batch=1)
+    bounded = fetch_health.run_fetch_health(spark, stream, root, allowed_lateness="30 days")
+    unbounded = fetch_health.stream_fetch_health(spark, d, os.path.join(scratch_dir, "all"))
+    # Nothing here is later than the allowed lateness, so both agree.
+    assert as_multiset(bounded.collect()) == as_multiset(unbounded.collect())
