@@ -17,17 +17,28 @@ def stage_table(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).format(fmt).load(target)
 
 
-def land_partitioned(df: DataFrame, target: str, by=("run_date", "srch")) -> None:
+def land_partitioned(
+    df: DataFrame,
+    target: str,
+    by=("run_date", "srch"),
+    files_per_partition: int = 8,
+    max_records_per_file: int = 5_000_000,
+) -> None:
     """Write ``df`` partitioned by ``by``; rewriting a run replaces only its partitions.
 
     Dynamic partition overwrite touches only the partitions present in
-    ``df``.  Rows are clustered by the partition columns first, so each task
-    writes few files per partition.
+    ``df``.  Rows are clustered by the partition columns plus a salt of
+    ``files_per_partition`` values before the write: each task writes few
+    files, and a large partition (one popular code can hold a tenth of a
+    run) is written by several tasks instead of one.  ``max_records_per_file``
+    bounds file size within a task.
     """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
     (
-        df.repartition(*by)
+        df.repartition(*[F.col(c) for c in by], salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(*by)
         .parquet(target)
     )
