@@ -212,13 +212,19 @@ def latest_rows_per_provider(history: DataFrame) -> DataFrame:
     """Each provider's profile rows from the latest run that has it.
 
     This is the table left after merging every run's profile in run order
-    by provider id, stated as one query: the latest run per provider is a
-    map-side reduced aggregate, and the rows of that run come back through
-    an equi-join on (ykiho, run_date), which adaptive execution can split
-    when one provider has very many rows (a window could not be split).
+    by provider id, stated as one query: a window over each provider's rows
+    keeps those of its greatest run date.  It costs one exchange beyond
+    building the history; measured on a 20x copy it beat both an
+    aggregate-plus-semi-join (which builds the history twice) and a
+    key-first variant.  A provider with very many rows is processed by one
+    task, and the window spills to disk rather than holding them in memory.
     """
-    last = history.groupBy("ykiho").agg(F.max("run_date").alias("run_date"))
-    return history.join(last, ["ykiho", "run_date"], "left_semi")
+    w = Window.partitionBy("ykiho")
+    return (
+        history.withColumn("_last", F.max("run_date").over(w))
+        .where(F.col("run_date") == F.col("_last"))
+        .drop("_last")
+    )
 
 
 def upsert_profiles_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
