@@ -65,3 +65,29 @@ def test_grouping_is_partition_independent_and_keeps_every_code(spark, rows, par
         ids = [i for i, (key, _) in enumerate(rows) if key == r[0]]
         assert r[1] == f"n{min(ids)}"
         assert r[3] == [int(rows[i][1]) for i in ids]
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.none(),
+            st.text(alphabet=st.characters(blacklist_characters="\x00", blacklist_categories=("Cs",)), max_size=40),
+            st.sampled_from(['"', '""', ",", "\n", "\r\n", " lead", "trail ", "a,\"b\"\nc", "가가"]),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_csv_round_trip_is_lossless_for_any_text(spark, tmp_path_factory, values):
+    import os
+
+    from carepulse.sources import csv as csv_io
+    from carepulse.tables import TREATMENT_ROWS
+
+    rows = [(i, B.RUN1, B.ts(B.RUN1, 2, i % 60), "03", f"K{i}", v, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, TREATMENT_ROWS)
+    path = os.path.join(str(tmp_path_factory.mktemp("csvprop")), "t")
+    csv_io.write_csv(df.repartition(2), path)
+    back = sorted(tuple(r) for r in csv_io.read_csv(spark, path, TREATMENT_ROWS).collect())
+    assert back == sorted(tuple(r) for r in df.collect())
