@@ -21,24 +21,30 @@ def land_partitioned(
     df: DataFrame,
     target: str,
     by=("run_date", "srch"),
-    files_per_partition: int = 8,
-    max_records_per_file: int = 5_000_000,
+    rows_per_file: int = 1_000_000,
 ) -> None:
     """Write ``df`` partitioned by ``by``; rewriting a run replaces only its partitions.
 
     Dynamic partition overwrite touches only the partitions present in
-    ``df``.  Rows are clustered by the partition columns plus a salt of
-    ``files_per_partition`` values before the write: each task writes few
-    files, and a large partition (one popular code can hold a tenth of a
-    run) is written by several tasks instead of one.  ``max_records_per_file``
-    bounds file size within a task.
+    ``df``.  Each partition is written by as many tasks as its size needs
+    (one per ``rows_per_file`` rows): a small count per partition, one row
+    per output partition and so safe to broadcast, gives each row a salt in
+    that range.  A popular code (a tenth of a run) is then written by
+    several tasks, while a small partition stays one file.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    keys = [F.col(c) for c in by]
+    splits = df.groupBy(*keys).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("_splits")
+    )
+    salted = df.join(F.broadcast(splits), list(by)).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_splits"))
+    )
     (
-        df.repartition(*[F.col(c) for c in by], salt)
+        salted.repartition(*keys, F.col("_salt"))
+        .drop("_splits", "_salt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", str(max_records_per_file))
+        .option("maxRecordsPerFile", str(rows_per_file))
         .partitionBy(*by)
         .parquet(target)
     )

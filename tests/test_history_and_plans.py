@@ -264,3 +264,19 @@ def test_guards_are_not_retried(spark):
         return value
 
     assert refresh.with_retries(step, retries=1, wait_seconds=0) == "ok"
+
+
+def test_large_partitions_are_written_by_several_tasks(spark, scratch_dir):
+    rows = [(i, B.RUN1, "99" if i < 40 else "03", f"K{i}", "n", "a") for i in range(45)]
+    df = B.treatment(spark, rows)
+    target = os.path.join(scratch_dir, "landing")
+    files.land_partitioned(df, target, rows_per_file=10)
+
+    def parquet_files(code):
+        folder = os.path.join(target, f"run_date={B.RUN1}", f"srch={code}")
+        return [f for f in os.listdir(folder) if f.endswith(".parquet")]
+
+    assert len(parquet_files("99")) >= 4
+    assert len(parquet_files("03")) == 1
+    back = files.read_partitioned(spark, target, TREATMENT_ROWS)
+    assert as_multiset(back.collect()) == as_multiset(df.collect())
