@@ -1,9 +1,12 @@
 """Run-to-run comparisons and history of providers.
 
 Every job here compares each run with the previous run present in the
-data.  The runs table (one row per run date) is tiny at any volume, so it
-is broadcast; the provider states of two runs meet in one equi-join keyed
-by (run_date, ykiho), which spreads evenly over the cluster.
+data.  A provider's rows are first reduced to one state per run (a
+map-side partial aggregate), then one window per provider, ordered by run,
+pairs each state with the provider's state in the previous run.  The input
+is read once, and each window partition holds at most one row per run.
+The runs table (one row per run date) is tiny at any volume, so it is
+broadcast.
 """
 
 from __future__ import annotations
