@@ -10,15 +10,27 @@ from carepulse.tables import read_table
 
 
 def key_counts(rows: DataFrame, table_name: str) -> DataFrame:
-    """Per run: rows, null, blank and padded ids, distinct non-null ids."""
+    """Per run: rows, null, blank and padded ids, distinct non-null ids.
+
+    Every flag depends on the id alone, so rows are first counted per
+    (run, id) with a map-side partial aggregate, and the per-run figures are
+    sums over those groups; the distinct count is the number of non-null
+    groups.  This avoids the row expansion Spark uses to mix a distinct
+    count with plain counts.
+    """
     key = F.col("ykiho")
-    return rows.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(key.isNull()).alias("null_keys"),
-        F.count_if(is_blank(key)).alias("blank_keys"),
-        F.count_if(is_padded(key)).alias("padded_keys"),
-        F.count_distinct(key).alias("distinct_keys"),
-    ).select(F.lit(table_name).alias("table_name"), "*")
+    per_key = rows.groupBy("run_date", "ykiho").agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
+    return per_key.groupBy("run_date").agg(
+        F.sum(n).alias("rows"),
+        F.coalesce(F.sum(F.when(key.isNull(), n)), F.lit(0)).alias("null_keys"),
+        F.coalesce(F.sum(F.when(is_blank(key), n)), F.lit(0)).alias("blank_keys"),
+        F.coalesce(F.sum(F.when(is_padded(key), n)), F.lit(0)).alias("padded_keys"),
+        F.count(key).alias("distinct_keys"),
+    ).select(
+        F.lit(table_name).alias("table_name"), "run_date",
+        *[F.col(c).cast("bigint").alias(c) for c in ("rows", "null_keys", "blank_keys", "padded_keys", "distinct_keys")],
+    )
 
 
 def key_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
