@@ -58,3 +58,36 @@ def test_fetch_pages_with_paging_lanes_and_retries(spark, scratch_dir):
     report = {(r.request_key, r.page_no): r.recovered
               for r in fp.fetch_attempts(parsed).join(archived.select("request_id", "request_key").distinct(), "request_id").collect()}
     assert report[("03", 2)] is True
+
+
+def test_http_transport_builds_paged_requests(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.parse
+    import urllib.request
+
+    seen = []
+
+    class Response(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        seen.append(url)
+        if "pageNo=9" in url:
+            raise urllib.error.URLError("no route")
+        return Response("<response><body><items/></body></response>".encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    # Made-up endpoint and key, for the test only.
+    transport = feeds.HttpTransport({"treatment": "http://feed.invalid/list"}, params={"ServiceKey": "k"})
+    status, body = transport.get("treatment", "03", 2, 500, 1)
+    query = urllib.parse.parse_qs(urllib.parse.urlparse(seen[0]).query)
+    assert status == 200 and body.startswith("<response>")
+    assert query == {"ServiceKey": ["k"], "numOfRows": ["500"], "pageNo": ["2"], "srchCd": ["03"]}
+    assert transport.get("treatment", "03", 9, 500, 1) == (None, None)
