@@ -91,3 +91,36 @@ def test_csv_round_trip_is_lossless_for_any_text(spark, tmp_path_factory, values
     csv_io.write_csv(df.repartition(2), path)
     back = sorted(tuple(r) for r in csv_io.read_csv(spark, path, TREATMENT_ROWS).collect())
     assert back == sorted(tuple(r) for r in df.collect())
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=["a", "가", " ", ",", "\t", "1"], max_size=14), min_size=1, max_size=20))
+def test_address_parts_match_plain_splitting(spark, addrs):
+    from pyspark.sql import functions as F
+
+    from carepulse.functions.text import address_parts
+
+    df = spark.createDataFrame([(a,) for a in addrs], "addr string")
+    got = {r.addr: (r.p.region, r.p.district, r.p.rest)
+           for r in df.select("addr", address_parts(F.col("addr")).alias("p")).collect()}
+    for a in addrs:
+        words = [w for w in a.split(" ") if w]
+        want = (
+            words[0] if words else None,
+            words[1] if len(words) > 1 else None,
+            " ".join(words[2:]) if len(words) > 2 else None,
+        )
+        assert got[a] == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.none(), st.just(""), st.text(max_size=5)), min_size=5, max_size=5),
+                min_size=1, max_size=15))
+def test_top5_compaction_keeps_slot_order(spark, slot_rows):
+    from carepulse.operators.profiles import compact_top5
+    from carepulse.tables import TOP5_SLOTS
+
+    df = B.top5(spark, [(i, "Y", 1, "202612", slots) for i, slots in enumerate(slot_rows)])
+    got = {r.row_id: r.t for r in df.select("row_id", compact_top5(TOP5_SLOTS).alias("t")).collect()}
+    for i, slots in enumerate(slot_rows):
+        assert got[i] == [s for s in slots if s is not None]
