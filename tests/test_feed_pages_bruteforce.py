@@ -183,3 +183,31 @@ def test_item_rejects(spark, archive):
                     want.append((p["page_id"], feed, i, reason, detail))
     got = sorted(map(tuple, fp.feed_item_rejects(spark, d).collect()), key=repr)
     assert got == sorted(want, key=repr)
+
+
+def test_daily_refresh(spark, archive):
+    from carepulse.plans import refresh
+
+    d, pages = archive
+    run = max(p["run_date"] for p in pages)
+    run_pages = [p for p in pages if p["run_date"] == run]
+    listings = []
+    for p in counted(run_pages, "treatment"):
+        for i, f in enumerate(p["items"], 1):
+            if all(k in f for k in ("ykiho", "yadmNm", "addr")):
+                code = None if p["request_key"] is None else int(p["request_key"])
+                listings.append(((p["request_id"], p["page_no"], i), f["ykiho"], f["yadmNm"], f["addr"], code))
+    groups = {}
+    for order, key, name, addr, code in sorted(listings, key=lambda x: x[0]):
+        g = groups.setdefault(key, {"name": name, "addr": addr, "codes": []})
+        g["codes"].append(code)
+    want = []
+    for p in counted(run_pages, "evaluation"):
+        for f in p["items"]:
+            grades = [0 if c not in f else GRADE_TOKENS.get(f[c]) for c in GRADE_COLUMNS]
+            if "ykiho" in f and "yadmNm" in f and None not in grades and f["ykiho"] in groups:
+                g = groups[f["ykiho"]]
+                want.append((f["ykiho"], g["name"], g["addr"], tuple(g["codes"]), tuple(grades)))
+    got = [(r.ykiho, r.name, r.addr, tuple(r.srch_list), tuple(r.asmGrdList))
+           for r in refresh.daily_refresh(spark, d).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
