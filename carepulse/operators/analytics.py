@@ -9,7 +9,6 @@ from carepulse.functions import grades as G
 from carepulse.operators.profiles import (
     build_profiles,
     evaluation_detail,
-    join_profiles,
     latest_inputs,
     search_region_code,
     valid_evaluations,

@@ -11,8 +11,6 @@ is therefore the output table itself and survives restarts.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carepulse.operators import history
 from carepulse.plans import exports, history_merge, publish, refresh
 from carepulse.sources import csv as csv_io
-from carepulse.sources import files, jdbc
+from carepulse.sources import files
 from carepulse.tables import TREATMENT_ROWS, read_table
 from tests import builders as B
 from tests.helpers import as_multiset

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from carepulse.operators import analytics, evaluation, profiles, treatment as tr
