@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import grades as G
-from carepulse.tables import GRADE_COLUMNS, latest_run_date, read_table, runs_of
+from carepulse.tables import GRADE_COLUMNS, latest_run_date_in, read_table, runs_of
 
 
 def with_grades(rows: DataFrame) -> DataFrame:
@@ -139,7 +139,8 @@ def token_census_all_runs(spark, base_dir: str) -> DataFrame:
 def coverage_latest_run(spark, base_dir: str) -> DataFrame:
     """Token categories per item over the latest evaluation run."""
     rows = _evaluation(spark, base_dir)
-    return evaluation_coverage_by_item(runs_of(rows, latest_run_date(rows)))
+    run = latest_run_date_in(spark, base_dir, "evaluation_rows")
+    return evaluation_coverage_by_item(runs_of(rows, run))
 
 
 def repeated_keys_all_runs(spark, base_dir: str) -> DataFrame:

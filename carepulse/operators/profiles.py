@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from carepulse.functions import grades as G
 from carepulse.operators.evaluation import with_grades
 from carepulse.operators.treatment import group_treatments
-from carepulse.tables import TOP5_SLOTS, latest_run_date, read_table, runs_of
+from carepulse.tables import TOP5_SLOTS, latest_run_date_in, read_table, runs_of
 from carepulse.workspace import checkpoint_root
 
 PROFILE_COLUMNS = ["ykiho", "name", "addr", "srch_list", "asmGrdList"]
@@ -54,7 +54,7 @@ def latest_inputs(spark: SparkSession, base_dir: str):
     """Treatment and evaluation rows of the latest treatment run."""
     treatment = read_table(spark, base_dir, "treatment_rows")
     evaluation = read_table(spark, base_dir, "evaluation_rows")
-    run = latest_run_date(treatment)
+    run = latest_run_date_in(spark, base_dir, "treatment_rows")
     return runs_of(treatment, run), runs_of(evaluation, run)
 
 

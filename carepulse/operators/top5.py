@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.operators.profiles import compact_top5
-from carepulse.tables import TOP5_SLOTS, latest_run_date, read_table, runs_of
+from carepulse.tables import TOP5_SLOTS, latest_run_date_in, read_table, runs_of
 
 
 def slots() -> Column:
@@ -105,7 +105,7 @@ def top5_with_first_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     top5_rows = read_table(spark, base_dir, "top5_rows")
     evaluation = read_table(spark, base_dir, "evaluation_rows")
-    run = latest_run_date(evaluation)
+    run = latest_run_date_in(spark, base_dir, "evaluation_rows")
     names = (
         runs_of(evaluation, run)
         .where(F.col("ykiho").isNotNull())

@@ -29,7 +29,7 @@ from carepulse.operators.profiles import (
 from carepulse.operators.treatment import group_treatments
 from carepulse.plans import markers
 from carepulse.plans.publish import EmptyResultError, IncompleteRunError, publish_by_overwrite
-from carepulse.tables import GRADE_COLUMNS, latest_run_date, read_table, runs_of
+from carepulse.tables import GRADE_COLUMNS, latest_run_date_in, read_table, runs_of
 from carepulse.workspace import checkpoint_root, job_dir
 
 
@@ -143,7 +143,7 @@ def run_daily_refresh(
     ``_commits/`` (step markers).  Returns the published table.
     """
     pages = read_table(spark, archive_dir, "feed_pages")
-    run = run_date or latest_run_date(pages)
+    run = run_date or latest_run_date_in(spark, archive_dir, "feed_pages")
     tag = str(run)
     # The landing marker names the archive state it landed, so a restart
     # skips the step while late pages arriving for the run are landed.

@@ -7,7 +7,9 @@ grade tokens stay raw text).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +87,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def latest_run_date(df: DataFrame, column: str = "run_date"):
-    """The greatest run date of a table, as a Python ``date`` (or None).
+    """The greatest run date of a DataFrame, as a Python ``date`` (or None).
 
     One scalar comes back to the driver; using it as a literal lets the
     run filter reach the Parquet scan as a pushed filter, and prune whole
@@ -94,6 +96,22 @@ def latest_run_date(df: DataFrame, column: str = "run_date"):
     return df.agg(F.max(column)).first()[0]
 
 
+def latest_run_date_in(spark: SparkSession, base_dir: str, name: str, column: str = "run_date"):
+    """The greatest run date of a whole landed table.
+
+    When the table is laid out by run date (``.../run_date=2026-12-07/...``)
+    the answer comes from the file listing alone, so no data is read;
+    otherwise it falls back to ``latest_run_date`` over the table.
+    """
+    df = read_table(spark, base_dir, name)
+    files = df.inputFiles()
+    pattern = re.compile(rf"/{re.escape(column)}=(\d{{4}}-\d{{2}}-\d{{2}})/")
+    found = [pattern.search(f) for f in files]
+    if files and all(found):
+        return max(dt.date.fromisoformat(m.group(1)) for m in found)
+    return latest_run_date(df, column)
+
+
 def runs_of(df: DataFrame, run_date) -> DataFrame:
     """Rows of one run, as a filter on a literal date."""
     return df.where(F.col("run_date") == F.lit(run_date))

@@ -280,3 +280,17 @@ def test_large_partitions_are_written_by_several_tasks(spark, scratch_dir):
     assert len(parquet_files("03")) == 1
     back = files.read_partitioned(spark, target, TREATMENT_ROWS)
     assert as_multiset(back.collect()) == as_multiset(df.collect())
+
+
+def test_latest_run_date_from_partition_paths(spark, data_root, scratch_dir):
+    from carepulse.tables import latest_run_date, latest_run_date_in, table_path
+
+    d = sf(data_root, "sf0.001")
+    rows = read_table(spark, d, "treatment_rows")
+    base = os.path.join(scratch_dir, "by_run")
+    rows.write.partitionBy("run_date").parquet(table_path(base, "treatment_rows"))
+    want = rows.agg(F.max("run_date")).first()[0]
+    assert latest_run_date_in(spark, base, "treatment_rows") == want
+    assert latest_run_date_in(spark, d, "treatment_rows") == want
+    early = rows.where(F.col("run_date") < F.lit(want))
+    assert latest_run_date(early) < want
