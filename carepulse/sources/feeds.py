@@ -63,6 +63,8 @@ REQUESTS = T.StructType(
 
 FETCHED = T.StructType([f for f in FEED_PAGES.fields if f.name != "page_id"])
 
+DEFAULT_CONCURRENCY = 16
+
 
 class DirectoryTransport:
     """Recorded responses: ``<root>/<feed>/<key>/<page_no>.xml``.
@@ -186,7 +188,10 @@ def fetch_pages(
     which caps the load on the service.
     """
     ship_package(requests.sparkSession)
-    n = concurrency or max(1, requests.sparkSession.sparkContext.defaultParallelism)
+    # A public service rate-limits callers, so by default at most
+    # DEFAULT_CONCURRENCY tasks fetch at once, however large the cluster.
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    n = concurrency or max(1, min(cores, DEFAULT_CONCURRENCY))
     spread = requests.repartition(n, "request_id", "lane")
 
     def run(batches):
