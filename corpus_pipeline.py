@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.llm import host_rules, packing, simhash_groups, winnowing
+from carepulse.llm import host_rules, ordinal_quality, packing, simhash_groups, winnowing
 from carepulse.llm.stored import stored, table
 
 
@@ -19,6 +19,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return host_rules.keep_sound_documents(docs)
 
 
+def apply_quality_classifier(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep documents that the rated ones say are good, neither poor nor toxic."""
+    rated, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    return ordinal_quality.keep_good_documents(docs, rated, labels)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return simhash_groups.keep_one_per_group(docs)
@@ -36,6 +42,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 STAGES = [
     ("quality rules", apply_quality_rules),
+    ("quality classifier", apply_quality_classifier),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_passages),
     ("packing", pack_sequences),
