@@ -38,6 +38,23 @@ def job_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "carepulse", f"{label}-{uuid.uuid4().hex}")
 
 
+def write_shared(spark: SparkSession, label: str, name: str, data: bytes) -> str:
+    """Write ``data`` as file ``name`` in a new job folder and return its path.
+
+    The file goes through Hadoop's FileSystem API, so the shared folder may
+    be in any storage that Spark can write.
+    """
+    sc = spark.sparkContext
+    target = os.path.join(job_dir(spark, label), name)
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return target
+
+
 _SHIPPED: set = set()
 
 
@@ -45,8 +62,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Jobs with a Python step call this once per Spark application: the
-    package is zipped in memory, written to the job's shared folder through
-    Hadoop's FileSystem API (any storage Spark can write) and added with
+    package is zipped in memory, written to a shared folder and added with
     ``addPyFile``.  Deployments that already ship it with ``--py-files``
     pay only for one small zip.
     """
@@ -65,13 +81,6 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    archive = os.path.join(job_dir(spark, "pyfiles"), "carepulse.zip")
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(archive)
-    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
-    try:
-        out.write(bytearray(buffer.getvalue()))
-    finally:
-        out.close()
+    archive = write_shared(spark, "pyfiles", "carepulse.zip", buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(app)
