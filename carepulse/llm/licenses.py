@@ -103,16 +103,20 @@ class LicenceModel:
     intercepts: np.ndarray
     temperature: float = 1.0
 
+    def __post_init__(self) -> None:
+        self.pairs = {tuple(g.split()) for g in self.vocabulary if " " in g}
+
     def probabilities(self, ngrams: list[str]) -> np.ndarray:
         known = [self.vocabulary[g] for g in ngrams if g in self.vocabulary]
         return _softmax((self.weights[known].sum(axis=0) + self.intercepts) / self.temperature)
 
     def notice(self, paragraph: str) -> tuple[str, float, float] | None:
         """(family, probability, similarity to its nearest notice), or None."""
-        ngrams = _ngrams(paragraph)
+        words = _WORDS.findall(paragraph.lower())
         # Without a known word pair no notice can be similar enough.
-        if not any(" " in g and g in self.vocabulary for g in ngrams):
+        if self.pairs.isdisjoint(zip(words, words[1:], strict=False)):
             return None
+        ngrams = _ngrams(paragraph)
         probabilities = self.probabilities(ngrams)
         best = int(probabilities.argmax())
         if best == len(self.families) or probabilities[best] < MIN_PROBABILITY:

@@ -32,6 +32,8 @@ SEQUENCE_LENGTH = 1024
 SEQUENCES_PER_SHARD = 1 << 14
 ORDER_KEY = 20_240_101
 END_OF_TEXT = 50_256
+#: Of sequences in the shuffle.
+COMPRESSION_LEVEL = 9
 _ROUNDS = 4
 
 
@@ -126,7 +128,7 @@ def write_shards(
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Give sequences their slots, and compress them for the shuffle."""
-        squeeze = zstandard.ZstdCompressor().compress
+        squeeze = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
         for batch in batches:
             numbers = batch["task"].map(bases).to_numpy(np.int64) + batch["number"].to_numpy()
             slots = training_slots(numbers, total, key)
