@@ -23,21 +23,20 @@ FAILED_OUTCOMES = ["no_response", "http_error", "malformed", "error_document"]
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Archive rows with the parsed body ``p`` in place of ``body``.
 
-    When the archive arrives in fewer input splits than the cluster has
-    cores (one large file, say), its rows are first spread by page key so
-    the parse runs on every core; the per-page choice of the counted copy
-    then reuses that partitioning instead of shuffling again.  A large
-    archive in many splits is parsed where it is read.
+    Pages are parsed where they are read, so response bodies are never
+    shuffled.  Filter the rows before this step: the parse is marked as one
+    that Spark may not move filters below.
     """
-    spark = pages.sparkSession
-    ship_package(spark)
-    if not pages.isStreaming:
-        cores = spark.sparkContext.defaultParallelism
-        if pages.rdd.getNumPartitions() < cores:
-            pages = pages.repartition(cores, "request_id", "page_no")
+    ship_package(pages.sparkSession)
     return pages.withColumn("p", parse_body("body")).drop("body")
 
 
+def parsed_archive(spark: SparkSession, base_dir: str, *feeds: str) -> DataFrame:
+    """The parsed pages of the given feeds, or of all; only theirs are read and parsed."""
+    pages = read_table(spark, base_dir, "feed_pages")
+    return parse_pages(pages.where(F.col("feed").isin(*feeds)) if feeds else pages)
+
+
 def outcome(status: Column | None = None) -> Column:
     """Outcome of a parsed archive row, first rule that applies."""
     status = F.col("http_status") if status is None else status
@@ -82,13 +81,13 @@ def classify(parsed: DataFrame) -> DataFrame:
 
 def classify_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per archived response: outcome, item count, result code."""
-    parsed = parse_pages(read_table(spark, base_dir, "feed_pages"))
+    parsed = parsed_archive(spark, base_dir)
     return classify(parsed).select("page_id", "feed", "outcome", "n_items", "result_code")
 
 
 def xml_item_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every item element of every well-formed archived body, as a field map."""
-    parsed = parse_pages(read_table(spark, base_dir, "feed_pages"))
+    parsed = parsed_archive(spark, base_dir)
     return (
         parsed.where(F.col("p.well_formed"))
         .select("page_id", F.posexplode("p.items").alias("pos", "fields"))
@@ -148,7 +147,7 @@ def ingest_treatment(parsed: DataFrame) -> DataFrame:
 
 def ingest_treatment_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Treatment listing rows of every archived treatment page."""
-    return ingest_treatment(parse_pages(read_table(spark, base_dir, "feed_pages")))
+    return ingest_treatment(parsed_archive(spark, base_dir, "treatment"))
 
 
 def evaluation_items(parsed: DataFrame) -> DataFrame:
@@ -184,7 +183,7 @@ def ingest_evaluation(parsed: DataFrame) -> DataFrame:
 
 def ingest_evaluation_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Evaluation rows of every archived evaluation page, grades decoded."""
-    return ingest_evaluation(parse_pages(read_table(spark, base_dir, "feed_pages")))
+    return ingest_evaluation(parsed_archive(spark, base_dir, "evaluation"))
 
 
 def ingest_top5(parsed: DataFrame) -> DataFrame:
@@ -199,7 +198,7 @@ def ingest_top5(parsed: DataFrame) -> DataFrame:
 
 def ingest_top5_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-5 rows of every archived top-5 page."""
-    return ingest_top5(parse_pages(read_table(spark, base_dir, "feed_pages")))
+    return ingest_top5(parsed_archive(spark, base_dir, "top5"))
 
 
 def counted_items(parsed: DataFrame, feeds) -> DataFrame:
@@ -248,7 +247,7 @@ def never_good_requests(parsed: DataFrame) -> DataFrame:
 
 def feed_item_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected feed items with the reason and, for grades, the element."""
-    return item_rejects(parse_pages(read_table(spark, base_dir, "feed_pages"))).drop("run_date")
+    return item_rejects(parsed_archive(spark, base_dir, "treatment", "evaluation")).drop("run_date")
 
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:
@@ -280,7 +279,7 @@ def fetch_attempts(parsed: DataFrame) -> DataFrame:
 
 def fetch_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many fetches each requested page took and whether it recovered."""
-    return fetch_attempts(parse_pages(read_table(spark, base_dir, "feed_pages")))
+    return fetch_attempts(parsed_archive(spark, base_dir))
 
 
 def missing_pages(parsed: DataFrame) -> DataFrame:
@@ -326,7 +325,7 @@ def missing_pages(parsed: DataFrame) -> DataFrame:
 
 def missing_pages_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages of each archived request that never came back usable."""
-    return missing_pages(parse_pages(read_table(spark, base_dir, "feed_pages")))
+    return missing_pages(parsed_archive(spark, base_dir))
 
 
 TREATMENT_CODE_COUNT = 37
@@ -389,4 +388,4 @@ def response_counts(parsed: DataFrame) -> DataFrame:
 
 def empty_response_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests made and requests that never returned an item, per run and feed."""
-    return response_counts(parse_pages(read_table(spark, base_dir, "feed_pages")))
+    return response_counts(parsed_archive(spark, base_dir))

@@ -9,9 +9,10 @@ in parallel.  Every HTTP response (every attempt) becomes one archive row,
 so failures stay visible; a page is retried up to ``max_attempts`` times.
 
 A lane stops at an empty page or past the last page the response's
-``totalCount`` implies.  When a page never comes back usable and the page
-count is still unknown, the lane stops there; the missing-pages report
-then shows the gap.
+``totalCount`` implies.  A page that never comes back usable costs only
+itself; the missing-pages report then shows the gap.  Only when the page
+count is still unknown after ``LOST_PAGES_IN_A_ROW`` such pages is the feed
+taken to be down and the lane given up.
 
 The transport is pluggable: ``HttpTransport`` for the live service (its key
 is passed in by the caller and never stored), ``DirectoryTransport`` for
@@ -24,7 +25,6 @@ once (``archive``) and later jobs parse the written copy.
 from __future__ import annotations
 
 import math
-import os
 import time
 import urllib.error
 import urllib.parse
@@ -32,14 +32,17 @@ import urllib.request
 import xml.etree.ElementTree as ET
 
 import datetime as dt
+from itertools import islice
+
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.sources.csv import with_row_index
 from carepulse.tables import FEED_PAGES
-from carepulse.workspace import checkpoint_root, ship_package
+from carepulse.workspace import checkpoint_root, path_exists, ship_package
 
 # The 37 special-treatment codes the treatment feed is queried with, in
 # request order: 03-05, 08, 12-30, 56-64, 71-74 and 99.
@@ -63,34 +66,64 @@ REQUESTS = T.StructType(
 
 FETCHED = T.StructType([f for f in FEED_PAGES.fields if f.name != "page_id"])
 
-DEFAULT_CONCURRENCY = 16
+LOST_PAGES_IN_A_ROW = 10
+
+# Ids set aside for the requests of one run; those that depend on other
+# feeds' rows are numbered from a place far beyond them.
+REQUESTS_PER_RUN = 1000
+FIRST_DEPENDENT_REQUEST = 1 << 40
+
+# Responses are handed on in groups of this size, so a task holds few bodies.
+_RESPONSES_PER_BATCH = 20
 
 
 class DirectoryTransport:
     """Recorded responses: ``<root>/<feed>/<key>/<page_no>.xml``.
 
-    ``key`` is ``_`` for requests without a key.  Optional companions:
-    ``<page_no>.status`` holds an HTTP status other than 200, and
-    ``<page_no>.fail<k>`` makes attempt k come back as 503 (a transient
-    failure).  A missing page file answers 404.
+    ``root`` is a folder in storage that every executor can reach, as a path
+    or URI.  ``key`` is ``_`` for requests without a key, and otherwise
+    written by ``key_folder``.  Optional companions: ``<page_no>.status``
+    holds an HTTP status other than 200, and ``<page_no>.fail<k>`` makes
+    attempt k come back as 503 (a transient failure).  A missing page file
+    answers 404.
     """
 
+    #: Tasks that may fetch at once; None for no limit.
+    max_tasks: int | None = None
+
     def __init__(self, root: str):
         self.root = root
 
     def get(self, feed: str, key: str | None, page_no: int, num_of_rows: int, attempt: int):
-        folder = os.path.join(self.root, feed, key if key else "_")
-        stem = os.path.join(folder, str(page_no))
-        if os.path.exists(f"{stem}.fail{attempt}"):
+        if self._read(feed, key, f"{page_no}.fail{attempt}") is not None:
             return 503, "<html><body>Service Unavailable</body></html>"
-        if not os.path.exists(f"{stem}.xml"):
+        body = self._read(feed, key, f"{page_no}.xml")
+        if body is None:
             return 404, None
-        status = 200
-        if os.path.exists(f"{stem}.status"):
-            with open(f"{stem}.status", encoding="utf-8") as f:
-                status = int(f.read().strip())
-        with open(f"{stem}.xml", encoding="utf-8") as f:
-            return status, f.read()
+        return int(self._read(feed, key, f"{page_no}.status") or 200), body
+
+    def record(self, feed: str, key: str | None, name: str, text: str = "") -> None:
+        """Write one file of a recorded request."""
+        system, root = fs.FileSystem.from_uri(self.root)
+        folder = f"{root}/{feed}/{key_folder(key)}"
+        system.create_dir(folder, recursive=True)
+        with system.open_output_stream(f"{folder}/{name}") as file:
+            file.write(text.encode("utf-8"))
+
+    def _read(self, feed: str, key: str | None, name: str) -> str | None:
+        system, root = fs.FileSystem.from_uri(self.root)
+        try:
+            with system.open_input_stream(f"{root}/{feed}/{key_folder(key)}/{name}") as file:
+                return file.read().decode("utf-8")
+        except FileNotFoundError:
+            return None
+
+
+def key_folder(key: str | None) -> str:
+    """A request key as one folder name: never a path, whatever the key holds."""
+    if not key:
+        return "_"
+    return urllib.parse.quote(key, safe="").replace(".", "%2E")
 
 
 class HttpTransport:
@@ -98,11 +131,14 @@ class HttpTransport:
 
     ``endpoints`` maps a feed name to its URL; ``key_param`` maps a feed to
     the query parameter that carries the request key.  ``params`` (such as
-    the service key) are added to every request.
+    the service key) are added to every request.  At most ``max_tasks``
+    tasks fetch at once, however large the cluster: set it to what the
+    service allows.
     """
 
     def __init__(self, endpoints: dict, params: dict | None = None, key_param: dict | None = None,
-                 timeout: float = 30.0):
+                 timeout: float = 30.0, max_tasks: int | None = 16):
+        self.max_tasks = max_tasks
         self.endpoints = endpoints
         self.params = params or {}
         self.key_param = key_param or {"treatment": "srchCd"}
@@ -141,21 +177,17 @@ def _page_state(status, body):
 
 
 def fetch_request(req: dict, transport, max_attempts: int, retry_wait_seconds: float, max_pages: int | None):
-    """All responses of one lane of one request, as archive rows."""
-    out = []
-    page = req["lane"] + 1
-    step = req["lanes"]
-    last_page = None
+    """The responses of one lane of one request, as archive rows, one by one."""
+    page, last_page, lost = req["lane"] + 1, None, 0
     while (max_pages is None or page <= max_pages) and (last_page is None or page <= last_page):
-        usable = False
-        n_items = 0
+        usable, n_items = False, 0
         for attempt in range(1, max_attempts + 1):
             status, body = transport.get(req["feed"], req["request_key"], page, req["num_of_rows"], attempt)
-            out.append({
+            yield {
                 "request_id": req["request_id"], "run_date": req["run_date"], "feed": req["feed"],
                 "request_key": req["request_key"], "page_no": page, "num_of_rows": req["num_of_rows"],
                 "attempt": attempt, "fetched_at": dt.datetime.utcnow(), "http_status": status, "body": body,
-            })
+            }
             usable, n_items, total = _page_state(status, body)
             if usable:
                 if total is not None and req["num_of_rows"]:
@@ -163,12 +195,10 @@ def fetch_request(req: dict, transport, max_attempts: int, retry_wait_seconds: f
                 break
             if attempt < max_attempts and retry_wait_seconds:
                 time.sleep(retry_wait_seconds * (2 ** (attempt - 1)))
-        if not usable and last_page is None:
+        lost = 0 if usable else lost + 1
+        if (usable and n_items == 0) or (last_page is None and lost >= LOST_PAGES_IN_A_ROW):
             break
-        if usable and n_items == 0:
-            break
-        page += step
-    return out
+        page += req["lanes"]
 
 
 def fetch_pages(
@@ -177,29 +207,28 @@ def fetch_pages(
     max_attempts: int = 3,
     retry_wait_seconds: float = 0.0,
     max_pages: int | None = None,
-    concurrency: int | None = None,
 ) -> DataFrame:
     """Fetch every request lane on executors; one row per HTTP response.
 
     ``max_pages`` limits the page numbers asked for (1 for feeds answered
-    on page 1 only); by default a lane runs until an empty page, the last
-    page its ``totalCount`` implies, or a page that never comes back
-    usable.  ``concurrency`` caps the number of tasks fetching at once,
-    which caps the load on the service.
+    on page 1 only).  The transport's ``max_tasks`` limits how many tasks
+    fetch at once; without one the requests go to as many tasks as the
+    session has shuffle partitions.
     """
-    ship_package(requests.sparkSession)
-    # A public service rate-limits callers, so by default at most
-    # DEFAULT_CONCURRENCY tasks fetch at once, however large the cluster.
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    n = concurrency or max(1, min(cores, DEFAULT_CONCURRENCY))
+    spark = requests.sparkSession
+    ship_package(spark)
+    n = transport.max_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = requests.repartition(n, "request_id", "lane")
 
     def run(batches):
         for pdf in batches:
-            rows = []
-            for req in pdf.to_dict("records"):
-                rows.extend(fetch_request(req, transport, max_attempts, retry_wait_seconds, max_pages))
-            yield pd.DataFrame(rows, columns=FETCHED.names)
+            responses = (
+                row
+                for req in pdf.to_dict("records")
+                for row in fetch_request(req, transport, max_attempts, retry_wait_seconds, max_pages)
+            )
+            while rows := list(islice(responses, _RESPONSES_PER_BATCH)):
+                yield pd.DataFrame(rows, columns=FETCHED.names)
 
     return spread.mapInPandas(run, FETCHED)
 
@@ -207,13 +236,20 @@ def fetch_pages(
 def feed_requests(
     spark: SparkSession,
     run_date,
-    first_request_id: int = 0,
+    first_request_id: int | None = None,
     codes=TREATMENT_CODES,
     treatment_rows: int = 500,
     evaluation_rows: int = 500,
     evaluation_lanes: int = 4,
 ) -> DataFrame:
-    """One run's requests: the treatment feed per code and the evaluation feed."""
+    """One run's requests: the treatment feed per code and the evaluation feed.
+
+    Request ids follow from the run date, so those of two runs differ, and
+    fetching a run again adds pages to the same requests.
+    """
+    if first_request_id is None:
+        day = dt.date.fromisoformat(str(run_date)) - dt.date(1970, 1, 1)
+        first_request_id = day.days * REQUESTS_PER_RUN
     rows = [
         (first_request_id + i, run_date, "treatment", code, treatment_rows, 0, 1)
         for i, code in enumerate(codes)
@@ -227,31 +263,30 @@ def feed_requests(
 
 
 def archive(fetched: DataFrame, target: str) -> DataFrame:
-    """Write fetched responses once, numbered in fetch order, and read them back.
+    """Add fetched responses to the archive at ``target``, and read it.
 
-    ``page_id`` numbers responses by (fetched_at, request, page, attempt),
-    gap-free, without gathering them in one task.
+    ``page_id`` numbers them by (fetched_at, request, page, attempt) after
+    the pages already archived, gap-free, without gathering them in one
+    task.  Nothing archived before is changed.
     """
-    checkpoint_root(fetched.sparkSession)
+    spark = fetched.sparkSession
+    checkpoint_root(spark)
     # Fetch exactly once: the checkpoint stores the responses, and the
     # numbering below (which samples its input) reads the stored copy.
     staged = fetched.checkpoint(eager=True).withColumn(
         "_order", F.struct("fetched_at", "request_id", "page_no", "attempt")
     )
+    last = None
+    if path_exists(spark, target):
+        last = spark.read.schema(FEED_PAGES).parquet(target).agg(F.max("page_id")).first()[0]
     numbered = with_row_index(staged, "_order", "page_id").drop("_order")
-    (
-        numbered.select(*FEED_PAGES.names)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(target)
-    )
-    spark = fetched.sparkSession
+    numbered = numbered.withColumn("page_id", F.col("page_id") + (0 if last is None else last + 1))
+    numbered.select(*FEED_PAGES.names).write.mode("append").partitionBy("run_date").parquet(target)
     return spark.read.schema(FEED_PAGES).parquet(target).select(*FEED_PAGES.names)
 
 
 def dependent_requests(
-    evaluation_rows: DataFrame, run_date, first_request_id: int = 0, num_of_rows: int = 100
+    evaluation_rows: DataFrame, run_date, first_request_id: int = FIRST_DEPENDENT_REQUEST, num_of_rows: int = 100
 ) -> DataFrame:
     """One top-5 request per evaluation row: the provider id is the key.
 

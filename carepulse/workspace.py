@@ -38,6 +38,13 @@ def job_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "carepulse", f"{label}-{uuid.uuid4().hex}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; other errors are raised."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()).exists(found)
+
+
 def write_shared(spark: SparkSession, label: str, name: str, data: bytes) -> str:
     """Write ``data`` as file ``name`` in a new job folder and return its path.
 

@@ -60,6 +60,56 @@ def test_fetch_pages_with_paging_lanes_and_retries(spark, scratch_dir):
     assert report[("03", 2)] is True
 
 
+def test_lost_page_costs_only_itself(spark, scratch_dir):
+    for page in (2, 3, 4, 5, 6):
+        record(scratch_dir, "evaluation", None, page, B.envelope(items(f"p{page}", 1), total=6, page=page, rows=1))
+    requests = feeds.feed_requests(spark, dt.date(2026, 12, 7), codes=[], evaluation_rows=1, evaluation_lanes=2)
+    fetched = feeds.fetch_pages(requests, feeds.DirectoryTransport(scratch_dir)).collect()
+    assert {r.page_no for r in fetched if r.http_status == 200} == {2, 3, 4, 5, 6}
+    assert {r.page_no for r in fetched if r.http_status == 404} == {1}
+
+
+def test_keys_that_look_like_paths(spark, scratch_dir):
+    transport = feeds.DirectoryTransport(os.path.join(scratch_dir, "recorded"))
+    keys = ["/etc/x+y==", "a/b", "..", "."]
+    for key in keys:
+        transport.record("top5", key, "1.xml", key)
+    assert [transport.get("top5", key, 1, 100, 1) for key in keys] == [(200, key) for key in keys]
+    assert os.listdir(scratch_dir) == ["recorded"]
+
+
+def test_archive_keeps_earlier_fetches(spark, scratch_dir):
+    root, target = os.path.join(scratch_dir, "recorded"), os.path.join(scratch_dir, "archive")
+    for code in ("03", "04"):
+        record(root, "treatment", code, 1, B.envelope(items(code, 2), total=2, rows=500))
+    record(root, "evaluation", None, 1, B.envelope("", total=0, rows=500))
+
+    def fetch(day, codes):
+        requests = feeds.feed_requests(spark, day, codes=codes, evaluation_lanes=1)
+        return feeds.archive(feeds.fetch_pages(requests, feeds.DirectoryTransport(root)), target)
+
+    fetch(dt.date(2026, 12, 6), ["03"])
+    fetch(dt.date(2026, 12, 7), ["03"])
+    archived = fetch(dt.date(2026, 12, 7), ["03", "04"])
+    ids = [r.page_id for r in archived.collect()]
+    assert sorted(ids) == list(range(7))
+    landed = fp.ingest_treatment(fp.parse_pages(archived)).collect()
+    found = sorted((str(r.run_date), r.srch, r.ykiho) for r in landed)
+    assert found == [
+        ("2026-12-06", "03", "030"), ("2026-12-06", "03", "031"),
+        ("2026-12-07", "03", "030"), ("2026-12-07", "03", "031"),
+        ("2026-12-07", "04", "040"), ("2026-12-07", "04", "041"),
+    ]
+
+
+def test_ingest_reads_only_its_feed(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    for job in (fp.ingest_treatment_feed, fp.ingest_evaluation_feed, fp.ingest_top5_feed, fp.feed_item_rejects):
+        plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
+        pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+        assert pushed and all("feed" in line.split("PushedFilters")[1] for line in pushed)
+
+
 def test_http_transport_builds_paged_requests(monkeypatch):
     import io
     import urllib.error
