@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def with_retries(step, retries: int = 1, wait_seconds: float = 3600.0):
     for attempt in range(retries + 1):
         try:
             return step()
-        except (IncompleteRunError, EmptyResultError):
+        except (IncompleteRunError, EmptyResultError, AnalysisException):
+            # These fail again however long one waits.
             raise
         except Exception:
             if attempt == retries:
@@ -51,14 +53,24 @@ def with_retries(step, retries: int = 1, wait_seconds: float = 3600.0):
     return None
 
 
-def _land(df: DataFrame, target: str) -> None:
-    """Replace the partitions of the runs present in ``df``."""
+def _land(df: DataFrame, target: str, runs: list) -> None:
+    """Replace the partitions of ``runs``; a run without rows gets an empty one.
+
+    So a rerun leaves no earlier row of its runs, and a table that has no
+    rows at all can still be read with its columns.
+    """
+    spark = df.sparkSession
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
         .parquet(target)
     )
+    filled = {r[0] for r in df.select("run_date").distinct().collect()}
+    nothing = spark.createDataFrame([], df.drop("run_date").schema)
+    for run in runs:
+        if run not in filled:
+            nothing.write.mode("overwrite").parquet(os.path.join(target, f"run_date={run}"))
 
 
 def _has_rows(spark: SparkSession, target: str, runs: list) -> bool:
@@ -90,12 +102,12 @@ def land_archive(
         empty = [r for r in runs if r not in have]
         if empty and _has_rows(spark, paths["evaluation_rows"], empty):
             raise EmptyResultError(f"evaluation feed of runs {empty} gave no rows; landed rows kept")
-    _land(fp.ingest_treatment(parsed), paths["treatment_rows"])
-    _land(evaluation, paths["evaluation_rows"])
-    _land(fp.ingest_top5(parsed), paths["top5_rows"])
-    _land(fp.item_rejects(parsed), paths["rejects"])
-    _land(fp.unusable_pages(parsed), paths["unusable_pages"])
-    _land(fp.never_good_requests(parsed), paths["never_good_requests"])
+    _land(fp.ingest_treatment(parsed), paths["treatment_rows"], runs)
+    _land(evaluation, paths["evaluation_rows"], runs)
+    _land(fp.ingest_top5(parsed), paths["top5_rows"], runs)
+    _land(fp.item_rejects(parsed), paths["rejects"], runs)
+    _land(fp.unusable_pages(parsed), paths["unusable_pages"], runs)
+    _land(fp.never_good_requests(parsed), paths["never_good_requests"], runs)
     return paths
 
 
@@ -150,17 +162,22 @@ def run_daily_refresh(
     state = runs_of(pages, run).agg(F.count(F.lit(1)), F.max("page_id")).first()
     commits = os.path.join(out_root, "_commits")
     landed_marker = os.path.join(commits, f"landed-{tag}-{state[0]}-{state[1]}")
+    complete_marker = os.path.join(commits, f"complete-{tag}-{state[0]}-{state[1]}")
     landed_t = os.path.join(out_root, "treatment_rows")
     landed_e = os.path.join(out_root, "evaluation_rows")
 
+    def refuse_incomplete():
+        if require_complete and not markers.exists(spark, complete_marker):
+            raise IncompleteRunError(f"feeds of run {tag} are incomplete; pass require_complete=False")
+
     def land():
         # Parse the run's pages once; the checkpoint in shared storage also
         # cuts the lineage back to the archive scan.
         parsed = fp.parse_pages(runs_of(pages, run)).checkpoint(eager=True)
-        if require_complete:
-            status = fp.completeness(parsed, fp.missing_pages(parsed)).first()
-            if status is None or not status["complete"]:
-                raise IncompleteRunError(f"feeds of run {tag} are incomplete; pass require_complete=False")
+        status = fp.completeness(parsed, fp.missing_pages(parsed)).first()
+        if status is not None and status["complete"]:
+            markers.touch(spark, complete_marker)
+        refuse_incomplete()
         land_archive(spark, parsed, out_root, allow_empty_evaluation=allow_empty)
         markers.touch(spark, landed_marker)
 
@@ -180,6 +197,8 @@ def run_daily_refresh(
     checkpoint_root(spark)
     if not markers.exists(spark, landed_marker):
         with_retries(land, retries, retry_wait_seconds)
+    # An earlier attempt may have been allowed to land an incomplete run.
+    refuse_incomplete()
     return with_retries(publish, retries, retry_wait_seconds)
 
 

@@ -13,17 +13,12 @@ from pyspark.sql import SparkSession
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
-MAX_SHUFFLE_PARTITIONS = 50000
-
-
 def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
     """Shuffle partitions for ``input_bytes``: ~256 MB each, at least 2 per core.
 
-    Capped at 50,000: shuffles carry projected, pre-aggregated rows, far
-    fewer bytes than the input, and adaptive execution coalesces the rest.
+    Adaptive execution coalesces those that turn out small.
     """
-    wanted = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
-    return min(wanted, max(MAX_SHUFFLE_PARTITIONS, 2 * cores))
+    return max(2 * cores, -(-input_bytes // PARTITION_BYTES))
 
 
 def scale_conf(input_bytes: int, cores: int) -> dict:

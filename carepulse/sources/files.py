@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,15 +36,17 @@ def land_partitioned(
     several tasks, while a small partition stays one file.
     """
     keys = [F.col(c) for c in by]
-    splits = df.groupBy(*keys).agg(
+    splits = df.groupBy(*(F.col(c).alias(f"_{c}") for c in by)).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("_splits")
     )
-    salted = df.join(F.broadcast(splits), list(by)).withColumn(
+    # Null-safe, so that rows without a key stay.
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by))
+    salted = df.join(F.broadcast(splits), same).withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_splits"))
     )
     (
         salted.repartition(*keys, F.col("_salt"))
-        .drop("_splits", "_salt")
+        .select(*df.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", str(rows_per_file))

@@ -174,9 +174,9 @@ def test_ingest_archive_lands_every_feed_and_reruns_cleanly(spark, data_root, sc
     d = sf(data_root, "sf0.001")
     out = os.path.join(scratch_dir, "landed")
     paths = refresh.ingest_archive(spark, d, out)
-    first = {n: spark.read.parquet(p).count() for n, p in paths.items() if n != "never_good_requests"}
+    first = {n: spark.read.parquet(p).count() for n, p in paths.items()}
     refresh.ingest_archive(spark, d, out)
-    second = {n: spark.read.parquet(p).count() for n, p in paths.items() if n != "never_good_requests"}
+    second = {n: spark.read.parquet(p).count() for n, p in paths.items()}
     assert first == second
     assert first["treatment_rows"] == fp.ingest_treatment_feed(spark, d).count()
     assert first["evaluation_rows"] == fp.ingest_evaluation_feed(spark, d).count()
@@ -244,6 +244,58 @@ def test_daily_refresh_lands_late_pages_on_rerun(spark, scratch_dir):
     assert sorted(r.ykiho for r in got2) == ["P", "Q"]
 
 
+def test_rerun_replaces_a_run_even_with_nothing(spark, scratch_dir):
+    # Made-up responses: first a failed treatment request, then a good one
+    # and an evaluation feed without items.
+    good = B.envelope(B.item(addr="a", yadmNm="n", ykiho="P"), total=1)
+    graded = B.envelope(B.item(yadmNm="E", ykiho="P"), total=1)
+    first = [
+        (0, 1, B.RUN1, "treatment", "03", 1, 100, 1, 503, None),
+        (1, 2, B.RUN1, "evaluation", None, 1, 500, 1, 200, graded),
+    ]
+    second = [
+        (0, 1, B.RUN1, "treatment", "03", 1, 100, 1, 200, good),
+        (1, 2, B.RUN1, "evaluation", None, 1, 500, 1, 200, B.envelope("", total=0)),
+    ]
+    out = os.path.join(scratch_dir, "out")
+    bases = [
+        B.write_tables(os.path.join(scratch_dir, name), feed_pages=B.pages(spark, rows))
+        for name, rows in (("a1", first), ("a2", second))
+    ]
+
+    def counts():
+        return {n: spark.read.parquet(os.path.join(out, n)).count()
+                for n in ("treatment_rows", "evaluation_rows", "top5_rows", "never_good_requests")}
+
+    refresh.ingest_archive(spark, bases[0], out)
+    assert counts() == {"treatment_rows": 0, "evaluation_rows": 1, "top5_rows": 0, "never_good_requests": 1}
+    with pytest.raises(publish.EmptyResultError):
+        refresh.ingest_archive(spark, bases[1], out)
+    refresh.ingest_archive(spark, bases[1], out, allow_empty_evaluation=True)
+    assert counts() == {"treatment_rows": 1, "evaluation_rows": 0, "top5_rows": 0, "never_good_requests": 0}
+    assert "ykiho" in spark.read.parquet(os.path.join(out, "evaluation_rows")).columns
+
+
+def test_permitted_landing_does_not_permit_publishing(spark, scratch_dir):
+    # One made-up treatment request of 37: the run is incomplete.
+    rows = [
+        (0, 1, B.RUN1, "treatment", "03", 1, 100, 1, 200,
+         B.envelope(B.item(addr="a", yadmNm="n", ykiho="P"), total=500)),
+        (1, 2, B.RUN1, "evaluation", None, 1, 500, 1, 200, B.envelope(B.item(yadmNm="E", ykiho="P"), total=1)),
+    ]
+    base = B.write_tables(os.path.join(scratch_dir, "a"), feed_pages=B.pages(spark, rows))
+    out = os.path.join(scratch_dir, "out")
+    refresh.run_daily_refresh(spark, base, out, require_complete=False, retries=0)
+    with pytest.raises(publish.IncompleteRunError):
+        refresh.run_daily_refresh(spark, base, out, retries=0)
+
+
+def test_landing_keeps_rows_without_a_key(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "03"), (2, None)], "row_id long, srch string")
+    files.land_partitioned(rows, scratch_dir, by=["srch"])
+    assert as_multiset(files.read_partitioned(spark, scratch_dir, rows.schema).collect()) == as_multiset(rows.collect())
+
+
 def test_guards_are_not_retried(spark):
     calls = []
 
