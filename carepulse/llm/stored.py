@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.workspace import job_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, level: int = 3) -> DataFrame:
     """``df`` written as Parquet to the session's shared folder and read back.
 
     The work before it is done once, and a lost executor later costs only a
     new read.  The true size of the result is then known to the optimizer,
-    which broadcasts it only if it is small.
+    which broadcasts it only if it is small.  ``level`` is that of the
+    compression.
     """
     path = os.path.join(job_dir(df.sparkSession, label), "rows")
-    df.write.option("compression", "zstd").parquet(path)
+    options = {"compression": "zstd", "parquet.compression.codec.zstd.level": level}
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

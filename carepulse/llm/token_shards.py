@@ -120,26 +120,21 @@ def write_shards(
     file appears under its name only when it is complete, and a task that
     runs again writes the same bytes.
     """
-    sequences = stored(sequences, "token-sequences")
+    sequences = stored(sequences, "token-sequences", level=COMPRESSION_LEVEL)
     # One row per task, which the driver knows anyway.
     counts = sorted(map(tuple, sequences.groupBy("task").count().collect()))
-    bases = dict(zip((t for t, _ in counts), accumulate((n for _, n in counts), initial=0)))
+    firsts = accumulate((n for _, n in counts), initial=0)
+    bases = {task: first for (task, _), first in zip(counts, firsts, strict=False)}
     total = sum(n for _, n in counts)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Give sequences their slots, and compress them for the shuffle."""
-        squeeze = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
-        for batch in batches:
-            numbers = batch["task"].map(bases).to_numpy(np.int64) + batch["number"].to_numpy()
-            slots = training_slots(numbers, total, key)
-            yield pd.DataFrame({
-                "slot": slots,
-                "shard": slots // per_shard,
-                "record": slots % per_shard,
-                "doc_ids": batch["doc_ids"],
-                "n_tokens": batch["n_tokens"],
-                "tokens": batch["tokens"].map(squeeze),
-            })
+    @F.pandas_udf("long")
+    def slot(tasks: pd.Series, numbers: pd.Series) -> pd.Series:
+        numbers = tasks.map(bases).to_numpy(np.int64) + numbers.to_numpy()
+        return pd.Series(training_slots(numbers, total, key))
+
+    @F.pandas_udf("binary")
+    def squeezed(tokens: pd.Series) -> pd.Series:
+        return tokens.map(zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Write the partition's shards one after the other."""
@@ -153,28 +148,31 @@ def write_shards(
                 system.move(part, f"{root}/{shard}.tokens")
 
         for batch in batches:
-            for number, rows in batch.groupby("shard"):
+            for number, rows in batch.groupby(batch["slot"] // per_shard):
                 if number != shard:
                     finish()
                     shard, part = number, f"{root}/{number}.{uuid.uuid4().hex}"
                     out = system.open_output_stream(part)
                 for tokens in rows["tokens"]:
                     out.write(expand(tokens))
-            yield batch.drop(columns="tokens")
         finish()
+        yield pd.DataFrame({"slot": pd.Series(dtype="int64")})
 
-    ids = sequences.schema["doc_ids"].dataType.simpleString()
-    placed = f"slot long, shard long, record long, doc_ids {ids}, n_tokens int"
-    shards = max(1, -(-total // per_shard))
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(root, recursive=True)
-    return stored(
-        sequences.mapInPandas(place, placed + ", tokens binary")
-        .repartitionById(shards, F.col("shard").cast("int"))
+    placed = sequences.withColumn("slot", slot("task", "number"))
+    shard = F.floor(F.col("slot") / per_shard)
+    (
+        placed.select("slot", squeezed("tokens").alias("tokens"))
+        .repartitionById(max(1, -(-total // per_shard)), shard.cast("int"))
         .sortWithinPartitions("slot")
-        .mapInPandas(write, placed),
-        "token-places",
+        .mapInPandas(write, "slot long")
+        .write.format("noop")
+        .mode("overwrite")
+        .save()
     )
+    record = F.pmod("slot", F.lit(per_shard))
+    return placed.select("slot", shard.alias("shard"), record.alias("record"), "doc_ids", "n_tokens")
 
 
 def read_sequences(
