@@ -30,7 +30,7 @@ MIN_TAIL_PROBABILITY = 0.5
 _BITS = 18
 _ROUNDS = 100
 _RATE = 0.1
-_PENALTY = 5e-4
+_PENALTY = 5e-3
 _MIN_TEXTS = 3
 _EDGES = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
 
@@ -86,7 +86,9 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 def fit(found: list[np.ndarray], grades: np.ndarray, n_grades: int = GRADES) -> OrdinalModel:
     """Maximum likelihood with a quadratic penalty, by Adam over all texts.
 
-    Features seen in fewer than three texts get no weight.
+    Features seen in fewer than three texts get no weight.  The others are
+    scaled by how much their frequency differs between grades, so that one
+    telling word counts in a long text full of ordinary ones.
     """
     n, size = len(found), 1 << _BITS
     index = np.concatenate(found)
@@ -94,18 +96,19 @@ def fit(found: list[np.ndarray], grades: np.ndarray, n_grades: int = GRADES) ->
     common = np.bincount(index, minlength=size)[index] >= _MIN_TEXTS
     index, text = index[common], text[common]
     rows = np.arange(n)
+    scale = _contrast(index, grades[text], grades, size, n_grades)
     # Weights first, thresholds after them, in one vector.
     values = np.concatenate([np.zeros(size), np.linspace(-2, -1, n_grades - 1)])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _ROUNDS + 1):
-        scores = np.bincount(text, values[index], minlength=n)
+        scores = np.bincount(text, (values[:size] * scale)[index], minlength=n)
         above = _logistic(scores[:, None] - values[size:])
         bounds = np.hstack([np.ones((n, 1)), above, np.zeros((n, 1))])
         likely = np.maximum(bounds[rows, grades] - bounds[rows, grades + 1], 1e-9)
         slope = bounds * (1 - bounds)
         # How the text's likelihood falls with its lower and its upper threshold.
         lower, upper = slope[rows, grades] / likely, slope[rows, grades + 1] / likely
-        gradient = np.bincount(index, (upper - lower)[text], minlength=size) / n
+        gradient = scale * np.bincount(index, (upper - lower)[text], minlength=size) / n
         at_thresholds = np.bincount(grades, lower, minlength=n_grades)[1:] - np.bincount(
             grades, upper, minlength=n_grades
         )[:-1]
@@ -114,7 +117,23 @@ def fit(found: list[np.ndarray], grades: np.ndarray, n_grades: int = GRADES) ->
         square = 0.99 * square + 0.01 * gradient**2
         values -= _RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values[size:].sort()
-    return OrdinalModel(values[:size].astype(np.float32), values[size:])
+    return OrdinalModel((values[:size] * scale).astype(np.float32), values[size:])
+
+
+def _contrast(
+    index: np.ndarray, grade_of: np.ndarray, grades: np.ndarray, size: int, n_grades: int
+) -> np.ndarray:
+    """Per feature, the largest log ratio of its frequencies above and below a grade."""
+    scale = np.zeros(size)
+    for grade in range(1, n_grades):
+        above, below = (
+            (np.bincount(index[part], minlength=size) + 1) / (texts.sum() + 2)
+            for part, texts in (
+                (grade_of >= grade, grades >= grade), (grade_of < grade, grades < grade),
+            )
+        )
+        scale = np.maximum(scale, np.abs(np.log(above / below)))
+    return scale
 
 
 def learn(
