@@ -3,8 +3,8 @@
 Pages arrive in archive order.  For each (request_id, page_no) the first
 usable response to arrive counts; its items become listing rows, and later
 copies add nothing.  Within a batch the first copy is chosen by an
-aggregate on ``page_id``; across batches the pages already counted are
-found by an anti-join with earlier batches' output of the same run dates.
+aggregate on ``page_id``; across batches the pages already counted, those
+without items too, are remembered in a small table of their own.
 Items lacking a required child go to a quarantine table, as in the batch
 job.
 """
@@ -36,8 +36,19 @@ LANDED = T.StructType(
     ]
 )
 
+COUNTED = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("page_id", T.LongType()),
+    ]
+)
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, target: str, rejects: str, batch_id: int) -> None:
+
+def ingest_batch(
+    spark: SparkSession, batch: DataFrame, target: str, rejects: str, counted_pages: str, batch_id: int
+) -> None:
     """Land the items of one batch's first usable copies of new pages."""
     # Parse the batch once; the stored copy feeds every step below.
     parsed = (
@@ -45,12 +56,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, target: str, rejects: st
         .where(fp.is_usable())
         .checkpoint(eager=True)
     )
-    firsts = parsed.groupBy("request_id", "page_no").agg(F.min("page_id").alias("page_id"))
-    seen = committed_rows(spark, target, LANDED, batch_id)
+    firsts = parsed.groupBy("run_date", "request_id", "page_no").agg(F.min("page_id").alias("page_id"))
+    seen = committed_rows(spark, counted_pages, COUNTED, batch_id)
     if seen is not None:
         runs = [r[0] for r in parsed.select("run_date").distinct().collect()]
-        done = seen.where(F.col("run_date").isin(runs)).select("request_id", "page_no").distinct()
+        done = seen.where(F.col("run_date").isin(runs)).select("request_id", "page_no")
         firsts = firsts.join(done, ["request_id", "page_no"], "left_anti")
+    write_batch_partition(firsts, counted_pages, batch_id, by=("run_date",))
     counted = parsed.join(firsts.select("page_id"), "page_id", "left_semi")
     items = fp.page_items(counted).select(
         "page_id", "run_date", "request_id", "page_no", "item_no",
@@ -72,8 +84,10 @@ def run_ingest_pages(spark: SparkSession, source: DataFrame, root: str) -> DataF
     ship_package(spark)
     checkpoint_root(spark)
     checkpoint, target = paths(root)
-    rejects = os.path.join(root, "rejects")
-    writer = source.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, target, rejects, bid))
+    rejects, counted_pages = os.path.join(root, "rejects"), os.path.join(root, "counted_pages")
+    writer = source.writeStream.foreachBatch(
+        lambda df, bid: ingest_batch(spark, df, target, rejects, counted_pages, bid)
+    )
     run_available(writer, checkpoint)
     return spark.read.parquet(target).select(*fp.TREATMENT_LANDED)
 

@@ -2,32 +2,24 @@
 
 A streaming aggregate keeps, per provider, the greatest (run_date, row_id)
 row with its decoded grades; its state lives in the checkpoint.  Each
-micro-batch emits the providers it changed (update mode), and those rows
-are upserted into the output table by provider id.
-
-The output is partitioned by a hash bucket of the provider id.  A batch
-rewrites only the buckets its updates fall in: the bucket's current rows
-without the updated providers, plus their new rows, replace that bucket
-(dynamic partition overwrite).  Replacing a provider's row is idempotent,
-so a batch replayed after a failure gives the same table.  A late row of an
-older run never wins the aggregate, so it never replaces a newer one.
+micro-batch emits the providers it changed (update mode) and adds them to
+the output as a partition of its own.  Nothing written before is touched,
+so a crash or a replayed batch loses no provider.  Reading the table takes
+each provider's greatest row, so a late row of an older run never replaces
+a newer one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.grades import GRADE_LIST_SQL
 from carepulse.operators.evaluation import with_grades
-from carepulse.plans import markers
-from carepulse.streaming.common import paths, run_available, table_stream
+from carepulse.streaming.common import paths, run_available, table_stream, write_batch_partition
 from carepulse.tables import EVALUATION_ROWS
 from carepulse.workspace import checkpoint_root, job_dir
 
-COLUMNS = ["ykiho", "run_date", "row_id", "name", "asmGrdList"]
-BUCKETS = 64
-
 
 def latest_per_provider(rows: DataFrame) -> DataFrame:
     """Greatest (run_date, row_id) valid row per provider, as an aggregate."""
@@ -36,41 +28,10 @@ def latest_per_provider(rows: DataFrame) -> DataFrame:
     return valid.groupBy("ykiho").agg(best).select("ykiho", "b.run_date", "b.row_id", "b.name", "b.asmGrdList")
 
 
-def bucket_of(key) -> Column:
-    """Hash bucket of a provider id."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-
-
-def upsert_batch(spark: SparkSession, updates: DataFrame, target: str) -> None:
-    """Replace the rows of the updated providers, rewriting touched buckets only."""
-    updates = updates.select(*COLUMNS).withColumn("bucket", bucket_of(F.col("ykiho"))).persist()
-    try:
-        touched = [r[0] for r in updates.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = updates
-        if markers.exists(spark, target):
-            current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-            kept = current.join(updates.select("ykiho"), "ykiho", "left_anti")
-            # Stored before writing, because the write replaces the files
-            # this merge reads.
-            merged = kept.select(*COLUMNS, "bucket").unionByName(updates).checkpoint(eager=True)
-        # Cluster rows by bucket first, so each bucket is written by one
-        # task as one file rather than a file per task.
-        (
-            merged.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(target)
-        )
-    finally:
-        updates.unpersist()
-
-
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted table."""
-    return spark.read.parquet(target).select(*COLUMNS)
+    """Each provider's greatest row over all batches."""
+    best = F.max(F.struct("run_date", "row_id", "name", "asmGrdList")).alias("b")
+    return spark.read.parquet(target).groupBy("ykiho").agg(best).select("ykiho", "b.*")
 
 
 def run_latest_evaluation(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
@@ -79,7 +40,7 @@ def run_latest_evaluation(spark: SparkSession, source: DataFrame, root: str) ->
     writer = (
         latest_per_provider(source)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: upsert_batch(spark, df, target))
+        .foreachBatch(lambda df, bid: write_batch_partition(df, target, bid))
     )
     run_available(writer, checkpoint)
     return current_table(spark, target)

@@ -1,16 +1,19 @@
 """Continuous de-duplication of treatment listings.
 
 Of all rows with equal (run_date, srch, ykiho) only the first landed copy
-(smallest ``row_id``) is kept.  Within a micro-batch the smallest copy per
-key is chosen by an aggregate; across batches a key already written is
-recognised by an anti-join with the output of earlier batches, restricted
-to the run dates present in the batch (the output is partitioned by run
-date, so the lookup reads only those partitions).  The de-duplication state
-is therefore the output table itself and survives restarts.
+(smallest ``row_id``) is kept, whenever it arrives.  A micro-batch writes
+its smallest copy of each key unless an earlier batch wrote a smaller one;
+reading the output keeps the smallest copy written.  The lookup is limited
+to the batch's run dates, by which the output is partitioned.  The
+de-duplication state is therefore the output table itself and survives
+restarts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +32,17 @@ KEYS = ["run_date", "srch", "ykiho"]
 
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> None:
-    """Write the new first copies of one micro-batch."""
+    """Write one micro-batch's first copies that no earlier batch undercuts."""
     firsts = first_landed_listing(batch).persist()
     try:
         seen = committed_rows(spark, target, TREATMENT_ROWS, batch_id)
         new = firsts
         if seen is not None:
             runs = [r[0] for r in firsts.select("run_date").distinct().collect()]
-            seen_keys = seen.where(F.col("run_date").isin(runs)).select(*KEYS)
-            new = firsts.join(seen_keys, KEYS, "left_anti")
+            seen = seen.where(F.col("run_date").isin(runs)).alias("seen")
+            same = reduce(and_, (F.col(f"new.{k}") == F.col(f"seen.{k}") for k in KEYS))
+            smaller = F.col("seen.row_id") <= F.col("new.row_id")
+            new = firsts.alias("new").join(seen, same & smaller, "left_anti")
         write_batch_partition(new, target, batch_id, by=("run_date",))
     finally:
         firsts.unpersist()
@@ -52,7 +57,9 @@ def run_listing_dedup(spark: SparkSession, source: DataFrame, root: str) -> Data
 
 
 def read_output(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*[f.name for f in TREATMENT_ROWS.fields])
+    """The smallest copy of each key over all batches."""
+    written = spark.read.parquet(target).select(*[f.name for f in TREATMENT_ROWS.fields])
+    return first_landed_listing(written)
 
 
 def stream_listing_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from carepulse.streaming import common, fetch_health, ingest_pages, latest_evaluation, listing_dedup
 from carepulse.tables import EVALUATION_ROWS, FEED_PAGES, TREATMENT_ROWS
+from tests import builders as B
 from tests.helpers import as_multiset, duckdb_rows
 
 
@@ -115,3 +116,50 @@ def test_fetch_health_with_watermark_upserts_changed_windows(spark, data_root, s
     unbounded = fetch_health.stream_fetch_health(spark, d, os.path.join(scratch_dir, "all"))
     # Nothing here is later than the allowed lateness, so both agree.
     assert as_multiset(bounded.collect()) == as_multiset(unbounded.collect())
+
+
+def write_batches(folder, frames) -> None:
+    """One file per frame, in the order in which the stream shall take them."""
+    os.makedirs(folder, exist_ok=True)
+    for i, df in enumerate(frames):
+        path = os.path.join(folder, f"batch-{i}.parquet")
+        pq.write_table(df.toArrow(), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_smaller_row_id_wins_when_it_arrives_later(spark, scratch_dir):
+    src, root = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "job")
+    write_batches(src, [
+        B.treatment(spark, [(9, B.RUN1, "03", "P", "late", "a"), (5, B.RUN1, "03", "Q", "q", "a")]),
+        B.treatment(spark, [(1, B.RUN1, "03", "P", "first", "a"), (7, B.RUN1, "03", "Q", "copy", "a")]),
+    ])
+    stream = common.stream_source(spark, src, TREATMENT_ROWS, files_per_batch=1)
+    out = listing_dedup.run_listing_dedup(spark, stream, root).collect()
+    assert sorted((r.row_id, r.name) for r in out) == [(1, "first"), (5, "q")]
+
+
+def test_later_copy_of_an_empty_page_adds_nothing(spark, scratch_dir):
+    # Made-up responses: page 1 comes back empty, then once more with an item.
+    src, root = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "job")
+    full = B.envelope(B.item(addr="a", yadmNm="n", ykiho="P"), total=1)
+    other = B.envelope(B.item(addr="a", yadmNm="n", ykiho="Q"), total=1)
+    write_batches(src, [
+        B.pages(spark, [(0, 1, B.RUN1, "treatment", "03", 1, 100, 1, 200, B.envelope("", total=0))]),
+        B.pages(spark, [(1, 1, B.RUN1, "treatment", "03", 1, 100, 2, 200, full),
+                        (2, 2, B.RUN1, "treatment", "04", 1, 100, 1, 200, other)]),
+    ])
+    stream = common.stream_source(spark, src, FEED_PAGES, files_per_batch=1)
+    assert [r.ykiho for r in ingest_pages.run_ingest_pages(spark, stream, root).collect()] == ["Q"]
+
+
+def test_latest_evaluation_survives_a_replayed_batch(spark, scratch_dir):
+    src, root = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "job")
+    write_batches(src, [
+        B.evaluation(spark, [(5, B.RUN2, "P", "new", {1: "1"}), (6, B.RUN2, "Q", "q", {1: "2"})]),
+        B.evaluation(spark, [(7, B.RUN1, "P", "old", {1: "3"})]),
+    ])
+    stream = lambda: common.stream_source(spark, src, EVALUATION_ROWS, files_per_batch=1)
+    latest_evaluation.run_latest_evaluation(spark, stream(), root)
+    drop_last_commit(root)
+    out = latest_evaluation.run_latest_evaluation(spark, stream(), root).collect()
+    assert sorted((r.ykiho, r.name) for r in out) == [("P", "new"), ("Q", "q")]
