@@ -2,6 +2,9 @@
 
     python -m carepulse daily-refresh --archive /data/archive --out /data/out --run-date 2026-12-07
     python -m carepulse ingest --archive /data/archive --out /data/landed
+    python -m carepulse rebuild --archive /data/archive --out /data/rebuilt
+    python -m carepulse extend --archive /data/archive --out /data/extended
+    python -m carepulse from-csv --treatment /data/treatment.csv --evaluation /data/evaluation.csv --out /data/published
     python -m carepulse build-profiles --tables /data/landed --out /data/published
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so the
@@ -33,6 +36,19 @@ def main(argv=None) -> int:
     ingest.add_argument("--out", required=True)
     ingest.add_argument("--run-date", type=dt.date.fromisoformat, action="append", default=None)
 
+    for name, text in (
+        ("rebuild", "land every feed of the archive and build every run's profiles from it"),
+        ("extend", "extend the latest archived run's profiles with its top-5 lists"),
+    ):
+        job = sub.add_parser(name, help=text)
+        job.add_argument("--archive", required=True)
+        job.add_argument("--out", required=True)
+
+    exchanged = sub.add_parser("from-csv", help="publish the profiles of two exchanged CSV files")
+    exchanged.add_argument("--treatment", required=True)
+    exchanged.add_argument("--evaluation", required=True)
+    exchanged.add_argument("--out", required=True)
+
     build = sub.add_parser("build-profiles", help="quarantine bad rows and publish the latest profiles")
     build.add_argument("--tables", required=True, help="folder holding the landed tables")
     build.add_argument("--out", required=True)
@@ -41,7 +57,7 @@ def main(argv=None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from carepulse.plans import refresh
+    from carepulse.plans import archive_jobs, csv_profiles, refresh
 
     spark = SparkSession.builder.appName(f"carepulse-{args.job}").getOrCreate()
     if args.job == "daily-refresh":
@@ -55,7 +71,14 @@ def main(argv=None) -> int:
         paths = refresh.ingest_archive(spark, args.archive, args.out, runs=args.run_date)
         print("landed: " + ", ".join(sorted(paths)))
     else:
-        out = refresh.run_build_profiles(spark, args.tables, args.out)
+        if args.job == "rebuild":
+            out = archive_jobs.rebuild_from_archive(spark, args.archive, args.out)
+        elif args.job == "extend":
+            out = archive_jobs.refresh_extended_profiles(spark, args.archive, args.out)
+        elif args.job == "from-csv":
+            out = csv_profiles.publish_profiles_from_csv(spark, args.treatment, args.evaluation, args.out)
+        else:
+            out = refresh.run_build_profiles(spark, args.tables, args.out)
         print(f"published {out.count()} profile rows")
     return 0
 

@@ -53,24 +53,21 @@ def with_retries(step, retries: int = 1, wait_seconds: float = 3600.0):
     return None
 
 
-def _land(df: DataFrame, target: str, runs: list) -> None:
+def land_runs(df: DataFrame, target: str, runs: list) -> None:
     """Replace the partitions of ``runs``; a run without rows gets an empty one.
 
     So a rerun leaves no earlier row of its runs, and a table that has no
     rows at all can still be read with its columns.
     """
     spark = df.sparkSession
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(target)
-    )
-    filled = {r[0] for r in df.select("run_date").distinct().collect()}
+    folders = [os.path.join(target, f"run_date={run}") for run in runs]
+    before = [markers.list_names(spark, folder) for folder in folders]
+    publish_by_overwrite(df, target, partition_by=["run_date"])
     nothing = spark.createDataFrame([], df.drop("run_date").schema)
-    for run in runs:
-        if run not in filled:
-            nothing.write.mode("overwrite").parquet(os.path.join(target, f"run_date={run}"))
+    for folder, files in zip(folders, before, strict=True):
+        # Written files have new names, so these are the runs without rows.
+        if markers.list_names(spark, folder) == files:
+            nothing.write.mode("overwrite").parquet(folder)
 
 
 def _has_rows(spark: SparkSession, target: str, runs: list) -> bool:
@@ -87,27 +84,30 @@ def land_archive(
     Writes, each partitioned by run date: ``treatment_rows``,
     ``evaluation_rows`` (grades decoded), ``top5_rows`` (lists as arrays),
     ``rejects`` (items set aside, with page and reason), ``unusable_pages``
-    (error documents, truncated bodies, non-200 and missing responses) and
-    ``never_good_requests`` (requests none of whose responses is usable).
+    (error documents, truncated bodies, non-200 and missing responses),
+    ``never_good_requests`` (requests none of whose responses is usable) and
+    ``response_counts`` (requests made, without items and failed, per feed).
     A run whose evaluation feed gave no rows never replaces landed
     evaluation rows of that run unless ``allow_empty_evaluation``.
     Returns the written folders by name.
     """
     runs = [r[0] for r in parsed.select("run_date").distinct().collect()]
     paths = {n: os.path.join(out_root, n) for n in (
-        "treatment_rows", "evaluation_rows", "top5_rows", "rejects", "unusable_pages", "never_good_requests")}
+        "treatment_rows", "evaluation_rows", "top5_rows", "rejects", "unusable_pages", "never_good_requests",
+        "response_counts")}
     evaluation = fp.ingest_evaluation(parsed).checkpoint(eager=True)
     if not allow_empty_evaluation:
         have = {r[0] for r in evaluation.select("run_date").distinct().collect()}
         empty = [r for r in runs if r not in have]
         if empty and _has_rows(spark, paths["evaluation_rows"], empty):
             raise EmptyResultError(f"evaluation feed of runs {empty} gave no rows; landed rows kept")
-    _land(fp.ingest_treatment(parsed), paths["treatment_rows"], runs)
-    _land(evaluation, paths["evaluation_rows"], runs)
-    _land(fp.ingest_top5(parsed), paths["top5_rows"], runs)
-    _land(fp.item_rejects(parsed), paths["rejects"], runs)
-    _land(fp.unusable_pages(parsed), paths["unusable_pages"], runs)
-    _land(fp.never_good_requests(parsed), paths["never_good_requests"], runs)
+    land_runs(fp.ingest_treatment(parsed), paths["treatment_rows"], runs)
+    land_runs(evaluation, paths["evaluation_rows"], runs)
+    land_runs(fp.ingest_top5(parsed), paths["top5_rows"], runs)
+    land_runs(fp.item_rejects(parsed), paths["rejects"], runs)
+    land_runs(fp.unusable_pages(parsed), paths["unusable_pages"], runs)
+    land_runs(fp.never_good_requests(parsed), paths["never_good_requests"], runs)
+    land_runs(fp.response_counts(parsed), paths["response_counts"], runs)
     return paths
 
 
@@ -126,16 +126,22 @@ def ingest_archive(spark: SparkSession, archive_dir: str, out_root: str, runs=No
     return land_archive(spark, parsed, out_root, **kw)
 
 
-def refresh_profiles(treatment: DataFrame, evaluation: DataFrame) -> DataFrame:
-    """Profiles of one run from landed feed rows.
+def refresh_profiles(
+    treatment: DataFrame,
+    evaluation: DataFrame,
+    keys: tuple = ("ykiho",),
+    order: tuple = ("request_id", "page_no", "item_no"),
+) -> DataFrame:
+    """Profiles from treatment rows and evaluation rows with decoded grades.
 
-    First name and address, and the order of codes, follow the feed order
-    (request, page, item).
+    First name and address, and the order of codes, follow ``order``: by
+    default the feed order (request, page, item).  ``keys`` is
+    ``("run_date", "ykiho")`` to build every run at once.
     """
-    order = F.struct("request_id", "page_no", "item_no")
-    grouped = group_treatments(treatment, ("ykiho",), order).drop("n_rows")
-    grades = evaluation.select("ykiho", F.array(*GRADE_COLUMNS).alias("asmGrdList"))
-    return grouped.join(grades, "ykiho", "inner").select(*PROFILE_COLUMNS)
+    grouped = group_treatments(treatment, keys, F.struct(*order)).drop("n_rows")
+    grades = evaluation.select(*keys, F.array(*GRADE_COLUMNS).alias("asmGrdList"))
+    extra = [k for k in keys if k != "ykiho"]
+    return grouped.join(grades, list(keys), "inner").select(*extra, *PROFILE_COLUMNS)
 
 
 def run_daily_refresh(

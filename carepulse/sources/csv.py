@@ -49,18 +49,30 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    multi_line: bool = True,
+    bad_record: str | None = None,
+) -> DataFrame:
     """Read exchange-layout CSV with a declared schema; fail on a bad record.
 
     The schema binds by position, so it must list every column of the file.
+    With ``bad_record``, a record that does not fit is returned instead: its
+    text is in the added column of that name, which is null for all others.
+    Only the columns that a query reads are checked.
     """
+    if bad_record:
+        schema = T.StructType([*schema.fields, T.StructField(bad_record, T.StringType())])
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
         .option("nullValue", _NULL_MARKER)
         .option("emptyValue", "")
         .option("multiLine", str(multi_line).lower())
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE" if bad_record else "FAILFAST")
+        .option("columnNameOfCorruptRecord", bad_record or "_corrupt_record")
         .csv(path)
     )
 
