@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators.treatment import provider_states
 from carepulse.plans import markers
-from carepulse.tables import read_table
+from carepulse.tables import landed_states, read_table
 
 HISTORY_COLUMNS = ["ykiho", "valid_from", "valid_to", "name", "addr", "codes", "is_current"]
 _STATE = ["name", "addr", "codes"]
@@ -53,15 +53,16 @@ def merge_states(history: DataFrame | None, states: DataFrame, run_date, prev_ru
 
 
 def run_history_merges(spark: SparkSession, base_dir: str, target_root: str) -> DataFrame:
-    """Merge every run's states into the history under ``target_root``, in order."""
+    """Merge every run's states into the history under ``target_root``, in order.
+
+    A run that got late rows is merged again, and so are those after it.
+    """
     rows = read_table(spark, base_dir, "treatment_rows")
-    runs = [r[0] for r in rows.select("run_date").distinct().orderBy("run_date").collect()]
     commits = os.path.join(target_root, "_merged")
     done = set(markers.list_names(spark, commits))
     history = None
     prev = None
-    for run in runs:
-        tag = str(run)
+    for run, tag in landed_states(rows):
         snapshot = os.path.join(target_root, f"version={tag}")
         if tag not in done:
             states = provider_states(rows.where(F.col("run_date") == F.lit(run)))

@@ -30,7 +30,7 @@ from carepulse.operators.profiles import (
 from carepulse.operators.treatment import group_treatments
 from carepulse.plans import markers
 from carepulse.plans.publish import EmptyResultError, IncompleteRunError, publish_by_overwrite
-from carepulse.tables import GRADE_COLUMNS, latest_run_date_in, read_table, runs_of
+from carepulse.tables import GRADE_COLUMNS, landed_states, latest_run_date_in, read_table, runs_of
 from carepulse.workspace import checkpoint_root, job_dir
 
 
@@ -262,19 +262,22 @@ def upsert_profiles_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def merge_run(spark: SparkSession, target_root: str, run_profiles: DataFrame, run_date) -> bool:
+def merge_run(
+    spark: SparkSession, target_root: str, run_profiles: DataFrame, run_date, state: str | None = None
+) -> bool:
     """Merge one run's profiles into the versioned table under ``target_root``.
 
     Every provider in the run replaces all its rows; other providers keep
-    theirs.  Each merge writes a full snapshot ``version=<run>`` and then a
-    marker, so a merged run is never merged again and a restart resumes
-    after the last marker.  Returns False when the run was already merged.
+    theirs.  Each merge writes a full snapshot ``version=<state>`` and then a
+    marker, so a run is merged once per ``state`` (of ``landed_states``; by
+    default its date) and a restart resumes after the last marker.  Returns
+    False when the run was already merged.
     """
-    tag = str(run_date)
+    tag = state or str(run_date)
     commits = os.path.join(target_root, "_merged")
     if markers.exists(spark, os.path.join(commits, tag)):
         return False
-    merged = [n for n in markers.list_names(spark, commits) if n < tag]
+    merged = [n for n in markers.list_names(spark, commits) if n < str(run_date)]
     incoming = run_profiles.withColumn("run_date", F.lit(run_date))
     if merged:
         previous = spark.read.parquet(os.path.join(target_root, f"version={merged[-1]}"))
@@ -298,14 +301,15 @@ def merged_table(spark: SparkSession, target_root: str) -> DataFrame | None:
 def run_upserts(spark: SparkSession, base_dir: str, target_root: str) -> DataFrame:
     """Merge each run's profiles into ``target_root`` in run order.
 
-    Runs already merged are skipped, so rerunning after a stop resumes.
-    The loop is over run dates (one per day); each merge is a Spark job.
+    Runs already merged are skipped, so rerunning after a stop resumes.  A
+    run that got late rows is merged again, and so are those after it.  The
+    loop is over run dates (one per day); each merge is a Spark job.
     """
     treatment = read_table(spark, base_dir, "treatment_rows")
     evaluation = read_table(spark, base_dir, "evaluation_rows")
-    runs = [r[0] for r in treatment.select("run_date").distinct().orderBy("run_date").collect()]
-    for run in runs:
-        merge_run(spark, target_root, join_profiles(runs_of(treatment, run), runs_of(evaluation, run)), run)
+    for run, state in landed_states(treatment, evaluation):
+        profiles = join_profiles(runs_of(treatment, run), runs_of(evaluation, run))
+        merge_run(spark, target_root, profiles, run, state)
     return merged_table(spark, target_root)
 
 

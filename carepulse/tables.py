@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,3 +116,18 @@ def latest_run_date_in(spark: SparkSession, base_dir: str, name: str, column: st
 def runs_of(df: DataFrame, run_date) -> DataFrame:
     """Rows of one run, as a filter on a literal date."""
     return df.where(F.col("run_date") == F.lit(run_date))
+
+
+def landed_states(*tables: DataFrame) -> list[tuple]:
+    """(run date, state) of every run in order, for jobs that merge run by run.
+
+    The state counts all rows landed up to and including the run.  Rows are
+    only ever added, so a late row changes the state of its run and of every
+    later one: exactly those that have to be merged again.
+    """
+    dates = reduce(DataFrame.union, (t.select("run_date") for t in tables))
+    runs, total = [], 0
+    for run, n in dates.groupBy("run_date").count().orderBy("run_date").collect():
+        total += n
+        runs.append((run, f"{run}-{total:015d}"))
+    return runs

@@ -41,6 +41,20 @@ def test_upsert_merges_equal_one_query_and_resume(spark, data_root, scratch_dir)
     )
 
 
+def test_merges_take_rows_that_land_late(spark, scratch_dir):
+    listed = [(1, B.RUN1, "03", "P", "p", "a"), (2, B.RUN2, "03", "P", "p", "a")]
+    graded = [(i, run, k, "n", {1: "1"}) for i, (run, k) in enumerate([(B.RUN1, "P"), (B.RUN1, "Q"), (B.RUN2, "P")])]
+    base, upserts, merges = (os.path.join(scratch_dir, n) for n in ("t", "u", "h"))
+    for late in ([], [(3, B.RUN1, "04", "Q", "q", "b")]):
+        B.write_tables(base, treatment_rows=B.treatment(spark, listed + late), evaluation_rows=B.evaluation(spark, graded))
+        for got, want in (
+            (refresh.run_upserts(spark, base, upserts), refresh.upsert_profiles_by_run(spark, base)),
+            (history_merge.run_history_merges(spark, base, merges), history.profile_history_scd2(spark, base)),
+        ):
+            assert as_multiset(got.select(*want.columns).collect()) == as_multiset(want.collect())
+            assert got.select("ykiho").distinct().count() == 1 + len(late)
+
+
 def test_merge_replaces_all_rows_of_a_provider(spark, scratch_dir):
     root = os.path.join(scratch_dir, "m")
     cols = "ykiho string, name string, addr string, srch_list array<int>, asmGrdList array<int>"
