@@ -6,14 +6,14 @@ surrounding spaces are kept.  An absent element reads as NULL and an empty
 one as ''.  Treatment files are laid out by request code
 (``<root>/srch=03/*.xml``), so the code is a partition column.
 
-Strict mode fails the read on a malformed file or an item lacking a
-required child; otherwise such items are returned by the ``*_rejects``
-readers.
+Strict mode fails the read on a malformed item or one lacking a required
+child; otherwise such items are left out, and the ``*_rejects`` readers
+return them with the reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +31,19 @@ EVALUATION_ITEM = T.StructType(
 
 
 def read_items(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
-    """Rows of the ``<item>`` elements of the XML files under ``path``."""
+    """Rows of the ``<item>`` elements of the XML files under ``path``.
+
+    Unless ``strict``, ``malformed`` is added: the text of an item that
+    cannot be read, else null.
+    """
+    if not strict:
+        schema = T.StructType([*schema.fields, T.StructField("malformed", T.StringType())])
     return (
         spark.read.schema(schema)
         .option("rowTag", "item")
         .option("ignoreSurroundingSpaces", "false")
-        .option("mode", "FAILFAST" if strict else "DROPMALFORMED")
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "malformed")
         .xml(path)
     )
 
@@ -87,3 +94,26 @@ def read_evaluation_xml(spark: SparkSession, root: str, strict: bool = True) ->
     return decoded.select(
         "name", "ykiho", *[F.col("_grades")[i].alias(c) for i, c in enumerate(GRADE_COLUMNS)]
     )
+
+
+def _rejects(items: DataFrame, required, invalid: Column | None = None) -> DataFrame:
+    """Items left out by a reader that is not strict, with the first ``reason``."""
+    reason = F.coalesce(
+        F.when(F.col("malformed").isNotNull(), "malformed"),
+        *(F.when(F.col(c).isNull(), f"missing_{c}") for c in required),
+        *([F.when(invalid, "invalid_grade")] if invalid is not None else []),
+    )
+    return items.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def read_treatment_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment items that ``read_treatment_xml`` leaves out, with the reason."""
+    items = read_items(spark, root, TREATMENT_ITEM, strict=False).withColumnRenamed("yadmNm", "name")
+    return _rejects(items, ["ykiho", "name", "addr"])
+
+
+def read_evaluation_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluation items that ``read_evaluation_xml`` leaves out, raw tokens kept."""
+    items = read_items(spark, root, EVALUATION_ITEM, strict=False).withColumnRenamed("yadmNm", "name")
+    invalid = F.exists(G.decode_tokens(G.token_array()), lambda g: g.isNull())
+    return _rejects(items, ["ykiho", "name"], invalid)

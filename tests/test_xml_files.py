@@ -42,3 +42,19 @@ def test_evaluation_files_decode_grades(spark, scratch_dir):
     assert [(r.ykiho, r.asmGrd01, r.asmGrd02, r.asmGrd03, r.asmGrd23) for r in rows] == [("E+1", 1, 1, 0, 0)]
     with pytest.raises(Exception):
         xml_files.read_evaluation_xml(spark, root).collect()
+
+
+def test_items_left_out_are_returned_as_rejects(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "treatment")
+    broken = "<item><ykiho>K3</ykiho><yadmNm>C</addr></item>"
+    write(os.path.join(root, "srch=03", "p1.xml"), B.envelope(
+        B.item(addr="a", yadmNm="A", ykiho="K1") + B.item(yadmNm="No Addr", ykiho="K2") + broken))
+    assert [r.ykiho for r in xml_files.read_treatment_xml(spark, root, strict=False).collect()] == ["K1"]
+    rejects = {r.reason: r for r in xml_files.read_treatment_rejects(spark, root).collect()}
+    assert rejects.keys() == {"missing_addr", "malformed"}
+    assert rejects["missing_addr"].ykiho == "K2" and "K3" in rejects["malformed"].malformed
+    root = os.path.join(scratch_dir, "evaluation")
+    write(os.path.join(root, "p1.xml"), B.envelope(
+        B.item(yadmNm="E1", ykiho="K1", asmGrd01="1") + B.item(yadmNm="E2", ykiho="K2", asmGrd03="9")))
+    bad = xml_files.read_evaluation_rejects(spark, root).collect()
+    assert [(r.ykiho, r.reason, r.asmGrd03) for r in bad] == [("K2", "invalid_grade", "9")]
