@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepulse.plans import markers
+
 
 def stage_table(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
     """Copy ``df`` into ``target`` by overwrite and read the staged copy back.
@@ -26,10 +28,11 @@ def land_partitioned(
     by=("run_date", "srch"),
     rows_per_file: int = 1_000_000,
 ) -> None:
-    """Write ``df`` partitioned by ``by``; rewriting a run replaces only its partitions.
+    """Write ``df`` partitioned by ``by``; rewriting a run replaces that run only.
 
     Dynamic partition overwrite touches only the partitions present in
-    ``df``.  Each partition is written by as many tasks as its size needs
+    ``df``.  Those of the same run (first column of ``by``) that ``df`` no
+    longer has are emptied afterwards.  Each partition is written by as many tasks as its size needs
     (one per ``rows_per_file`` rows): a small count per partition, one row
     per output partition and so safe to broadcast, gives each row a salt in
     that range.  A popular code (a tenth of a run) is then written by
@@ -44,6 +47,8 @@ def land_partitioned(
     salted = df.join(F.broadcast(splits), same).withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_splits"))
     )
+    runs = [r[0] for r in splits.select(f"_{by[0]}").distinct().collect()] if len(by) > 1 else []
+    before = _files_by_partition(df.sparkSession, target, by[0], runs)
     (
         salted.repartition(*keys, F.col("_salt"))
         .select(*df.columns)
@@ -53,6 +58,19 @@ def land_partitioned(
         .partitionBy(*by)
         .parquet(target)
     )
+    nothing = df.sparkSession.createDataFrame([], df.drop(*by).schema)
+    after = _files_by_partition(df.sparkSession, target, by[0], runs)
+    for folder, names in before.items():
+        # Written files have new names.
+        if after.get(folder) == names:
+            nothing.write.mode("overwrite").parquet(folder)
+
+
+def _files_by_partition(spark: SparkSession, target: str, column: str, runs: list) -> dict:
+    """File names in every partition folder of the given runs."""
+    folders = [f"{target}/{column}={'__HIVE_DEFAULT_PARTITION__' if r is None else r}" for r in runs]
+    inner = [f"{folder}/{name}" for folder in folders for name in markers.list_names(spark, folder)]
+    return {folder: markers.list_names(spark, folder) for folder in inner}
 
 
 def read_partitioned(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:

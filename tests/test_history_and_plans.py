@@ -304,6 +304,14 @@ def test_permitted_landing_does_not_permit_publishing(spark, scratch_dir):
         refresh.run_daily_refresh(spark, base, out, retries=0)
 
 
+def test_landing_a_run_again_drops_codes_it_lost(spark, scratch_dir):
+    first = [(1, B.RUN1, "03", "P", "p", "a"), (2, B.RUN1, "04", "P", "p", "a"), (3, B.RUN2, "04", "P", "p", "a")]
+    files.land_partitioned(B.treatment(spark, first), scratch_dir)
+    files.land_partitioned(B.treatment(spark, first[:1]), scratch_dir)
+    back = files.read_partitioned(spark, scratch_dir, TREATMENT_ROWS).collect()
+    assert sorted(r.row_id for r in back) == [1, 3]
+
+
 def test_landing_keeps_rows_without_a_key(spark, scratch_dir):
     rows = spark.createDataFrame([(1, "03"), (2, None)], "row_id long, srch string")
     files.land_partitioned(rows, scratch_dir, by=["srch"])
