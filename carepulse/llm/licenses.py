@@ -1,4 +1,4 @@
-"""Licence notices in documents, recognised paragraph by paragraph.
+"""Licence notices in documents, on one line or wrapped over several.
 
 A logistic regression over word n-grams tells the licence families from
 each other and from all other text.  It is trained on varied copies of known
@@ -27,6 +27,8 @@ MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.6
 #: About so many paragraphs of the corpus are learned from as other text.
 OTHER_PARAGRAPHS = 2_000
+#: Longer lines are paragraphs of their own, not parts of wrapped ones.
+WRAPPED_AT = 120
 
 # How the families are named in short notices.
 NOTICES = {
@@ -84,12 +86,18 @@ _NOT_NOTICES = [
 ]
 
 _WORDS = re.compile(r"\w+")
+# How a line ends within a sentence.
+_UNFINISHED = re.compile(r"(?:\w|[^\W_][\"')\]]*[,;]?|[,;/-])\s*$")
 _COPIES = 60
 
 
+def _words(text: str) -> list[str]:
+    return _WORDS.findall(text.lower())
+
+
 def _ngrams(paragraph: str) -> list[str]:
     """Distinct words and word pairs, lower-cased."""
-    words = _WORDS.findall(paragraph.lower())
+    words = _words(paragraph)
     return list({*words, *map(" ".join, zip(words, words[1:], strict=False))})
 
 
@@ -104,31 +112,87 @@ class LicenceModel:
     temperature: float = 1.0
 
     def __post_init__(self) -> None:
-        self.pairs = {tuple(g.split()) for g in self.vocabulary if " " in g}
+        # Sets of n-grams are numbers with one bit per known n-gram.
+        self.bits = {tuple(g.split()): 1 << i for g, i in self.vocabulary.items()}
+        self.words = {g[0] for g in self.bits if len(g) == 1}
+        self.pairs = {g for g in self.bits if len(g) == 2}
+        self.known = {f: [self._set(_words(n)) for n in NOTICES[f]] for f in self.families if f in NOTICES}
+        self.reach = 2 * max(len(_words(n)) for notices in NOTICES.values() for n in notices)
+
+    def _set(self, words: list[str]) -> int:
+        found = 0
+        for word in self.words.intersection(words):
+            found |= self.bits[(word,)]
+        for pair in self.pairs.intersection(zip(words, words[1:], strict=False)):
+            found |= self.bits[pair]
+        return found
 
-    def probabilities(self, ngrams: list[str]) -> np.ndarray:
-        known = [self.vocabulary[g] for g in ngrams if g in self.vocabulary]
+    def probabilities(self, ngrams: int) -> np.ndarray:
+        known = [i for i, bit in enumerate(reversed(f"{ngrams:b}")) if bit == "1"]
         return _softmax((self.weights[known].sum(axis=0) + self.intercepts) / self.temperature)
 
-    def notice(self, paragraph: str) -> tuple[str, float, float] | None:
+    def similarity(self, ngrams: int, family: str) -> float:
+        """The largest share of a known notice of the family that is found."""
+        return max((ngrams & n).bit_count() / n.bit_count() for n in self.known[family])
+
+    def confirmed(self, ngrams: int) -> tuple[str, float, float] | None:
         """(family, probability, similarity to its nearest notice), or None."""
-        words = _WORDS.findall(paragraph.lower())
-        # Without a known word pair no notice can be similar enough.
-        if self.pairs.isdisjoint(zip(words, words[1:], strict=False)):
+        if all(self.similarity(ngrams, f) < MIN_SIMILARITY for f in self.known):
             return None
-        ngrams = _ngrams(paragraph)
         probabilities = self.probabilities(ngrams)
         best = int(probabilities.argmax())
         if best == len(self.families) or probabilities[best] < MIN_PROBABILITY:
             return None
-        found = set(ngrams)
-        similarity = max(
-            sum(g in found for g in known) / len(known)
-            for known in map(_ngrams, NOTICES[self.families[best]])
-        )
-        if similarity < MIN_SIMILARITY:
-            return None
-        return self.families[best], float(probabilities[best]), similarity
+        family = self.families[best]
+        similarity = self.similarity(ngrams, family)
+        return (family, float(probabilities[best]), similarity) if similarity >= MIN_SIMILARITY else None
+
+    def notices(self, text: str) -> list[tuple[int, str, float, float, str]]:
+        """(first line, family, probability, similarity, text) of each notice.
+
+        A notice is one line or, where it is wrapped, several neighbouring
+        ones: the fewest that confirm it, and the rest of their sentences.
+        """
+        lines = text.split("\n")
+        words = [_words(line) for line in lines]
+        sets = [self._set(w) for w in words]
+        hits = []
+        for start in range(len(lines)):
+            ngrams = length = 0
+            for end in range(start, len(lines)):
+                # A blank line ends a notice, and so does more text than any has.
+                if not words[end] or length > self.reach:
+                    break
+                joint = self.bits.get((words[end - 1][-1], words[end][0]), 0) if end > start else 0
+                length += len(words[end])
+                if ngrams | sets[end] | joint != ngrams:
+                    ngrams |= sets[end] | joint
+                    if hit := self.confirmed(ngrams):
+                        hits.append((end - start, -hit[2], start, hit))
+                        break
+        taken: dict[int, int] = {}
+        found = []
+        for more, _, start, hit in sorted(hits):
+            if taken.keys().isdisjoint(range(start, start + more + 1)):
+                taken |= dict.fromkeys(range(start, start + more + 1), start)
+                found.append((start, start + more, hit))
+        notices = []
+        for start, end, hit in sorted(found):
+            while start - 1 not in taken and _continues(lines, start):
+                start -= 1
+                taken[start] = start
+            while end + 1 not in taken and _continues(lines, end + 1):
+                end += 1
+                taken[end] = start
+            notices.append((start, *hit, "\n".join(lines[start : end + 1])))
+        return notices
+
+
+def _continues(lines: list[str], i: int) -> bool:
+    """Whether line ``i`` goes on with a sentence that the line before it began."""
+    if not 0 < i < len(lines) or len(lines[i - 1]) > WRAPPED_AT:
+        return False
+    return bool(_WORDS.search(lines[i - 1]) and _WORDS.search(lines[i]) and _UNFINISHED.search(lines[i - 1]))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -192,22 +256,19 @@ def with_licences(
 ) -> DataFrame:
     """Add the list ``into`` of licence notices found, in the order of the text.
 
-    Each has its ``paragraph`` number from 0, ``family``, ``probability``,
-    ``similarity`` and ``text``.  A null or empty text has none.
+    Each has the number of its first line, from 0, as ``paragraph``, and its
+    ``family``, ``probability``, ``similarity`` and ``text``.  A null or empty
+    text has none.
     """
     ship_package(docs.sparkSession)
 
-    def found(value: str | None) -> list[tuple]:
-        lines = enumerate((value or "").split("\n"))
-        return [(i, *hit, line) for i, line in lines if (hit := model.notice(line))]
-
     @F.pandas_udf(
         "array<struct<paragraph int, family string, probability double, similarity double, text string>>"
     )
     def notices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         names = ("paragraph", "family", "probability", "similarity", "text")
         for texts in batches:
-            yield pd.Series([[dict(zip(names, n, strict=True)) for n in found(t)] for t in texts])
+            yield pd.Series([[dict(zip(names, n, strict=True)) for n in model.notices(t or "")] for t in texts])
 
     return docs.withColumn(into, notices(F.col(f"`{text}`")))
 

@@ -137,3 +137,27 @@ def test_licence_notices(spark):
         1: ["MIT"], 2: ["Apache-2.0", "proprietary"], 3: [], 4: [], 5: [], 6: [], 7: ["GPL"]
     }
     assert found[1][0].paragraph == 1 and found[1][0].text == "Released under the MIT License."
+
+
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "GPL": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+}
+
+
+@pytest.mark.parametrize("family", WRAPPED)
+def test_wrapped_notices_are_found_whole(family):
+    model = licenses.fit(["The work went on under the old version of the law.", "Nothing else was said."])
+    text = f"The public gathered.\n\n{WRAPPED[family]}\n\nThe work went on."
+    found = model.notices(text)
+    assert [(n[0], n[1], n[4]) for n in found] == [(2, family, WRAPPED[family])]
