@@ -36,6 +36,11 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
         "except in compliance with the License.",
+        "You may obtain a copy of the License at",
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "See the License for the specific language governing permissions and limitations under the License.",
         "This project is released under the Apache 2.0 license.",
     ],
     "MIT": [
@@ -43,21 +48,38 @@ NOTICES = {
         "This software is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files, to deal in the Software without restriction.",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+        "The software is provided \"as is\", without warranty of any kind, express or implied, including but "
+        "not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of "
         "the GNU General Public License as published by the Free Software Foundation.",
         "Distributed under the GPL version 2 or later.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+        "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+        "You should have received a copy of the GNU General Public License along with this program.",
     ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and "
+        "the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+        "This software is provided by the copyright holders and contributors \"as is\" and any express or implied "
+        "warranties, including, but not limited to, the implied warranties of merchantability and fitness for "
+        "a particular purpose are disclaimed.",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Available under the Mozilla Public License 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
@@ -75,8 +97,58 @@ NOTICES = {
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
     ],
 }
+# Notices of licences outside the families, to learn what any licence sounds like.
+_OTHER_NOTICES = [
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "The software is provided \"as is\" and the author disclaims all warranties with regard to this software.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+    "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0.",
+    "This is free and unencumbered software released into the public domain.",
+    "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, for any purpose, "
+    "commercial or non-commercial, and by any means.",
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+    "to this work.",
+    "This work is dedicated to the public domain under CC0 1.0 Universal.",
+    "This software is provided 'as-is', without any express or implied warranty.",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+    "and to alter it and redistribute it freely, subject to the following restrictions.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Licensed under the European Union Public Licence, version 1.2 or later.",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "You may redistribute and modify this package under the terms of the Artistic License 2.0.",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License, Version 1.3.",
+    "Everyone is permitted to copy and distribute verbatim or modified copies of this license document.",
+    "Use of this source code is governed by a license that can be found in the LICENSE file.",
+]
+# Such notices with any name in place of the braces.
+_NAMED_NOTICES = [
+    "Licensed under the {} License.",
+    "Released under the {} License, version 1.0.",
+    "This work is licensed under the {} Public License.",
+    "This software is distributed under the terms of the {} license.",
+]
 # Text about licences and rights that grants none.
 _NOT_NOTICES = [
+    "He renewed his fishing license before the season began.",
+    "The city revoked the license of the restaurant after two inspections.",
+    "You need a license to drive a truck of this size.",
+    "Her license plate was found near the river.",
+    "The bank holds a license in three countries and hopes to open more branches.",
+    "The court ruled that the company had infringed the copyright of the author.",
+    "Copyright law protects books, songs and films for many years.",
+    "She asked for permission to leave early and it was granted.",
+    "Smoking is not permitted in this building.",
+    "The builder needs a permit for any work on the public road.",
+    "The police searched the house with a warrant.",
+    "The car comes with a warranty of five years.",
+    "The phone is still under warranty, so the repair was free.",
+    "The government wants to redistribute income from the rich to the poor.",
+    "The song has been in the public domain since last year.",
+    "The ministry will license new pharmacies under the revised rules.",
+    "Which license should I choose for my software?",
+    "They talked about software licenses and the terms of use for an hour.",
     "The driver lost his license after the accident.",
     "All members of the public have equal rights under the law.",
     "The table was reserved for all of us.",
@@ -88,6 +160,13 @@ _NOT_NOTICES = [
 _WORDS = re.compile(r"\w+")
 # How a line ends within a sentence.
 _UNFINISHED = re.compile(r"(?:\w|[^\W_][\"')\]]*[,;]?|[,;/-])\s*$")
+# No notice does without one of these.
+_LICENSING = re.compile(
+    r"licen[cs]|copyright|copyleft|permi(?:t|ssion)|redistribut|warrant|public\s+domain|free\s+to\s+(?:copy|use)"
+    r"|rights\s+reserved|neighbou?ring\s+rights",
+    re.I,
+)
+_SENTENCES = re.compile(r"(?<=[.!?])\s+")
 _COPIES = 60
 
 
@@ -117,6 +196,7 @@ class LicenceModel:
         self.words = {g[0] for g in self.bits if len(g) == 1}
         self.pairs = {g for g in self.bits if len(g) == 2}
         self.known = {f: [self._set(_words(n)) for n in NOTICES[f]] for f in self.families if f in NOTICES}
+        self.least = [(n, MIN_SIMILARITY * n.bit_count()) for f in self.known.values() for n in f]
         self.reach = 2 * max(len(_words(n)) for notices in NOTICES.values() for n in notices)
 
     def _set(self, words: list[str]) -> int:
@@ -137,21 +217,38 @@ class LicenceModel:
 
     def confirmed(self, ngrams: int) -> tuple[str, float, float] | None:
         """(family, probability, similarity to its nearest notice), or None."""
-        if all(self.similarity(ngrams, f) < MIN_SIMILARITY for f in self.known):
+        for notice, least in self.least:
+            if (ngrams & notice).bit_count() >= least:
+                break
+        else:
             return None
         probabilities = self.probabilities(ngrams)
         best = int(probabilities.argmax())
-        if best == len(self.families) or probabilities[best] < MIN_PROBABILITY:
+        if best >= len(self.known) or probabilities[best] < MIN_PROBABILITY:
             return None
         family = self.families[best]
         similarity = self.similarity(ngrams, family)
         return (family, float(probabilities[best]), similarity) if similarity >= MIN_SIMILARITY else None
 
+    def unknown(self, paragraph: str) -> tuple[str, float, float] | None:
+        """The same for a licence notice that no known one confirms.
+
+        The probability is that of its clearest sentence to be any notice.
+        """
+        best = 0.0, 0.0
+        for sentence in set(_SENTENCES.split(paragraph)):
+            if _LICENSING.search(sentence):
+                ngrams = self._set(_words(sentence))
+                probability = 1 - float(self.probabilities(ngrams)[-1])
+                best = max(best, (probability, max(self.similarity(ngrams, f) for f in self.known)))
+        return (UNKNOWN, *best) if best[0] >= MIN_PROBABILITY else None
+
     def notices(self, text: str) -> list[tuple[int, str, float, float, str]]:
         """(first line, family, probability, similarity, text) of each notice.
 
         A notice is one line or, where it is wrapped, several neighbouring
         ones: the fewest that confirm it, and the rest of their sentences.
+        Other paragraphs that read like a licence have the family "unknown".
         """
         lines = text.split("\n")
         words = [_words(line) for line in lines]
@@ -185,7 +282,19 @@ class LicenceModel:
                 end += 1
                 taken[end] = start
             notices.append((start, *hit, "\n".join(lines[start : end + 1])))
-        return notices
+        if not _LICENSING.search(text):
+            return notices
+        end = -1
+        while (start := end + 1) < len(lines):
+            end = start
+            if start in taken:
+                continue
+            while end + 1 not in taken and _continues(lines, end + 1):
+                end += 1
+            paragraph = "\n".join(lines[start : end + 1])
+            if _LICENSING.search(paragraph) and (hit := self.unknown(paragraph)):
+                notices.append((start, *hit, paragraph))
+        return sorted(notices)
 
 
 def _continues(lines: list[str], i: int) -> bool:
@@ -203,21 +312,22 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def fit(other: list[str]) -> LicenceModel:
     """Learn the families from the notices, and other text from ``other``."""
     draw = random.Random(0)
-    families = list(NOTICES)
-    filler = [w for p in other for w in p.split()[:20]] or ["text"]
+    families = [*NOTICES, UNKNOWN]
+    # Corpus paragraphs with a word of licensing may be notices.
+    plain = [p for p in other if not _LICENSING.search(p)]
+    filler = [w for p in plain for w in p.split()[:20]] or ["text"]
     texts, labels = [], []
     for label, family in enumerate(families):
-        for notice in NOTICES[family]:
+        for notice in NOTICES.get(family, _OTHER_NOTICES + _NAMED_NOTICES):
             for _ in range(_COPIES):
                 # Copies lose some words and stand among other ones.
-                words = [w for w in notice.split() if draw.random() > 0.1]
+                named = notice.format(" ".join(draw.choices(filler, k=draw.randrange(1, 4))))
+                words = [w for w in named.split() if draw.random() > 0.1]
                 before, after = (draw.choices(filler, k=draw.randrange(6)) for _ in range(2))
                 texts.append(" ".join([*before, *words, *after]))
                 labels.append(label)
-    known = {g for notices in NOTICES.values() for n in notices for g in _ngrams(n)}
-    pairs = {g for g in known if " " in g}
-    # Corpus paragraphs with several of the notices' word pairs may be notices.
-    plain = [p for p in other if len(pairs.intersection(_ngrams(p))) < 2]
+    learned = [*_OTHER_NOTICES, *(n.format("") for n in _NAMED_NOTICES), *(n for f in NOTICES.values() for n in f)]
+    known = {g for n in learned for g in _ngrams(n)}
     plain += _NOT_NOTICES * _COPIES
     texts, labels = texts + plain, np.array(labels + [len(families)] * len(plain))
     vocabulary = {g: i for i, g in enumerate(sorted(known.union(*map(_ngrams, _NOT_NOTICES))))}

@@ -161,3 +161,20 @@ def test_wrapped_notices_are_found_whole(family):
     text = f"The public gathered.\n\n{WRAPPED[family]}\n\nThe work went on."
     found = model.notices(text)
     assert [(n[0], n[1], n[4]) for n in found] == [(2, family, WRAPPED[family])]
+
+
+def test_notices_of_other_licences_are_unknown():
+    model = licenses.fit(["The work went on under the old version of the law.", "Nothing else was said."])
+    notices = [
+        """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+        "This program and the accompanying materials are made available under the Eclipse Public License 2.0.",
+        "This is free and unencumbered software released into the public domain.",
+        "To the extent possible under law, the author has waived all copyright to this work.",
+        "Licensed under the Academic Free License version 3.0.",
+    ]
+    found = model.notices("\n\n".join(notices))
+    assert [(n[1], n[4]) for n in found] == [("unknown", n) for n in notices]
+    assert all(0.5 <= n[2] <= 1 for n in found)
+    assert model.notices("They lost the license to operate the mine.\nThe author holds the copyright to the book.") == []
