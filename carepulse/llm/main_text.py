@@ -3,9 +3,11 @@
 A page is read as blocks of text, each with the path of block tags that
 leads to it.  Blocks of one path belong together: for every path the text
 length and the punctuation per block are added up, smoothed over paths that
-share most of their tags, and combined into one score.  Paths that score
-far below the best one are left out.  Page parts whose tags or names say
-that they are not the article never count.
+share most of their tags, and combined into one score.  The element that
+holds most of the best paths' text is kept whole; elsewhere, paths that score
+far below the best one are left out.  An article or main element with most of
+the page's text is kept whole as well.  Page parts whose tags or names say that
+they are not the article do not count, unless the article lies in them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from carepulse.workspace import ship_package
 
 #: Paths below this share of the best path's score are not content.
 MIN_SHARE = 0.1
+#: Paths above this share tell where the content is.
+STRONG_SHARE = 0.5
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
@@ -47,6 +51,8 @@ _NAMES = set(
     "nav navbar navigation footer masthead related recommended widget pagination pager copyright "
     "legal disclaimer search complementary contentinfo alert toolbar skip".split()
 )
+# Elements that hold one piece of a text, not a whole one.
+_PIECES = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table tbody thead tfoot tr td th pre blockquote".split())
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -63,6 +69,7 @@ class Block:
     """A run of text with nothing but inline tags in it."""
 
     path: tuple[str, ...]
+    elements: tuple[int, ...]
     in_article: bool
     text: str
     linked: int
@@ -73,6 +80,7 @@ class _Open:
     tag: str
     chrome: bool
     article: bool
+    number: int = 0
 
 
 @dataclass
@@ -82,6 +90,9 @@ class _Reader:
     parts: list[str] = field(default_factory=list)
     in_link: bool = False
     linked: int = 0
+    opened: int = 0
+    named: set[int] = field(default_factory=set)
+    articles: set[int] = field(default_factory=set)
 
     def add(self, text: str) -> None:
         if text and not (self.stack and self.stack[-1].chrome):
@@ -94,7 +105,8 @@ class _Reader:
         if text:
             path = tuple(e.tag for e in self.stack)
             article = bool(self.stack) and self.stack[-1].article
-            self.blocks.append(Block(path, article, text, self.linked))
+            elements = tuple(e.number for e in self.stack)
+            self.blocks.append(Block(path, elements, article, text, self.linked))
         self.parts, self.linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -107,9 +119,37 @@ class _Reader:
         article = above.article or tag in ("article", "main")
         # The header of a page is not content; that of an article is.
         chrome = above.chrome or tag in _CHROME or (tag == "header" and not above.article)
+        self.opened += 1
         if not chrome and attributes and tag not in ("html", "body"):
-            chrome = _is_chrome(attributes)
-        self.stack.append(_Open(tag, chrome, article))
+            chrome = bool(_HIDDEN.search(attributes))
+            if _is_named(attributes):
+                self.named.add(self.opened)
+        if tag in ("article", "main"):
+            self.articles.add(self.opened)
+        self.stack.append(_Open(tag, chrome, article, self.opened))
+
+    def content(self) -> list[Block]:
+        """The blocks outside parts with excluded names.
+
+        Such a part stays if the page's largest article or main element, or
+        else most of the text, is in it and outweighs the text outside.
+        """
+        outside = [b for b in self.blocks if self.named.isdisjoint(b.elements)]
+        if len(outside) == len(self.blocks):
+            return outside
+        sizes = _sizes(self.blocks)
+        rest = sum(len(b.text) for b in outside)
+        held = max(self.articles & sizes.keys(), key=lambda e: (sizes[e], e), default=None)
+        if held is None or sizes[held] <= rest:
+            half = sum(len(b.text) for b in self.blocks) / 2
+            spared = {e for e in self.named if sizes[e] > half} if held is None else set()
+        else:
+            above = next(b.elements for b in self.blocks if held in b.elements)
+            spared = set(above[: above.index(held) + 1])
+            # An article that is nearly all of the main element is meant as well.
+            spared |= {e for e in self.articles if 2 * sizes[e] > sizes[held]}
+        dropped = self.named - spared
+        return [b for b in self.blocks if dropped.isdisjoint(b.elements)]
 
     def close(self, tag: str) -> None:
         self.end_block()
@@ -119,9 +159,20 @@ class _Reader:
                 return
 
 
+def _sizes(found: list[Block]) -> dict[int, int]:
+    """Characters of text in every element."""
+    sizes: dict[int, int] = defaultdict(int)
+    for block in found:
+        for element in block.elements:
+            sizes[element] += len(block.text)
+    return sizes
+
+
 def _is_chrome(attributes: str) -> bool:
-    if _HIDDEN.search(attributes):
-        return True
+    return bool(_HIDDEN.search(attributes)) or _is_named(attributes)
+
+
+def _is_named(attributes: str) -> bool:
     names = " ".join("".join(m) for m in _NAMED.findall(attributes))
     return any(word.lower() in _NAMES for word in _WORD.findall(names))
 
@@ -154,14 +205,16 @@ def blocks(html: str) -> list[Block]:
             reader.close(tag) if closing else reader.open(tag, attributes)
     reader.add(html[at:])
     reader.end_block()
-    return reader.blocks
+    return reader.content()
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by one space; empty if there is none."""
     found = blocks(html or "")
-    # An article or main element, where the page has one, holds the content.
-    found = [b for b in found if b.in_article] or found
+    # Article or main elements with most of the text are the content.
+    article = [b for b in found if b.in_article]
+    if 2 * sum(len(b.text) for b in article) > sum(len(b.text) for b in found):
+        return " ".join(b.text for b in article)
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for block in found:
         # Linked text speaks against a path.
@@ -171,8 +224,20 @@ def main_text(html: str | None) -> str:
         total[2] += len(_PUNCTUATION.findall(block.text))
     ratios = {p: length / n * (1 + marks / n) for p, (n, length, marks) in sums.items()}
     scores = {p: sum(_likeness(p, q) * r for q, r in ratios.items()) for p in ratios}
-    least = MIN_SHARE * max(scores.values(), default=0)
-    return " ".join(b.text for b in found if scores[b.path] >= least)
+    best = max(scores.values(), default=0)
+    inside = _container([b for b in found if scores[b.path] >= STRONG_SHARE * best])
+    return " ".join(b.text for b in found if inside in b.elements or scores[b.path] >= MIN_SHARE * best)
+
+
+def _container(strong: list[Block]) -> int | None:
+    """The innermost element that holds most of the text, other than one piece of it."""
+    sizes: dict[int, int] = defaultdict(int)
+    for block in strong:
+        for element, tag in zip(block.elements, block.path, strict=True):
+            if tag not in _PIECES:
+                sizes[element] += len(block.text)
+    half = sum(len(b.text) for b in strong) / 2
+    return max((e for e, size in sizes.items() if size > half), default=None)
 
 
 def _likeness(a: tuple[str, ...], b: tuple[str, ...]) -> float:

@@ -89,6 +89,36 @@ def test_page_text_is_the_article(tag):
     assert main_text.main_text(PAGE.format(article=body)) == expected
 
 
+PARAGRAPH = "A long sentence, with words, and more words, that goes on and on until it ends. " * 4
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="content-sidebar-wrap"><main>{}</main></div>',
+        '<article class="post comments-open">{}</article>',
+        '<main><article class="post comments-open">{}</article></main>',
+        '<div class="search-page">{}</div>',
+    ],
+)
+def test_names_do_not_drop_the_article(around):
+    text = main_text.main_text(PAGE.format(article=around.format(f"<p>{PARAGRAPH}</p>" * 3)))
+    assert text == " ".join([PARAGRAPH.strip()] * 3)
+
+
+def test_teasers_in_article_elements_do_not_replace_the_text():
+    teasers = "<article><h3>Other news</h3></article>" * 3
+    text = main_text.main_text(f"<body><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>{teasers}")
+    assert text.startswith(" ".join([PARAGRAPH.strip()] * 2))
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_short_cells_and_items_of_the_article_stay(tag):
+    table = "<table><tbody><tr><td>Ten</td><td>Eleven</td></tr></tbody></table><ul><li>One<ul><li>Two</li></ul></li></ul>"
+    page = f"<body><{tag}><p>{PARAGRAPH}</p>{table}<p>{PARAGRAPH}</p></{tag}></body>"
+    assert main_text.main_text(page) == f"{PARAGRAPH}Ten Eleven One Two {PARAGRAPH.strip()}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<p", "<p>x</b></p></p>", "<" * 5000, "<article></article>", "<div>" * 3000 + "deep"]
     rows = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id int, html string, text string")
