@@ -2,7 +2,7 @@
 
 Each module holds one operation with a general DataFrame interface and one
 function of ``(spark, base_dir)`` that applies it to the tables
-``documents``, ``pages``, ``labels`` and ``benchmark`` under ``base_dir``:
+``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings`` under ``base_dir``:
 
 * ``language_id``     string-kernel language identification
 * ``main_text``       article text of web pages by tag-path ratios
@@ -14,6 +14,9 @@ function of ``(spark, base_dir)`` that applies it to the tables
 * ``token_shards``    token files in a shuffled, resumable training order
 * ``simhash_groups``  near-duplicate groups of SimHash fingerprints
 * ``host_rules``      text rules with failure rates per host
+* ``collocations``    phrases that hold together, counted by word indexes
+* ``piece_tokens``    SentencePiece tokens and the text they decode to
+* ``hard_negatives``  rows of another label that score nearly as high as a positive
 
 ``stored`` and ``token_ids`` are shared helpers.
 """
