@@ -7,8 +7,8 @@ interval by the word before (or, reversed, after) lists the phrases that are
 one word longer, with their counts; the counts are summed across shards.
 
 A phrase is only as frequent as its pairs of neighbours.  So a first pass
-counts hashed words and pairs, and those that are frequent in the whole
-corpus set bits in a screen of fixed size.  The second pass extends phrases
+hashes words and pairs to the bits of a screen of fixed size, and sets those
+that are hit often in the whole corpus.  The second pass extends phrases
 that the screen lets through.  The screen never stops a frequent phrase, and
 what it lets through in error is dropped when the exact counts are summed.
 """
@@ -24,8 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.stored import stored, table
-from carepulse.workspace import ship_package
+from carepulse.llm.stored import prepare_workers, stored, table
 
 MIN_COUNT = 30
 #: A phrase goes if a longer one holds at least this share of its occurrences, in percent.
@@ -34,9 +33,9 @@ PHRASES_PER_LANGUAGE = 2000
 MAX_WORDS = 4
 UNKNOWN_LANGUAGE = "und"
 
-#: Size of the screen, 16 MB.  With more frequent pairs than a tenth of its bits, it saves less work.
+#: Size of the screen, 16 MB, a power of two.  The fuller it gets, the less work it saves.
 SCREEN_BITS = 1 << 27
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 12 << 20
 _BREAK = "\n"
 
 
@@ -53,10 +52,10 @@ class PhraseIndex:
             pairs = rank * (after.max(initial=0) + 1) + after
             width *= 2
             rank = pairs if width >= depth else np.unique(pairs, return_inverse=True)[1]
-        self.suffixes = np.argsort(rank, kind="stable")
+        self.suffixes = np.argsort(rank, kind="stable").astype(np.int32)
         before = words[self.suffixes - 1]
         # Sorted by the word before, a row's place is that of the suffix with this word in front.
-        self._inner = np.argsort(before, kind="stable")
+        self._inner = np.argsort(before, kind="stable").astype(np.int32)
         self._first = before[self._inner]
 
     def extend(self, phrases: np.ndarray | None = None) -> np.ndarray:
@@ -71,7 +70,7 @@ class PhraseIndex:
             return np.where(self._first == 0, -1, self._first)
         inner = phrases[self._inner]
         change = (inner[1:] != inner[:-1]) | (self._first[1:] != self._first[:-1])
-        longer = np.append(0, np.cumsum(change))
+        longer = np.append(np.int32(0), np.cumsum(change, dtype=np.int32))
         return np.where((inner < 0) | (self._first == 0), -1, longer)
 
 
@@ -84,24 +83,23 @@ def intervals(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Screen:
-    """The hashes of frequent words and pairs, as bits; None lets everything through."""
+    """Bits for hashed words and pairs of words; ``bits`` says which are hit often."""
 
-    def __init__(self, bits: np.ndarray | None, hashes: np.ndarray):
-        self._bits, self._hashes = bits, hashes
+    def __init__(self, hashes: np.ndarray, n_bits: int, bits: np.ndarray | None = None):
+        self._hashes, self._mask, self._bits = hashes, np.uint64(n_bits - 1), bits
 
-    def hashed(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
-        """64-bit hashes of words, or of pairs of words, given by number."""
+    def bit(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+        """The bits of words, or of pairs of words, given by number."""
         hashes = self._hashes[first]
-        if second is None:
-            return hashes
-        mixed = hashes * np.uint64(0x9E3779B97F4A7C15) + self._hashes[second]
-        return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        if second is not None:
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + self._hashes[second]
+            hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            hashes ^= hashes >> np.uint64(32)
+        return hashes & self._mask
 
     def passes(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
-        if self._bits is None:
-            return np.ones(len(first), bool)
-        at = self.hashed(first, second) & np.uint64(64 * len(self._bits) - 1)
-        return (self._bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+        bit = self.bit(first, second)
+        return (self._bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
 def frequent_phrases(words: np.ndarray, screen: Screen) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -176,39 +174,35 @@ def _word_hashes(language: str, words: pa.Array) -> np.ndarray:
     return np.append(np.uint64(0), np.fromiter(hashes, np.uint64, len(words)))
 
 
-def _hashed_counts(docs: DataFrame) -> DataFrame:
-    """(``hash``, ``n``): occurrences of each word and pair in each shard."""
+def _hits(docs: DataFrame, n_bits: int) -> DataFrame:
+    """(``bit``, ``n``): how often words and pairs of each shard hit each bit."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, numbers, words in _shards(batch):
                 index = PhraseIndex(numbers, 2)
-                screen = Screen(None, _word_hashes(language, words))
+                screen = Screen(_word_hashes(language, words), n_bits)
                 single = index.extend()
                 for phrases in (single, index.extend(single)):
                     rows, counts = intervals(phrases)
                     first = index.suffixes[rows]
                     second = None if phrases is single else numbers[first + 1]
-                    hashes = screen.hashed(numbers[first], second).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([hashes, counts], ["hash", "n"])
+                    bits = screen.bit(numbers[first], second).astype(np.int64)
+                    # In order, neighbours are alike and take less room in the shuffle.
+                    order = np.argsort(bits)
+                    yield pa.RecordBatch.from_arrays([bits[order], counts[order]], ["bit", "n"])
 
-    return docs.mapInArrow(count, "hash long, n long")
+    return docs.mapInArrow(count, "bit long, n long")
 
 
-def _frequent_bits(counted: DataFrame, min_count: int) -> np.ndarray:
-    """The screen's bits, set for hashes with at least ``min_count`` occurrences."""
-    bit = F.col("hash").bitwiseAND(SCREEN_BITS - 1)
-    frequent = counted.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+def _frequent_bits(hits: DataFrame, n_bits: int, min_count: int) -> np.ndarray:
+    """The bits with at least ``min_count`` hits, 64 to a number."""
+    frequent = hits.groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
-    # At most one row for every 64 bits of the screen reaches the driver.
-    rows = (
-        frequent.select(bit.alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.bit_or(mask).alias("bits"))
-        .toArrow()
-    )
-    bits = np.zeros(SCREEN_BITS // 64, np.uint64)
-    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    # At most one row for every 64 bits reaches the driver.
+    rows = frequent.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toArrow()
+    bits = np.zeros(n_bits // 64, np.uint64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
 
 
@@ -220,17 +214,19 @@ def phrase_counts(
     Has every phrase with at least ``min_count`` occurrences in its language
     and, as the empty phrase, the language's number of words.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(
         F.col(f"`{text}`").alias("text"),
         F.coalesce(F.col(f"`{language}`"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
     )
-    bits = docs.sparkSession.sparkContext.broadcast(_frequent_bits(_hashed_counts(docs), min_count))
+    n_bits = SCREEN_BITS
+    frequent = _frequent_bits(_hits(docs, n_bits), n_bits, min_count)
+    bits = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, numbers, words in _shards(batch):
-                screen = Screen(bits.value, _word_hashes(language, words))
+                screen = Screen(_word_hashes(language, words), n_bits, bits.value)
                 total = int(np.count_nonzero(numbers))
                 yield _rows(language, pa.array([""]), [total])
                 for n_words, first, counts in frequent_phrases(numbers, screen):

@@ -141,6 +141,9 @@ def with_host_verdicts(
         F.col("host").alias(free_name(measured, "host_of_rate")),
         F.col("failure_rate").alias(free_name(measured, "rate_of_host")),
     )
+    # Once stored, the rates of a bounded number of hosts are seen to be small and
+    # are broadcast, so that the documents of a popular host stay where they are.
+    rates = stored(rates, "host-rates")
     name, rate = rates.columns
     passed = F.coalesce(F.col(rate), F.lit(0.0)) <= max_host_failure_rate
     return (

@@ -19,8 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.stored import free_name, table
-from carepulse.workspace import ship_package
+from carepulse.llm.stored import free_name, prepare_workers, table
 
 #: At most so many rated documents are learned from, whatever the corpus.
 MAX_RATED = 12_000
@@ -51,7 +50,7 @@ def features(text: str | None) -> np.ndarray:
     return np.fromiter(found, np.int32, len(found))
 
 
-@lru_cache(1 << 17)
+@lru_cache(1 << 15)
 def _of_token(token: str) -> tuple[int, ...]:
     word = token.strip(_EDGES)
     lower = word.lower()
@@ -149,7 +148,7 @@ def learn(
     rows with nulls are not used.  Returns None if fewer than two grades
     are left.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
     rated = (
         labels.dropna(subset=[doc_id, "quality", "toxic"])
@@ -162,6 +161,7 @@ def learn(
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([features(t).tobytes() for t in texts])
+        _of_token.cache_clear()
 
     texts = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     # max_rated bounds the broadcast rows and what reaches the driver.
@@ -180,6 +180,7 @@ def with_grades(
     A null text counts as empty.  Without a model the two figures are null
     and every document is kept.
     """
+    prepare_workers(docs.sparkSession)
     kind = "expected_grade double, p_best double"
     if model is None:
         scored = F.from_json(F.lit("{}"), kind)
@@ -190,6 +191,8 @@ def with_grades(
             for texts in batches:
                 above = np.array([model.above(t) for t in texts]).reshape(-1, len(model.thresholds))
                 yield pd.DataFrame({"expected_grade": above.sum(axis=1), "p_best": above[:, -1]})
+            # Spark goes on using the worker for other work.
+            _of_token.cache_clear()
 
         scored = grades(F.col(f"`{text}`"))
     kept = F.coalesce(F.col(f"{into}.p_best") >= MIN_TAIL_PROBABILITY, F.lit(True))

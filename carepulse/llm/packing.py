@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from carepulse.llm.stored import free_name, stored, table
+from carepulse.llm.stored import free_name, prepare_workers, stored, table
 from carepulse.llm.token_ids import ByteLevelEncoder, read_tokenizer
-from carepulse.workspace import ship_package
 
 SEQUENCE_LENGTH = 1024
 END_OF_TEXT = 2
@@ -43,7 +42,7 @@ def tokenized_pieces(
     longer than ``length`` is cut so that all pieces but the first are full.
     ``ids`` holds little-endian unsigned 32-bit integers.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     spec = read_tokenizer(tokenizer)
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()

@@ -25,13 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from carepulse.llm.stored import table
-from carepulse.workspace import ship_package
+from carepulse.llm.stored import free_name, prepare_workers, table
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
 _LONG_WORD = 48
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 8 << 20
 _NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -164,22 +163,30 @@ class PieceEncoder:
         return tokens.astype(np.int32), counts
 
     def _check(self, words: pa.Array, tokens: np.ndarray, counts: np.ndarray) -> None:
-        """Compare with the library, which puts the first space there itself."""
-        found = self.library.encode([w[1:] for w in words.to_pylist()])
-        # A lone space is an empty text to the library.
-        same = counts == np.fromiter(map(len, found), np.int64, len(found))
-        lone = pc.equal(words, _SPACE).to_numpy(zero_copy_only=False)
-        expected = np.fromiter((i for ids in found for i in ids), np.int64)
-        if not (same | lone).all() or (tokens[np.repeat(~lone, counts)] != expected).any():
+        """Compare with the library, which puts the first space of a text there itself.
+
+        Words are joined to texts for that.  Spaces without a word, of which
+        the library makes no text with a single one, are compared alone.
+        """
+        blank = pc.equal(pc.utf8_ltrim(words, _SPACE), "").to_numpy(zero_copy_only=False)
+        texts = words.filter(pa.array(~blank)).to_pylist()
+        texts = ["".join(texts[at : at + 500])[1:] for at in range(0, len(texts), 500)]
+        alone = blank & (pc.utf8_length(words).to_numpy(zero_copy_only=False) > 1)
+        texts += [word[1:] for word in words.filter(pa.array(alone)).to_pylist()]
+        ours = [tokens[np.repeat(checked, counts)] for checked in (~blank, alone)]
+        theirs = [np.array(found) for found in self.library.encode(texts)]
+        if not np.array_equal(np.concatenate(ours), np.concatenate([*theirs, []])):
             raise ValueError("the library gives other tokens; only models of the merge type are supported")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Tokens of each text, without start and end; none for null."""
-        texts = pc.fill_null(texts, "")
-        # Every run of spaces starts a word.  No other space is left then, so one can part the words.
-        marked = pc.replace_substring(texts, " ", _SPACE)
-        marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(_SPACE, marked, ""))
-        marked = pc.replace_substring_regex(marked, f"({_SPACE}+)", r" \1")
+        texts = pc.replace_substring(pc.fill_null(texts, ""), _SPACE, " ")
+        texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        # A space parts the words, each of which keeps its own.
+        marked = pc.replace_substring(texts, " ", f" {_SPACE}")
+        # Runs stay together: the first pass joins them in pairs, the second joins the pairs.
+        for _ in range(2):
+            marked = pc.replace_substring(marked, f"{_SPACE} {_SPACE}", _SPACE * 2)
         split = pc.split_pattern(marked, " ")
         found = pc.dictionary_encode(pc.list_flatten(split))
         tokens, counts = self._encode_words(found.dictionary)
@@ -205,56 +212,54 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def with_tokens(
-    docs: DataFrame, text: str = "text", into: str = "tokens", model: str | None = None, end: bool = True
+    docs: DataFrame,
+    text: str = "text",
+    into: str = "tokens",
+    decoded: str | None = None,
+    model: str | None = None,
+    end: bool = True,
 ) -> DataFrame:
     """Add each text's token ids as the array ``into``, by default with the end id.
 
-    A null text counts as empty.  A column that has the name is replaced.
+    With ``decoded``, also add the text that the library makes of them under
+    this name.  A null text counts as empty.  Columns that have the names
+    are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     spec = read_model(model)
 
-    @F.arrow_udf("array<int>")
+    def encoded_part(encoder: PieceEncoder, texts: pa.Array) -> pa.StructArray:
+        tokens = encoder.encode(texts)
+        if decoded is None:
+            back = pa.nulls(len(texts), pa.string())
+        else:
+            ids, at = tokens.values.to_numpy(), tokens.offsets.to_numpy()
+            lists = (ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True))
+            back = pa.array(map(encoder.library.decode, lists), pa.string())
+        return pa.StructArray.from_arrays([tokens, back], ["tokens", "decoded"])
+
+    @F.arrow_udf("tokens array<int>, decoded string")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(spec)
         for texts in batches:
             sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_AT_ONCE)) + 1
             parts = zip([0, *cuts], [*cuts, len(texts)], strict=True)
-            found = [encoder.encode(texts.slice(a, b - a)) for a, b in parts]
-            yield pa.concat_arrays(found)
+            yield pa.concat_arrays([encoded_part(encoder, texts.slice(a, b - a)) for a, b in parts])
 
-    tokens = encoded(F.col(f"`{text}`"))
-    last = SentencePieceProcessor(model_proto=spec).eos_id()
-    return docs.withColumn(into, F.array_append(tokens, F.lit(last)) if end else tokens)
-
-
-def with_decoded(
-    docs: DataFrame, tokens: str = "tokens", into: str = "decoded", model: str | None = None
-) -> DataFrame:
-    """Add the text that the library makes of each array of token ids; null for null."""
-    spec = read_model(model)
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = SentencePieceProcessor(model_proto=spec)
-        for arrays in batches:
-            found = (None if ids is None else library.decode(ids) for ids in _lists(arrays))
-            yield pa.array(found, pa.string())
-
-    return docs.withColumn(into, decoded(F.col(f"`{tokens}`")))
-
-
-def _lists(arrays: pa.ListArray) -> Iterator[list[int] | None]:
-    """Each array as a list, one at a time."""
-    for ids in arrays:
-        yield ids.values.to_numpy().tolist() if ids.is_valid else None
+    both = free_name(docs, "encoded")
+    docs = docs.withColumn(both, encoded(F.col(f"`{text}`")))
+    tokens = F.col(both)["tokens"]
+    if end:
+        tokens = F.array_append(tokens, F.lit(SentencePieceProcessor(model_proto=spec).eos_id()))
+    added = {into: tokens} | ({decoded: F.col(both)["decoded"]} if decoded else {})
+    return docs.withColumns(added).drop(both)
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and checksums of every document's tokens, and a checksum of the text they decode to."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
-    return with_decoded(with_tokens(docs)).select(
+    return with_tokens(docs, decoded="decoded").select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"),

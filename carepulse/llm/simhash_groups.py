@@ -22,8 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.stored import free_name, stored, table
-from carepulse.workspace import ship_package
+from carepulse.llm.stored import free_name, prepare_workers, stored, table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -58,7 +57,7 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def with_fingerprints(docs: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:
     """Add each text's SimHash as the long column ``into``."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("long")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -87,6 +86,9 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     one the pairs at a variant are checked one by one.
     """
     (name,) = fingerprints.columns
+    # Each one becomes many rows, so that even a small table is spread over all cores.
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    fingerprints = fingerprints.repartition(max(2 * cores, fingerprints.count() // 100_000))
     masks = F.array(*(F.lit(m).cast("long") for m in variant_masks((max_distance + 1) // 2)))
     met = (
         fingerprints.select(F.col(name).alias("a"), F.explode(masks).alias("mask"))
@@ -158,34 +160,40 @@ def near_duplicate_groups(
         ).drop("text"),
         "fingerprints",
     )
+    return prints.join(_first_of_groups(prints, F.col("id"), max_distance), "fingerprint").select(
+        F.col("id").alias(doc_id), "fingerprint", F.col("first").alias("component_id")
+    )
+
+
+def _first_of_groups(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
+    """(``fingerprint``, ``first``): the least value of ``order`` in the fingerprint's group."""
     distinct = stored(
-        prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints"
+        prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct-fingerprints"
     )
     roots = components(links(distinct.select("fingerprint"), max_distance))
     grouped = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_print = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select(
-        F.col("id").alias(doc_id), "fingerprint", "component_id"
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
+    first = grouped.groupBy("root").agg(F.min("first").alias("first"))
+    return grouped.select("fingerprint", "root").join(first, "root").select("fingerprint", "first")
 
 
-def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the smallest id of their group, with their own columns.
+def keep_one_per_group(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """One row of each group, with its own columns: that with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows with a null id all stay.
+    Of rows that share this id, any one stays.  A row with a null id stays
+    only if all ids of its group are null.
     """
-    groups = near_duplicate_groups(docs, doc_id, text)
-    others = groups.filter(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    row = free_name(docs, "row_without_id")
-    return (
-        docs.join(others, doc_id, "left_anti")
-        .withColumn(row, F.when(F.col(f"`{doc_id}`").isNull(), F.monotonically_increasing_id()))
-        .dropDuplicates([doc_id, row])
-        .select(*(f"`{c}`" for c in docs.columns))
-    )
+    row, into = free_name(docs, "row_number"), free_name(docs, "fingerprint")
+    rows = with_fingerprints(docs, text, into).withColumn(row, F.monotonically_increasing_id())
+    # Stored, a row keeps its number.
+    rows = stored(rows, "numbered-documents")
+    order = F.struct(F.col(f"`{doc_id}`").isNull().alias("no_id"), F.col(f"`{doc_id}`").alias("id"), row)
+    prints = rows.select(F.col(into).alias("fingerprint"), order.alias("order"))
+    kept = _first_of_groups(prints, F.col("order"), max_distance).select(f"first.{row}").distinct()
+    return rows.join(kept, row, "left_semi").select(*(f"`{c}`" for c in docs.columns))
 
 
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

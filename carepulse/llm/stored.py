@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.workspace import job_dir
+from carepulse.workspace import job_dir, ship_package
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(df: DataFrame, label: str, level: int = 3) -> DataFrame:
@@ -23,6 +25,17 @@ def stored(df: DataFrame, label: str, level: int = 3) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them texts in small batches.
+
+    Spark's own limit of 64 MB a batch is held several times over, by the
+    executor and by each worker.  A limit that the session sets is kept.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(8 << 20))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

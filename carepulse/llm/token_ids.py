@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # How byte-level BPE cuts a text before merging: contractions, words, numbers
 # and punctuation with the space before them, and white space.
@@ -35,6 +36,7 @@ class ByteLevelEncoder:
     """
 
     def __init__(self, spec: str):
+        self._spec = spec
         model = json.loads(spec)
         if model["pre_tokenizer"]["type"] != "ByteLevel" or model["normalizer"]:
             raise ValueError("only byte-level BPE without normalizer is supported")
@@ -56,4 +58,9 @@ class ByteLevelEncoder:
 
     def __call__(self, text: str) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers."""
-        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        try:
+            ids = self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The split pattern gives up on very long runs of white space.
+            ids = np.array(Tokenizer.from_str(self._spec).encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4", copy=False)

@@ -56,10 +56,18 @@ def test_one_document_of_each_group_stays(spark):
     }
     kept = simhash_groups.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, -1, 1, 3, 7]
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == [1, 3, 7]
     assert simhash_groups.keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_every_group_keeps_one_row_when_ids_repeat(spark):
+    a, b = "one text about rivers and lakes " * 3, "quite another one on trains at night " * 3
+    rows = [(3, b), (5, b), (5, a), (9, a), (None, "alone without an id"), (None, "alone without an id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash_groups.keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == [(3, b), (5, a), (None, "alone without an id")]
+
+
 def hits_by_hand(text, items):
     """(words hit, items found)."""
     def words(value):

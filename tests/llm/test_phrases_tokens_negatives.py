@@ -99,7 +99,7 @@ def test_tokens_equal_the_sentencepiece_library(texts):
 
 def test_tokens_come_back_as_text(spark):
     docs = spark.createDataFrame([(t, [1]) for t in ODD_TEXTS], "text string, tokens array<int>")
-    rows = piece_tokens.with_decoded(piece_tokens.with_tokens(docs)).collect()
+    rows = piece_tokens.with_tokens(docs, decoded="decoded").collect()
     assert len(rows) == len(ODD_TEXTS)
     for row in rows:
         assert row.tokens == ENCODER.library.encode(row.text or "", add_eos=True)

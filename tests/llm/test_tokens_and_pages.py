@@ -24,6 +24,11 @@ def test_ids_equal_the_tokenizers_library(text):
     assert list(FAST(text)) == REAL.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000])
+def test_long_runs_of_white_space_get_the_same_ids(text):
+    assert list(FAST(text)) == REAL.encode(text, add_special_tokens=False).ids
+
+
 @given(st.dictionaries(st.integers(1, 50), st.integers(0, 10**9), max_size=50))
 def test_plan_uses_every_piece_once(counts):
     used: dict = {}
