@@ -37,3 +37,22 @@ def address_parts(addr: Column) -> Column:
     return F.struct(
         F.get(words, 0).alias("region"), F.get(words, 1).alias("district"), rest.alias("rest")
     )
+
+
+_WHITE_SPACE = r"(?U)\s+"
+
+
+def stripped(text: Column) -> Column:
+    """Text without outer Unicode white space."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
+@F.pandas_udf(T.StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Text in Unicode NFC, which Spark SQL cannot make; NULL stays NULL."""
+    return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
+
+
+def tidied(text: Column) -> Column:
+    """NFC without outer white space, each inner stretch of it made one space."""
+    return F.trim(F.regexp_replace(composed(text), _WHITE_SPACE, " "))

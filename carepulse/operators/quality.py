@@ -66,17 +66,17 @@ def treatment_rejects_all(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB).  DuckDB's regexp has no Unicode white-space class,
 # so the listed code points stand for Unicode White_Space.
-_WS = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+WHITE_SPACE_SQL = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 
 KEY_QUALITY_REPORT_SQL = f"""
 WITH k AS (
   SELECT 'treatment_rows' AS table_name, run_date, ykiho FROM treatment_rows
   UNION ALL SELECT 'evaluation_rows', run_date, ykiho FROM evaluation_rows),
-f AS (SELECT *, regexp_full_match(ykiho, '{_WS}*') AS blank FROM k)
+f AS (SELECT *, regexp_full_match(ykiho, '{WHITE_SPACE_SQL}*') AS blank FROM k)
 SELECT table_name, run_date, count(*) AS rows,
        count(*) FILTER (WHERE ykiho IS NULL) AS null_keys,
        count(*) FILTER (WHERE blank) AS blank_keys,
-       count(*) FILTER (WHERE NOT blank AND regexp_matches(ykiho, '^{_WS}|{_WS}$')) AS padded_keys,
+       count(*) FILTER (WHERE NOT blank AND regexp_matches(ykiho, '^{WHITE_SPACE_SQL}|{WHITE_SPACE_SQL}$')) AS padded_keys,
        count(DISTINCT ykiho) AS distinct_keys
 FROM f GROUP BY 1, 2
 """
@@ -85,8 +85,8 @@ TREATMENT_REJECTS_SQL = f"""
 SELECT row_id, run_date, reason FROM (
   SELECT row_id, run_date,
     CASE WHEN ykiho IS NULL THEN 'null_key'
-         WHEN regexp_full_match(ykiho, '{_WS}*') THEN 'blank_key'
-         WHEN regexp_matches(ykiho, '^{_WS}|{_WS}$') THEN 'padded_key'
+         WHEN regexp_full_match(ykiho, '{WHITE_SPACE_SQL}*') THEN 'blank_key'
+         WHEN regexp_matches(ykiho, '^{WHITE_SPACE_SQL}|{WHITE_SPACE_SQL}$') THEN 'padded_key'
          WHEN name IS NULL THEN 'null_name'
          WHEN addr IS NULL THEN 'null_addr' END AS reason
   FROM treatment_rows) WHERE reason IS NOT NULL
