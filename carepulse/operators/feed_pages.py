@@ -282,19 +282,22 @@ def fetch_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return fetch_attempts(parsed_archive(spark, base_dir))
 
 
+_MOST_PAGES = 1_000_000
+
+
 def missing_pages(parsed: DataFrame) -> DataFrame:
     """Pages of each request that never came back usable.
 
     For a request with usable pages, the expected page count is the largest
     ceil(totalCount / num_of_rows) (at least 1) over them, and every page
-    number up to it without a usable copy is missing.  A request with no
-    usable page lists each page number it tried, with ``expected`` NULL.
+    number up to it without a usable copy is missing.  A count of more than a
+    million pages is taken for nonsense and expects one page.  A request with
+    no usable page lists each page number it tried, with ``expected`` NULL.
     """
     c = classify(parsed).withColumn("good", F.col("outcome").isin(GOOD_OUTCOMES))
     total = F.col("p.total_count").try_cast("bigint")
-    pages_needed = F.greatest(
-        F.ceil(F.try_divide(total, F.col("num_of_rows"))).cast("int"), F.lit(1)
-    )
+    pages = F.ceil(F.try_divide(total, F.col("num_of_rows")))
+    pages_needed = F.greatest(F.when(pages <= _MOST_PAGES, pages).cast("int"), F.lit(1))
     per_page = c.groupBy("request_id", "page_no").agg(
         F.first("feed").alias("feed"),
         F.first("run_date").alias("run_date"),

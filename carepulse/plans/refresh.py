@@ -195,7 +195,6 @@ def run_daily_refresh(
             profiles,
             os.path.join(out_root, "profiles"),
             allow_empty=allow_empty,
-            staging=os.path.join(out_root, "_staging", tag),
         )
         markers.touch(spark, os.path.join(commits, f"published-{tag}"))
         return out
@@ -227,10 +226,11 @@ def profiles_by_run(treatment: DataFrame, evaluation: DataFrame) -> DataFrame:
 def profile_history(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Backfill every run's profiles into one table partitioned by run date."""
     target = target or os.path.join(job_dir(spark, "profile-history"), "profiles")
-    history = profiles_by_run(
-        read_table(spark, base_dir, "treatment_rows"), read_table(spark, base_dir, "evaluation_rows")
-    )
-    return publish_by_overwrite(history, target, allow_empty=True, partition_by=["run_date"])
+    treatment, evaluation = (read_table(spark, base_dir, t) for t in ("treatment_rows", "evaluation_rows"))
+    history = profiles_by_run(treatment, evaluation)
+    # A run that has lost its last profile is emptied, too.
+    land_runs(history, target, [run for run, _ in landed_states(treatment, evaluation)])
+    return spark.read.schema(history.schema).parquet(target).select(*history.columns)
 
 
 def latest_rows_per_provider(history: DataFrame) -> DataFrame:
@@ -365,6 +365,6 @@ def run_extended_profiles(spark: SparkSession, base_dir: str, out_root: str) ->
         after, F.count(F.lit(1)).alias("rows")
     )
     target = os.path.join(out_root, "extended_profiles")
-    extended.write.mode("overwrite").parquet(target)
+    published = publish_by_overwrite(extended, target)
     counts = {"profile": before.get["rows"], "extended_profile": after.get["rows"]}
-    return spark.read.parquet(target), counts
+    return published, counts

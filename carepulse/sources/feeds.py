@@ -176,28 +176,53 @@ def _page_state(status, body):
     return True, sum(1 for _ in root.iter("item")), total
 
 
-def fetch_request(req: dict, transport, max_attempts: int, retry_wait_seconds: float, max_pages: int | None):
-    """The responses of one lane of one request, as archive rows, one by one."""
-    page, last_page, lost = req["lane"] + 1, None, 0
-    while (max_pages is None or page <= max_pages) and (last_page is None or page <= last_page):
-        usable, n_items = False, 0
+def fetch_request(
+    req: dict,
+    transport,
+    max_attempts: int,
+    retry_wait_seconds: float,
+    max_pages: int | None,
+    lost_in_a_row: int = LOST_PAGES_IN_A_ROW,
+):
+    """The responses of one lane of one request, as archive rows, one by one.
+
+    A lane learns from its pages how many there are.  One that loses
+    ``lost_in_a_row`` pages before it does asks another lane's first page,
+    and gives up only if that is lost, too.
+    """
+
+    def fetch(page: int, earlier: int = 0):
+        """Yield the attempts at one page; return its number of items and the last page, if told."""
         for attempt in range(1, max_attempts + 1):
-            status, body = transport.get(req["feed"], req["request_key"], page, req["num_of_rows"], attempt)
+            number = earlier + attempt
+            status, body = transport.get(req["feed"], req["request_key"], page, req["num_of_rows"], number)
             yield {
                 "request_id": req["request_id"], "run_date": req["run_date"], "feed": req["feed"],
                 "request_key": req["request_key"], "page_no": page, "num_of_rows": req["num_of_rows"],
-                "attempt": attempt, "fetched_at": dt.datetime.utcnow(), "http_status": status, "body": body,
+                "attempt": number, "fetched_at": dt.datetime.utcnow(), "http_status": status, "body": body,
             }
             usable, n_items, total = _page_state(status, body)
             if usable:
-                if total is not None and req["num_of_rows"]:
-                    last_page = max(1, math.ceil(total / req["num_of_rows"]))
-                break
+                told = total is not None and req["num_of_rows"]
+                return n_items, max(1, math.ceil(total / req["num_of_rows"])) if told else None
             if attempt < max_attempts and retry_wait_seconds:
                 time.sleep(retry_wait_seconds * (2 ** (attempt - 1)))
-        lost = 0 if usable else lost + 1
-        if (usable and n_items == 0) or (last_page is None and lost >= LOST_PAGES_IN_A_ROW):
+        return None, None
+
+    page, last_page, lost = req["lane"] + 1, None, 0
+    while (max_pages is None or page <= max_pages) and (last_page is None or page <= last_page):
+        n_items, told = yield from fetch(page)
+        last_page = told or last_page
+        if n_items == 0:
             break
+        lost = lost + 1 if n_items is None else 0
+        if last_page is None and lost >= lost_in_a_row:
+            if req["lanes"] > 1:
+                # These attempts come after those of the lane that the page belongs to.
+                other = 1 if req["lane"] else 2
+                _, last_page = yield from fetch(other, earlier=max_attempts * (req["lane"] + 1))
+            if last_page is None:
+                break
         page += req["lanes"]
 
 
@@ -207,6 +232,7 @@ def fetch_pages(
     max_attempts: int = 3,
     retry_wait_seconds: float = 0.0,
     max_pages: int | None = None,
+    lost_in_a_row: int = LOST_PAGES_IN_A_ROW,
 ) -> DataFrame:
     """Fetch every request lane on executors; one row per HTTP response.
 
@@ -225,7 +251,9 @@ def fetch_pages(
             responses = (
                 row
                 for req in pdf.to_dict("records")
-                for row in fetch_request(req, transport, max_attempts, retry_wait_seconds, max_pages)
+                for row in fetch_request(
+                    req, transport, max_attempts, retry_wait_seconds, max_pages, lost_in_a_row
+                )
             )
             while rows := list(islice(responses, _RESPONSES_PER_BATCH)):
                 yield pd.DataFrame(rows, columns=FETCHED.names)

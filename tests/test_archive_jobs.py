@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from carepulse.plans import archive_jobs, csv_profiles, refresh
+from carepulse.plans import archive_jobs, csv_profiles, publish, refresh
 from carepulse.sources.csv import write_csv
 from carepulse.sources.feeds import DirectoryTransport, archive
 from carepulse.tables import GRADE_COLUMNS, table_path
@@ -87,4 +87,4 @@ def test_command_line_rebuild(spark, scratch_dir):
     base = B.write_tables(os.path.join(scratch_dir, "a"), feed_pages=B.pages(spark, feed_rows(B.RUN1, 0)))
     out = os.path.join(scratch_dir, "out")
     assert main(["rebuild", "--archive", base, "--out", out]) == 0
-    assert spark.read.parquet(os.path.join(out, "profiles")).count() == 2
+    assert publish.read_published(spark, os.path.join(out, "profiles")).count() == 2

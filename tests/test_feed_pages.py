@@ -151,3 +151,10 @@ def test_response_counts(parsed):
 def test_never_good_requests(parsed):
     got = sorted((r.request_id, r.request_key, r.responses) for r in fp.never_good_requests(parsed).collect())
     assert got == [(2, "04", 2), (3, "05", 1)]
+
+
+def test_absurd_page_count_is_no_page_list(spark):
+    """A made-up response that claims a nonsensical number of items."""
+    body = B.envelope(B.item(addr="a", yadmNm="n", ykiho="P"), total=999_999_999_999_999)
+    rows = [(0, 1, B.RUN1, "treatment", "03", 1, 100, 1, 200, body)]
+    assert fp.missing_pages(fp.parse_pages(B.pages(spark, rows))).collect() == []

@@ -141,3 +141,12 @@ def test_http_transport_builds_paged_requests(monkeypatch):
     assert status == 200 and body.startswith("<response>")
     assert query == {"ServiceKey": ["k"], "numOfRows": ["500"], "pageNo": ["2"], "srchCd": ["03"]}
     assert transport.get("treatment", "03", 9, 500, 1) == (None, None)
+
+
+def test_lane_that_only_loses_pages_learns_the_count_from_another(spark, scratch_dir):
+    for page in [1, 3, 5, 7, 9, 10, 11, 12]:
+        record(scratch_dir, "evaluation", None, page, B.envelope(items(f"p{page}", 1), total=12, page=page, rows=1))
+    requests = feeds.feed_requests(spark, dt.date(2026, 12, 7), codes=[], evaluation_rows=1, evaluation_lanes=2)
+    fetched = feeds.fetch_pages(requests, feeds.DirectoryTransport(scratch_dir), lost_in_a_row=3).collect()
+    assert {r.page_no for r in fetched if r.http_status == 200} == {1, 3, 5, 7, 9, 10, 11, 12}
+    assert len({(r.page_no, r.attempt) for r in fetched}) == len(fetched)

@@ -75,9 +75,39 @@ def test_publish_refuses_empty_result(spark, scratch_dir):
     publish.publish_by_overwrite(df, target)
     with pytest.raises(publish.EmptyResultError):
         publish.publish_by_overwrite(df.where("x > 1"), target)
-    assert spark.read.parquet(target).count() == 1
+    assert publish.read_published(spark, target).count() == 1
     publish.publish_by_overwrite(df.where("x > 1"), target, allow_empty=True)
-    assert spark.read.parquet(target).count() == 0
+    assert publish.read_published(spark, target).count() == 0
+
+
+@pytest.mark.parametrize("step", ["computing", "checking", "marking"])
+def test_failed_publication_leaves_the_table(spark, scratch_dir, monkeypatch, step):
+    target = os.path.join(scratch_dir, "published")
+    publish.publish_by_overwrite(spark.range(3), target)
+    following = spark.range(5)
+    if step == "computing":
+        following = following.where(F.raise_error(F.lit("stopped")).isNull())
+    elif step == "checking":
+        following = following.where("id < 0")
+    else:
+        monkeypatch.setattr(publish.markers, "touch", lambda *args: 1 / 0)
+    with pytest.raises(Exception):
+        publish.publish_by_overwrite(following, target)
+    assert publish.read_published(spark, target).count() == 3
+    monkeypatch.undo()
+    publish.publish_by_overwrite(spark.range(5), target)
+    assert publish.read_published(spark, target).count() == 5
+
+
+def test_profile_history_forgets_profiles_that_a_run_lost(spark, scratch_dir):
+    rows = [(1, B.RUN1, "03", "A", "a", "x"), (2, B.RUN2, "03", "A", "a", "x")]
+    target = os.path.join(scratch_dir, "history")
+    for n, graded in enumerate([(B.RUN1, B.RUN2), (B.RUN1,)]):
+        grades = [(i, run, "A", "e", {1: "2"}) for i, run in enumerate(graded)]
+        base = os.path.join(scratch_dir, f"t{n}")
+        B.write_tables(base, treatment_rows=B.treatment(spark, rows), evaluation_rows=B.evaluation(spark, grades))
+        found = refresh.profile_history(spark, base, target)
+        assert sorted(r.run_date for r in found.collect()) == list(graded)
 
 
 def test_daily_refresh_refuses_incomplete_run(spark, scratch_dir):
@@ -228,7 +258,7 @@ def test_command_line_daily_refresh(spark, data_root, scratch_dir):
     rc = main(["daily-refresh", "--archive", sf(data_root, "sf0.001"), "--out", out,
                "--allow-incomplete", "--retries", "0"])
     assert rc == 0
-    assert spark.read.parquet(os.path.join(out, "profiles")).count() > 0
+    assert publish.read_published(spark, os.path.join(out, "profiles")).count() > 0
 
 
 def test_inferred_csv_reads_codes_as_numbers(spark, scratch_dir):

@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import duckdb
 import pyarrow.parquet as pq
-
-from carepulse.streaming import common, fetch_health, ingest_pages, latest_evaluation, listing_dedup
+import pytest
+from pyspark.sql import functions as F
+
+from carepulse.operators.evaluation import EVALUATION_REJECTS_SQL
+from carepulse.operators.profiles import BUILD_PROFILES_SQL
+from carepulse.streaming import (
+    common,
+    fetch_health,
+    ingest_pages,
+    latest_evaluation,
+    listing_dedup,
+    profile_refresh,
+)
 from carepulse.tables import EVALUATION_ROWS, FEED_PAGES, TREATMENT_ROWS
 from tests import builders as B
 from tests.helpers import as_multiset, duckdb_rows
@@ -163,3 +175,49 @@ def test_latest_evaluation_survives_a_replayed_batch(spark, scratch_dir):
     drop_last_commit(root)
     out = latest_evaluation.run_latest_evaluation(spark, stream(), root).collect()
     assert sorted((r.ykiho, r.name) for r in out) == [("P", "new"), ("Q", "q")]
+
+
+@pytest.mark.parametrize("treatment_first", [True, False])
+def test_profiles_follow_both_streams(spark, data_root, scratch_dir, treatment_first):
+    """Whichever stream runs ahead, and over restarts, the table ends as the batch job's."""
+    d = os.path.join(data_root, "sf0.001")
+    root = os.path.join(scratch_dir, "job")
+    feeds = [("treatment_rows", TREATMENT_ROWS), ("evaluation_rows", EVALUATION_ROWS)]
+    folders = [os.path.join(scratch_dir, name) for name, _ in feeds]
+    streams = lambda: [
+        common.stream_source(spark, folder, schema, files_per_batch=2)
+        for folder, (_, schema) in zip(folders, feeds, strict=True)
+    ]
+    ahead, behind = (0, 1) if treatment_first else (1, 0)
+    os.makedirs(folders[behind])
+    write_chunks(os.path.join(d, f"{feeds[ahead][0]}.parquet"), "row_id", folders[ahead], 5, 0, 5)
+    assert profile_refresh.run_profile_refresh(spark, *streams(), root, buckets=3).count() == 0
+    write_chunks(os.path.join(d, f"{feeds[behind][0]}.parquet"), "row_id", folders[behind], 5, 0, 3)
+    profile_refresh.run_profile_refresh(spark, *streams(), root, buckets=3)
+    drop_last_commit(root)
+    write_chunks(os.path.join(d, f"{feeds[behind][0]}.parquet"), "row_id", folders[behind], 5, 3, 5)
+    out = profile_refresh.run_profile_refresh(spark, *streams(), root, buckets=3)
+    assert as_multiset(out.collect()) == as_multiset(duckdb_rows(d, BUILD_PROFILES_SQL))
+    rejects = spark.read.parquet(os.path.join(root, "rejects")).drop("batch_id")
+    assert as_multiset(rejects.collect()) == as_multiset(duckdb_rows(d, EVALUATION_REJECTS_SQL))
+
+
+def test_readers_keep_the_table_while_a_batch_fails(spark, scratch_dir, monkeypatch):
+    t = lambda row, run, who: B.treatment(spark, [(row, run, "03", who, who.lower(), "x")]).withColumn("feed", F.lit("treatment"))
+    e = lambda row, run, who: B.evaluation(spark, [(row, run, who, "e", {1: "2"})]).withColumn("feed", F.lit("evaluation"))
+    both = lambda *frames: reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    _, target = common.paths(scratch_dir)
+    names = lambda: sorted(r.ykiho for r in profile_refresh.published_profiles(spark, target).collect())
+    profile_refresh.refresh_batch(spark, both(t(1, B.RUN1, "A"), e(1, B.RUN1, "A"), e(2, B.RUN2, "B")), scratch_dir, 0)
+    assert names() == ["A"]
+    second = both(t(2, B.RUN2, "B"), t(3, B.RUN2, "C"), e(3, B.RUN1, "C"))
+    monkeypatch.setattr(profile_refresh.markers, "touch", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        profile_refresh.refresh_batch(spark, second, scratch_dir, 1)
+    assert names() == ["A"]
+    monkeypatch.undo()
+    profile_refresh.refresh_batch(spark, second, scratch_dir, 1)
+    assert names() == ["B"]
+    # A late row of the older run changes nothing.
+    profile_refresh.refresh_batch(spark, both(t(4, B.RUN1, "C"), e(4, B.RUN1, "C")), scratch_dir, 2)
+    assert names() == ["B"]
