@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.tables import TOP5_SLOTS, read_table
+from carepulse.operators.diseases import case_mixes
+from carepulse.tables import read_table
 from carepulse.workspace import job_dir, ship_package
 
 PEERS = 10
@@ -31,16 +32,6 @@ BLOCK = 1024
 _LINE_DISEASES = 6
 
 
-def case_mixes(top5_rows: DataFrame) -> DataFrame:
-    """(``ykiho``, ``disease``, ``months``): in how many months a provider names a disease.
-
-    Repeated items add nothing; null and empty names and null months don't count.
-    """
-    named = top5_rows.select("ykiho", "crtrYm", F.explode(F.array(*TOP5_SLOTS)).alias("disease"))
-    months = named.filter("ykiho IS NOT NULL AND crtrYm IS NOT NULL AND disease != ''").distinct()
-    return months.groupBy("ykiho", "disease").agg(F.count("*").alias("months"))
-
-
 def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     df.write.parquet(f"{folder}/{name}")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
@@ -158,7 +149,7 @@ def peer_groups(
 ) -> DataFrame:
     """(``ykiho``, ``rank``, ``peer``, ``similarity``): each provider's ``peers`` most similar ones.
 
-    ``mixes`` is what ``case_mixes`` returns.  The similarity is exact; now
+    ``mixes`` is what ``diseases.case_mixes`` returns.  The similarity is exact; now
     and then a slightly better peer is missed.  Only providers that share a
     disease are peers, so that a provider can have fewer, or none.
     """

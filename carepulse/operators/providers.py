@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import grades as G
 from carepulse.functions.text import stripped, tidied
 from carepulse.operators.evaluation import with_grades
-from carepulse.operators.profiles import compact_top5
+from carepulse.operators.profiles import BUILD_PROFILES_SQL, compact_top5
 from carepulse.operators.quality import WHITE_SPACE_SQL
 from carepulse.operators.treatment import code_as_int, is_blank
-from carepulse.tables import TOP5_SLOTS
+from carepulse.tables import TOP5_SLOTS, latest_run_date_in, read_table
 from carepulse.workspace import ship_package
 
 
@@ -121,6 +121,55 @@ def master_records(treatment: DataFrame, evaluation: DataFrame, top5: DataFrame)
 
 
 
+def unmatched(treatment: DataFrame, evaluation: DataFrame, run_date) -> DataFrame:
+    """Ids of one run that have no profile, with the reason (``missing_in``, ``reason``, ``last_seen``).
+
+    ``missing_in`` is the table that lacks the id in the run, null if none
+    does.  ``last_seen`` is the latest run in which that table had it.
+    """
+    valid = with_grades(evaluation).select("ykiho", "run_date", "grades_valid", F.lit(False).alias("listed"))
+    rows = treatment.select("ykiho", "run_date", F.lit(None).cast("boolean").alias("grades_valid"), F.lit(True).alias("listed"))
+    now, listed = F.col("run_date") == F.lit(run_date), F.col("listed")
+    ids = (
+        rows.unionByName(valid)
+        .filter(_present("ykiho"))
+        .groupBy("ykiho")
+        .agg(
+            F.bool_or(now & listed).alias("in_treatment"),
+            F.bool_or(now & ~listed).alias("in_evaluation"),
+            F.bool_or(now & ~listed & F.col("grades_valid")).alias("graded"),
+            F.max(F.when(listed, F.col("run_date"))).alias("last_listed"),
+            F.max(F.when(~listed, F.col("run_date"))).alias("last_graded"),
+        )
+        .filter("in_treatment OR in_evaluation")
+    )
+    # The few ids that differ only in outer white space.
+    alike = Window.partitionBy(stripped(F.col("ykiho")))
+    padded = F.when(F.col("in_treatment"), F.bool_or("in_evaluation").over(alike)).otherwise(
+        F.bool_or("in_treatment").over(alike)
+    )
+    both = F.col("in_treatment") & F.col("in_evaluation")
+    missing_in = F.when(both, None).when(F.col("in_treatment"), "evaluation_rows").otherwise("treatment_rows")
+    last_seen = F.when(both, None).when(F.col("in_treatment"), F.col("last_graded")).otherwise(F.col("last_listed"))
+    reason = (
+        F.when(both, "invalid_grades")
+        .when(F.col("padded"), "padded_id")
+        .when(last_seen.isNotNull(), "other_run")
+        .otherwise("one_sided")
+    )
+    return (
+        ids.withColumn("padded", padded)
+        .filter(~(F.col("in_treatment") & F.coalesce("graded", F.lit(False))))
+        .select("ykiho", missing_in.alias("missing_in"), reason.alias("reason"), last_seen.alias("last_seen"))
+    )
+
+
+def unmatched_providers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest run's providers without a profile, and why."""
+    tables = (read_table(spark, base_dir, name) for name in ("treatment_rows", "evaluation_rows"))
+    return unmatched(*tables, latest_run_date_in(spark, base_dir, "treatment_rows"))
+
+
 def _tidied_sql(column: str) -> str:
     return f"trim(regexp_replace(nfc_normalize({column}), '{WHITE_SPACE_SQL}+', ' ', 'g'))"
 
@@ -164,3 +213,25 @@ SELECT ykiho, coalesce(tn.n, en.n) AS name, ta.a AS addr, first_run, last_run, c
 FROM ids LEFT JOIN runs USING (ykiho) LEFT JOIN tn USING (ykiho) LEFT JOIN ta USING (ykiho) LEFT JOIN en USING (ykiho)
 LEFT JOIN eg USING (ykiho) LEFT JOIN c USING (ykiho) LEFT JOIN m USING (ykiho)
 """
+
+UNMATCHED_PROVIDERS_SQL = f"""
+WITH r AS (SELECT max(run_date) AS d FROM treatment_rows),
+t AS (SELECT DISTINCT ykiho, run_date, {_STRIPPED} AS bare FROM treatment_rows WHERE {_STRIPPED} <> ''),
+e AS (SELECT DISTINCT ykiho, run_date, {_STRIPPED} AS bare FROM evaluation_rows WHERE {_STRIPPED} <> ''),
+tn AS (SELECT * FROM t WHERE run_date = (SELECT d FROM r)),
+en AS (SELECT * FROM e WHERE run_date = (SELECT d FROM r)),
+m AS (SELECT ykiho, bare, 'evaluation_rows' AS missing_in, bare IN (SELECT bare FROM en) AS padded,
+             (SELECT max(run_date) FROM e WHERE e.ykiho = tn.ykiho) AS last_seen
+      FROM tn WHERE ykiho NOT IN (SELECT ykiho FROM en)
+      UNION ALL
+      SELECT ykiho, bare, 'treatment_rows', bare IN (SELECT bare FROM tn),
+             (SELECT max(run_date) FROM t WHERE t.ykiho = en.ykiho)
+      FROM en WHERE ykiho NOT IN (SELECT ykiho FROM tn)
+      UNION ALL
+      SELECT ykiho, bare, NULL, false, NULL FROM tn
+      WHERE ykiho IN (SELECT ykiho FROM en) AND ykiho NOT IN (SELECT ykiho FROM ({BUILD_PROFILES_SQL})))
+SELECT ykiho, missing_in,
+       CASE WHEN missing_in IS NULL THEN 'invalid_grades' WHEN padded THEN 'padded_id'
+            WHEN last_seen IS NOT NULL THEN 'other_run' ELSE 'one_sided' END AS reason, last_seen
+FROM m
+"""

@@ -111,10 +111,18 @@ def land_archive(
     return paths
 
 
+def parsed_by_feed(pages: DataFrame) -> DataFrame:
+    """The pages parsed once and stored by feed, so that each landing reads only its own."""
+    parsed = fp.parse_pages(pages)
+    path = os.path.join(job_dir(pages.sparkSession, "parsed-pages"), "pages")
+    parsed.write.partitionBy("feed").parquet(path)
+    return pages.sparkSession.read.schema(parsed.schema).parquet(path).select(*parsed.columns)
+
+
 def ingest_archive(spark: SparkSession, archive_dir: str, out_root: str, runs=None, **kw) -> dict:
     """Land the archived feeds of ``runs`` (default: every run in the archive).
 
-    The archive is parsed once (stored with a checkpoint) and every landed
+    The archive is parsed once and every landed
     table replaces only the partitions of the runs it covers, so rerunning
     after a stop gives the same tables without duplicates.
     """
@@ -122,7 +130,7 @@ def ingest_archive(spark: SparkSession, archive_dir: str, out_root: str, runs=No
     pages = read_table(spark, archive_dir, "feed_pages")
     if runs is not None:
         pages = pages.where(F.col("run_date").isin(list(runs)))
-    parsed = fp.parse_pages(pages).checkpoint(eager=True)
+    parsed = parsed_by_feed(pages)
     return land_archive(spark, parsed, out_root, **kw)
 
 
@@ -177,9 +185,7 @@ def run_daily_refresh(
             raise IncompleteRunError(f"feeds of run {tag} are incomplete; pass require_complete=False")
 
     def land():
-        # Parse the run's pages once; the checkpoint in shared storage also
-        # cuts the lineage back to the archive scan.
-        parsed = fp.parse_pages(runs_of(pages, run)).checkpoint(eager=True)
+        parsed = parsed_by_feed(runs_of(pages, run))
         status = fp.completeness(parsed, fp.missing_pages(parsed)).first()
         if status is not None and status["complete"]:
             markers.touch(spark, complete_marker)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
+from carepulse.operators import feed_pages as fp
 from carepulse.plans import archive_jobs, csv_profiles, publish, refresh
 from carepulse.sources.csv import write_csv
 from carepulse.sources.feeds import DirectoryTransport, archive
@@ -88,3 +90,13 @@ def test_command_line_rebuild(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     assert main(["rebuild", "--archive", base, "--out", out]) == 0
     assert publish.read_published(spark, os.path.join(out, "profiles")).count() == 2
+
+
+def test_landing_reads_only_its_feed(spark, scratch_dir):
+    rows = feed_rows(B.RUN1, 0)
+    parsed = refresh.parsed_by_feed(B.pages(spark, rows))
+    assert parsed.count() == len(rows)
+    for ingest, feed in ((fp.ingest_treatment, "treatment"), (fp.ingest_evaluation, "evaluation")):
+        plan = ingest(parsed)._jdf.queryExecution().executedPlan().toString()
+        (filters,) = {line for line in re.findall(r"PartitionFilters: \[(.*?)\]", plan)}
+        assert feed in filters

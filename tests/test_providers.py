@@ -8,10 +8,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from carepulse.operators import peers, providers
+from carepulse.operators import diseases, peers, providers
 from carepulse.plans import provider_tables
 from carepulse.tables import read_table
-from tests.builders import RUN1, RUN2, treatment
+from tests.builders import RUN1, RUN2, evaluation, treatment, write_tables
 from tests.helpers import as_multiset, duckdb_rows
 
 
@@ -23,6 +23,37 @@ def test_provider_tables_match_expected_sql(spark, data_root, name, scale):
     assert got == as_multiset(duckdb_rows(sf_dir, getattr(providers, f"{name.upper()}_SQL")))
 
 
+QUERIES = {
+    "region_disease_trends": (diseases.region_disease_trends, diseases.REGION_DISEASE_TRENDS_SQL),
+    "best_providers_by_disease": (diseases.best_providers_by_disease, diseases.BEST_PROVIDERS_BY_DISEASE_SQL),
+    "unmatched_providers": (providers.unmatched_providers, providers.UNMATCHED_PROVIDERS_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_provider_reports_match_expected_sql(spark, data_root, name, scale):
+    sf_dir = os.path.join(data_root, scale)
+    query, sql = QUERIES[name]
+    assert as_multiset(query(spark, sf_dir).collect()) == as_multiset(duckdb_rows(sf_dir, sql))
+
+
+def test_reasons_for_missing_profiles(spark, scratch_dir):
+    listed = [(1, RUN2, "03", "ok", "n", "x"), (2, RUN2, "03", "bad", "n", "x"), (3, RUN2, "03", "pad", "n", "x"),
+              (4, RUN2, "03", "past", "n", "x"), (5, RUN2, "03", "only", "n", "x"), (6, RUN1, "03", "old", "n", "x")]
+    graded = [(1, RUN2, "ok", "n", {1: "2"}), (2, RUN2, "bad", "n", {1: "9"}), (3, RUN2, "pad ", "n", {1: "2"}),
+              (4, RUN1, "past", "n", {1: "2"}), (5, RUN2, "old", "n", {1: "2"}), (6, RUN2, " ", "n", {1: "2"})]
+    write_tables(scratch_dir, treatment_rows=treatment(spark, listed), evaluation_rows=evaluation(spark, graded))
+    assert sorted(map(tuple, providers.unmatched_providers(spark, scratch_dir).collect())) == [
+        ("bad", None, "invalid_grades", None),
+        ("old", "treatment_rows", "other_run", RUN1),
+        ("only", "evaluation_rows", "one_sided", None),
+        ("pad", "evaluation_rows", "padded_id", None),
+        ("pad ", "treatment_rows", "padded_id", None),
+        ("past", "evaluation_rows", "other_run", RUN1),
+    ]
+
+
 def test_ids_return_only_where_name_and_address_agree(spark):
     rows = [
         (1, RUN1, "03", "A", "Caf\u00e9  Clinic", "Seoul 1"),
@@ -90,5 +121,5 @@ def test_peers_are_nearly_the_best(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_peers_of_the_landed_lists(spark, data_root, scale):
     sf_dir = os.path.join(data_root, scale)
-    mixes = peers.case_mixes(read_table(spark, sf_dir, "top5_rows"))
+    mixes = diseases.case_mixes(read_table(spark, sf_dir, "top5_rows"))
     check_peers([tuple(r) for r in mixes.collect()], peers.case_mix_peers(spark, sf_dir).collect())
