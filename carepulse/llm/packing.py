@@ -12,6 +12,7 @@ made on the driver; pieces get their places in Spark.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,54 +75,56 @@ def packing_plan(counts: dict[int, int], capacity: int) -> Plan:
 
     ``counts`` has the number of pieces per length from 1 to ``capacity``.
     Every piece is used once.  The work depends on ``capacity`` alone.
-    Large combinations use up short pieces that best-fit could need, which
-    matters when there are few; so the plans with complements of up to one,
-    two and three pieces are compared, and the one with fewest sequences is
-    taken.
-    """
-    plans = (_plan(counts, capacity, most) for most in (1, 2, 3))
-    return min(plans, key=lambda plan: sum(times for _, times in plan))
-
 
-def _plan(counts: dict[int, int], capacity: int, most_pieces: int) -> Plan:
-    """Exact combinations first, those with the fewest pieces before all others."""
-    left = {n: c for n, c in counts.items() if c}
+    The longest pieces come first.  What a sequence still lacks is looked up
+    among the sums of one, two and three lengths, and an exact match is used
+    as often as its pieces last.  Best-fit places what is left in the end.
+    """
+    left = np.zeros(capacity + 1, np.int64)
+    left[[*counts]] = [*counts.values()]
     plan: Plan = []
 
     def take(lengths: tuple[int, ...]) -> None:
-        """Use the combination as often as the counts allow."""
-        need = {n: lengths.count(n) for n in lengths}
-        times = min(left.get(n, 0) // k for n, k in need.items())
+        need = Counter(lengths)
+        times = int(min(left[n] // k for n, k in need.items()))
         if times:
             plan.append((lengths, times))
             for n, k in need.items():
                 left[n] -= k * times
-                if not left[n]:
-                    del left[n]
 
     take((capacity,))
-    for pieces in range(1, most_pieces + 1):
-        for longest in sorted(left):
-            for rest in _complements(left, capacity - longest, pieces, longest):
-                if longest not in left:
-                    break
-                take((longest, *rest))
-    return plan + _best_fit(left, capacity)
-
-
-def _complements(
-    left: dict[int, int], gap: int, pieces: int, most: int
-) -> Iterator[tuple[int, ...]]:
-    """Combinations of available lengths up to ``most`` that sum to ``gap``."""
-    if pieces == 1:
-        if gap in left and gap <= most:
-            yield (gap,)
-        return
-    # The longest of them has at least its share of the gap.
-    for n in range(-(-gap // pieces), min(most, gap - 1) + 1):
-        if n in left:
-            for rest in _complements(left, gap - n, pieces - 1, n):
-                yield (n, *rest)
+    for n in range(capacity - 1, (capacity - 1) // 2, -1):
+        take((n, capacity - n))
+    before = -1
+    while before < len(plan):
+        before = len(plan)
+        pairs, first_of_pair = _sums(left, left)
+        triples, first_of_triple = _sums(left, pairs)
+        for n in range(capacity - 1, 0, -1):
+            gap = capacity - n
+            if left[n] and pairs[gap]:
+                a = int(first_of_pair[gap])
+                take((n, a, gap - a))
+            if left[n] and triples[gap]:
+                a = int(first_of_triple[gap])
+                b = int(first_of_pair[gap - a])
+                take((n, a, b, gap - a - b))
+    return plan + _best_fit({n: int(c) for n, c in enumerate(left) if c}, capacity)
+
+
+def _sums(left: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the sums of a length and another length or sum.
+
+    Both arguments say how often each is there.  For every sum, the index has
+    the combination that is there most often, so that rare lengths are left
+    to fill other gaps: how often, and its first length.
+    """
+    times, first = np.zeros_like(left), np.zeros_like(left)
+    for total in range(2, len(left)):
+        both = np.minimum(left[total - 1 : 0 : -1], others[1:total])
+        best = int(both.argmax())
+        times[total], first[total] = both[best], total - 1 - best
+    return times, first
 
 
 def _best_fit(left: dict[int, int], capacity: int) -> Plan:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -39,6 +41,28 @@ def test_plan_uses_every_piece_once(counts):
     assert used == {n: c for n, c in counts.items() if c}
 
 
+def _fewest(lengths: tuple[int, ...], gaps: tuple[int, ...], capacity: int) -> int:
+    """Fewest sequences that hold the lengths, by trying every place for each."""
+    if not lengths:
+        return len(gaps)
+    n, rest = lengths[0], lengths[1:]
+    tries = [tuple(sorted((*gaps[:i], g - n, *gaps[i + 1 :]))) for i, g in enumerate(gaps) if g >= n]
+    return min(_fewest(rest, t, capacity) for t in {*tries, (*gaps, capacity - n)})
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 12), max_size=7))
+def test_plan_needs_hardly_more_sequences_than_the_best(lengths):
+    plan = packing.packing_plan(dict(Counter(lengths)), 12)
+    best = _fewest(tuple(lengths), (), 12)
+    assert best <= sum(times for _, times in plan) <= best + 1
+
+
+def test_plan_fills_gaps_with_pairs_and_triples():
+    counts = {70: 5, 20: 5, 10: 5, 60: 3, 25: 3, 8: 3, 7: 3}
+    assert sum(times for _, times in packing.packing_plan(counts, 100)) == 8
+
+
 def test_packed_documents_read_back(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     pieces = packing.pack(packing.tokenized_pieces(docs, length=64).repartition(3), capacity=64).collect()
@@ -124,6 +148,44 @@ def test_short_cells_and_items_of_the_article_stay(tag):
     assert main_text.main_text(page) == f"{PARAGRAPH}Ten Eleven One Two {PARAGRAPH.strip()}"
 
 
+def test_only_line_breaks_part_words():
+    assert main_text.main_text("<p>Donau<wbr>dampf<img src=x>schiff<br>fahrt.") == "Donaudampfschiff fahrt."
+
+
+@pytest.mark.parametrize("tag", ["form", "aside", "dialog"])
+def test_parts_that_wrap_the_page_do_not_hide_it(tag):
+    inner = f"<article><p>{PARAGRAPH}</p><form>Your name?</form><aside>See also.</aside></article>"
+    assert main_text.main_text(f"<body><{tag}><div class=menu>Menu</div>{inner}</{tag}>") == PARAGRAPH.strip()
+
+
+def test_names_of_paragraphs_and_words_do_not_count_in_an_article():
+    body = '<p class="legal">A legal text.</p><p>A <span class="search-hit">hit</span>, with words.</p>'
+    assert main_text.main_text(PAGE.format(article=f"<article>{body}</article>")) == "A legal text. A hit, with words."
+
+
+def test_path_scores_equal_their_definition():
+    page = main_text.read_page(f"<div><p>One, two.<ul><li>A<li>B.</ul></div><section><p>{PARAGRAPH}<h2>C</h2></section>")
+    tags, ratios = {0: ()}, {}
+    for e in page.elements[1:]:
+        tags[e.path] = (*tags[page.elements[e.parent].path], e.tag)
+    for path, name in tags.items():
+        texts = [b.text for b in page.blocks if page.elements[b.element].path == path]
+        if texts:
+            marks = sum(t.count(".") + t.count(",") for t in texts)
+            ratios[name] = sum(map(len, texts)) / len(texts) * (1 + marks / len(texts))
+    for path, score in enumerate(main_text.path_scores(page, page.blocks)):
+        alike = {p: len(os.path.commonprefix([p, tags[path]])) for p in ratios}
+        expected = sum(r * 0.5 ** (len(p) + len(tags[path]) - 2 * alike[p]) for p, r in ratios.items())
+        assert score == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<div>x", "<div></i2>", "<a '>'", '<p title="x>', "<span hidden>"])
+def test_broken_pages_take_linear_time(part):
+    started = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)) + '"')
+    assert time.process_time() - started < 10
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<p", "<p>x</b></p></p>", "<" * 5000, "<article></article>", "<div>" * 3000 + "deep"]
     rows = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id int, html string, text string")
