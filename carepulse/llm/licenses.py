@@ -27,8 +27,6 @@ MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.6
 #: About so many paragraphs of the corpus are learned from as other text.
 OTHER_PARAGRAPHS = 2_000
-#: Longer lines are paragraphs of their own, not parts of wrapped ones.
-WRAPPED_AT = 120
 
 # How the families are named in short notices.
 NOTICES = {
@@ -160,6 +158,11 @@ _NOT_NOTICES = [
 _WORDS = re.compile(r"\w+")
 # How a line ends within a sentence.
 _UNFINISHED = re.compile(r"(?:\w|[^\W_][\"')\]]*[,;]?|[,;/-])\s*$")
+# How it ends if a capital letter may follow within the sentence: a name, or a word that ends none.
+_CAPITAL_FOLLOWS = re.compile(
+    r"(?:[,;/-]|\b(?:[A-Z][^\s.]*|the|an?|of|under|by|to|for|with|and|or|in|is|are|at|from|this|that|as|on))\s*$"
+)
+_CAPITAL = re.compile(r"\W*[A-Z]")
 # No notice does without one of these.
 _LICENSING = re.compile(
     r"licen[cs]|copyright|copyleft|permi(?:t|ssion)|redistribut|warrant|public\s+domain|free\s+to\s+(?:copy|use)"
@@ -299,9 +302,11 @@ class LicenceModel:
 
 def _continues(lines: list[str], i: int) -> bool:
     """Whether line ``i`` goes on with a sentence that the line before it began."""
-    if not 0 < i < len(lines) or len(lines[i - 1]) > WRAPPED_AT:
+    if not 0 < i < len(lines) or not _UNFINISHED.search(lines[i - 1]):
+        return False
+    if _CAPITAL.match(lines[i]) and not _CAPITAL_FOLLOWS.search(lines[i - 1]):
         return False
-    return bool(_WORDS.search(lines[i - 1]) and _WORDS.search(lines[i]) and _UNFINISHED.search(lines[i - 1]))
+    return bool(_WORDS.search(lines[i - 1]) and _WORDS.search(lines[i]))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:

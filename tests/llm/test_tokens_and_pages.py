@@ -275,3 +275,16 @@ copyright notice and this permission notice appear in all copies.""",
     assert [(n[1], n[4]) for n in found] == [("unknown", n) for n in notices]
     assert all(0.5 <= n[2] <= 1 for n in found)
     assert model.notices("They lost the license to operate the mine.\nThe author holds the copyright to the book.") == []
+
+
+@pytest.mark.parametrize(
+    ("before", "after", "expected"),
+    [
+        ("this file may be used under the", "Apache License", True),
+        ("a long line " * 40 + "that goes on", "with more words.", True),
+        ("It ends here.", "more words", False),
+        ("A heading in small letters", "Licensed under the MIT License.", False),
+    ],
+)
+def test_lines_go_on_by_how_they_end(before, after, expected):
+    assert licenses._continues([before, after], 1) is expected
