@@ -175,7 +175,11 @@ def _word_hashes(language: str, words: pa.Array) -> np.ndarray:
 
 
 def _hits(docs: DataFrame, n_bits: int) -> DataFrame:
-    """(``bit``, ``n``): how often words and pairs of each shard hit each bit."""
+    """(``block``, ``bits``, ``n``): how often words and pairs of each shard hit each bit.
+
+    A block is 65,536 neighbouring bits.  Its row lists those that are hit by
+    their place in it, which takes far less room in a shuffle than a row each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,16 +192,24 @@ def _hits(docs: DataFrame, n_bits: int) -> DataFrame:
                     first = index.suffixes[rows]
                     second = None if phrases is single else numbers[first + 1]
                     bits = screen.bit(numbers[first], second).astype(np.int64)
-                    # In order, neighbours are alike and take less room in the shuffle.
                     order = np.argsort(bits)
-                    yield pa.RecordBatch.from_arrays([bits[order], counts[order]], ["bit", "n"])
+                    bits, counts = bits[order], counts[order]
+                    blocks, starts = np.unique(bits >> 16, return_index=True)
+                    ends = pa.array(np.append(starts, len(bits)), pa.int32())
+                    places = pa.array((bits & 0xFFFF).astype(np.uint16).view(np.int16))
+                    lists = (pa.ListArray.from_arrays(ends, x) for x in (places, pa.array(counts, pa.int32())))
+                    yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), *lists], ["block", "bits", "n"])
 
-    return docs.mapInArrow(count, "bit long, n long")
+    return docs.mapInArrow(count, "block int, bits array<smallint>, n array<int>")
 
 
 def _frequent_bits(hits: DataFrame, n_bits: int, min_count: int) -> np.ndarray:
     """The bits with at least ``min_count`` hits, 64 to a number."""
-    frequent = hits.groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    # Dealt out by block, the hits of a bit are together and are summed without another shuffle.
+    each = hits.repartition("block").select("block", F.inline(F.arrays_zip("bits", "n")))
+    summed = each.groupBy("block", "bits").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    place = F.pmod(F.col("bits").cast("long"), F.lit(1 << 16))
+    frequent = summed.select((F.col("block").cast("long") * (1 << 16) + place).alias("bit"))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
     # At most one row for every 64 bits reaches the driver.
     rows = frequent.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toArrow()
