@@ -14,17 +14,23 @@ item, the first child wins.  A body that is not well-formed XML reports
 Spark's XML functions either need a fixed envelope (``from_xml``) or fail the
 whole task on a malformed document (``xpath``); archived responses include
 truncated bodies and HTML error pages, so this one step is a vectorised
-Python function over Arrow batches.  Everything downstream (choosing pages,
+Python function over Arrow batches.  It parses a batch in small parts, as
+parsed items take many times the memory of their text.  Everything downstream (choosing pages,
 exploding items, decoding, joins) is Spark.
 """
 
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+#: Characters of response bodies that are held parsed at once.
+PART_CHARS = 1 << 20
 
 PARSED_BODY = T.StructType(
     [
@@ -72,12 +78,29 @@ def parse_document(body: str | None) -> dict:
     }
 
 
-def _parse_batch(bodies: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([parse_document(b) for b in bodies], columns=PARSED_BODY.names)
+def parse_in_parts(batches: Iterator[pa.Array], part_chars: int = PART_CHARS) -> Iterator[pa.Array]:
+    """The parsed bodies in order; a part ends once its bodies reach ``part_chars``."""
+    parsed_type = to_arrow_type(PARSED_BODY)
+    for bodies in batches:
+        part, chars = [], 0
+        for value in bodies:
+            body = value.as_py()
+            part.append(parse_document(body))
+            chars += len(body or "")
+            if chars >= part_chars:
+                yield pa.array(part, parsed_type)
+                part, chars = [], 0
+        if part:
+            yield pa.array(part, parsed_type)
+
+
+@F.arrow_udf(PARSED_BODY)
+def _parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return parse_in_parts(batches)
 
 
 # Column function: parse each body of an Arrow batch.  Declared
 # non-deterministic only so that the optimizer never copies the call into
 # two operators (a pushed-down filter and a later projection would each
 # parse every body); the result is a pure function of the body.
-parse_body = F.pandas_udf(_parse_batch, PARSED_BODY).asNondeterministic()
+parse_body = _parse.asNondeterministic()

@@ -5,9 +5,10 @@ All bodies below are made up for the test, including the truncated ones.
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
-from carepulse.functions.xml import parse_document
+from carepulse.functions.xml import parse_document, parse_in_parts
 from carepulse.operators import feed_pages as fp
 from tests import builders as B
 
@@ -60,6 +61,14 @@ def parsed(spark):
     return fp.parse_pages(B.pages(spark, ROWS)).cache()
 
 
+def test_a_large_batch_is_parsed_in_small_parts():
+    bodies = [PAGE_1, None, TRUNCATED, PAGE_2] * 25
+    parts = list(parse_in_parts(iter([pa.array(bodies)]), part_chars=2 * len(PAGE_1)))
+    assert max(len(part) for part in parts) <= 8
+    found = [row["well_formed"] for part in parts for row in part.to_pylist()]
+    assert found == [True, None, False, True] * 25
+
+
 def test_parse_document_text_rules():
     doc = parse_document(PAGE_1)
     assert doc["well_formed"] and doc["has_body"] and doc["root"] == "response"
