@@ -17,9 +17,12 @@ def named_diseases(top5_rows: DataFrame) -> DataFrame:
     """Distinct (``ykiho``, ``crtrYm``, ``disease``): what each provider names in each month.
 
     Repeated items add nothing; null and empty names and null months don't count.
+    The rows are brought together by provider once, before their names are
+    unfolded; what is then counted or joined by provider needs no other shuffle.
     """
-    named = top5_rows.select("ykiho", "crtrYm", F.explode(F.array(*TOP5_SLOTS)).alias("disease"))
-    return named.filter("ykiho IS NOT NULL AND crtrYm IS NOT NULL AND disease != ''").distinct()
+    items = top5_rows.select("ykiho", "crtrYm", *TOP5_SLOTS).dropna(subset=["ykiho", "crtrYm"])
+    named = items.repartition("ykiho").select("ykiho", "crtrYm", F.explode(F.array(*TOP5_SLOTS)).alias("disease"))
+    return named.filter("disease != ''").distinct()
 
 
 def case_mixes(top5_rows: DataFrame) -> DataFrame:
