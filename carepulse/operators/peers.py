@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.operators.diseases import case_mixes
+from carepulse.sources.csv import with_row_index
 from carepulse.tables import read_table
 from carepulse.workspace import job_dir, ship_package
 
@@ -43,24 +44,31 @@ def _vectors(mixes: DataFrame) -> DataFrame:
     return mixes.groupBy("ykiho").agg(mix).select(F.monotonically_increasing_id().alias("no"), "ykiho", "mix")
 
 
+def _coded(vectors: DataFrame, names: DataFrame) -> DataFrame:
+    """The vectors with each disease's ``code`` from ``names`` beside its name."""
+    mix = F.collect_list(F.struct("disease", *(F.col(c).cast("int").alias(c) for c in ("code", "months")))).alias("mix")
+    return vectors.select("no", F.inline("mix")).join(names, "disease").groupBy("no").agg(mix)
+
+
 def _in_line(vectors: DataFrame, places: int, block: int) -> DataFrame:
     """Every provider at each of its places, in line within large partitions.
 
     A place is given by the provider's first diseases in an order drawn for
     the place, in which those of many months tend to come first.  The draw
     is the same for all providers, so similar mixes get similar places.
+    As each provider goes to many places, only codes of its diseases do.
     """
 
     def drawn(entry: Column) -> Column:
         chance = (F.pmod(F.xxhash64(entry["disease"], "draw"), F.lit(1 << 30)) + 1) / (1 << 30)
-        return F.struct((-F.log(chance) / entry["months"]).alias("late"), entry["disease"].alias("disease"))
+        return F.struct((-F.log(chance) / entry["months"]).alias("late"), entry["code"].alias("code"))
 
-    first = F.slice(F.array_sort(F.transform("mix", drawn)), 1, _LINE_DISEASES)["disease"]
+    first = F.slice(F.array_sort(F.transform("mix", drawn)), 1, _LINE_DISEASES)["code"]
     placed = vectors.select("*", F.explode(F.sequence(F.lit(1), F.lit(places))).alias("draw")).select(
         "draw",
         first.alias("first"),
         "no",
-        F.col("mix.disease").alias("diseases"),
+        F.col("mix.code").alias("diseases"),
         F.col("mix.months").alias("months"),
     )
     partitions = vectors.count() * places // (32 * block) + 1
@@ -157,7 +165,10 @@ def peer_groups(
     ship_package(spark)
     folder = job_dir(spark, "peer-groups")
     vectors = _stored(_vectors(mixes), folder, "vectors")
-    near = _neighbours(_in_line(vectors, places, block), peers, block)
+    # Codes in the order of the names.
+    names = with_row_index(vectors.select(F.explode("mix.disease").alias("disease")).distinct(), "disease", "code")
+    coded = _stored(_coded(vectors, _stored(names, folder, "names")), folder, "coded")
+    near = _neighbours(_in_line(coded, places, block), peers, block)
     near = near.groupBy("no", "peer").agg(F.max("similarity").alias("similarity"))
     by_similarity = Window.partitionBy("no").orderBy(F.desc("similarity"), "peer")
 
