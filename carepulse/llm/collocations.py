@@ -6,9 +6,9 @@ which all occurrences of a phrase are one interval of rows.  Extending every
 interval by the word before (or, reversed, after) lists the phrases that are
 one word longer, with their counts; the counts are summed across shards.
 
-A phrase is only as frequent as its pairs of neighbours.  So a first pass
-hashes words and pairs to the bits of a screen of fixed size, and sets those
-that are hit often in the whole corpus.  The second pass extends phrases
+A phrase is only as frequent as the shorter ones inside it.  So a first pass
+hashes words, pairs and triples to the bits of a screen of fixed size, and
+sets those that are hit often in the whole corpus.  The second pass extends phrases
 that the screen lets through.  The screen never stops a frequent phrase, and
 what it lets through in error is dropped when the exact counts are summed.
 """
@@ -33,8 +33,12 @@ PHRASES_PER_LANGUAGE = 2000
 MAX_WORDS = 4
 UNKNOWN_LANGUAGE = "und"
 
-#: Size of the screen, 16 MB, a power of two.  The fuller it gets, the less work it saves.
-SCREEN_BITS = 1 << 27
+#: Size of the screen, 32 MB, a power of two.  The fuller it gets, the less work it saves.
+SCREEN_BITS = 1 << 28
+#: Longest phrases that the screen knows.
+_SCREENED_WORDS = 3
+#: Hits that a task brings together before it hands them on.
+_HITS_AT_ONCE = 6_000_000
 _SHARD_BYTES = 12 << 20
 _BREAK = "\n"
 
@@ -83,40 +87,39 @@ def intervals(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Screen:
-    """Bits for hashed words and pairs of words; ``bits`` says which are hit often."""
+    """Bits for hashed phrases of a few words; ``bits`` says which are hit often."""
 
     def __init__(self, hashes: np.ndarray, n_bits: int, bits: np.ndarray | None = None):
         self._hashes, self._mask, self._bits = hashes, np.uint64(n_bits - 1), bits
 
-    def bit(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
-        """The bits of words, or of pairs of words, given by number."""
-        hashes = self._hashes[first]
-        if second is not None:
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + self._hashes[second]
+    def bit(self, words: np.ndarray, first: np.ndarray, n_words: int) -> np.ndarray:
+        """The bits of the phrases of ``n_words`` words that start at ``first``."""
+        hashes = self._hashes[words[first]]
+        for k in range(1, n_words):
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + self._hashes[words[first + k]]
             hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
             hashes ^= hashes >> np.uint64(32)
         return hashes & self._mask
 
-    def passes(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
-        bit = self.bit(first, second)
+    def passes(self, words: np.ndarray, first: np.ndarray, n_words: int) -> np.ndarray:
+        bit = self.bit(words, first, n_words)
         return (self._bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
 def frequent_phrases(words: np.ndarray, screen: Screen) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(words in the phrase, where it first stands, count) of phrases of 1 to 4 words.
 
-    Every word and every pair of neighbours in them passes the screen.
+    Every word, pair and triple of neighbours in them passes the screen.
     Pairs grow to the left by the text's BWT, then to the right by that of
     the reversed text.
     """
     index = PhraseIndex(words, MAX_WORDS)
 
     def screened(phrases: np.ndarray, places: np.ndarray, n_words: int):
-        """Without phrases whose pair at ``places`` is rare; and what is left."""
+        """Without phrases whose ``n_words`` words at ``places`` are rare; and what is left."""
         starts, counts = intervals(phrases)
         first = places[starts]
-        second = None if n_words == 1 else words[first + 1]
-        kept = screen.passes(words[first], second)
+        kept = screen.passes(words, first, n_words)
         rare = np.repeat(~kept, counts)
         phrases = phrases.copy()
         phrases[np.flatnonzero(phrases >= 0)[rare]] = -1
@@ -135,8 +138,8 @@ def frequent_phrases(words: np.ndarray, screen: Screen) -> Iterator[tuple[int, n
     # The reversed text starts with its 0, which is moved to its end.
     reverse = PhraseIndex(np.append(words[-2::-1], 0), MAX_WORDS)
     places = (len(words) - 2 - reverse.suffixes) % len(words)
-    _, before_last, counts = screened(reverse.extend(ending[places]), places - 1, 4)
-    yield 4, before_last - 2, counts
+    _, second, counts = screened(reverse.extend(ending[places]), places - 2, _SCREENED_WORDS)
+    yield 4, second - 1, counts
 
 
 def _word_numbers(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -174,33 +177,54 @@ def _word_hashes(language: str, words: pa.Array) -> np.ndarray:
     return np.append(np.uint64(0), np.fromiter(hashes, np.uint64, len(words)))
 
 
+def _shard_hits(language: str, numbers: np.ndarray, words: pa.Array, n_bits: int) -> Iterator[np.ndarray]:
+    """Hits of the shard's words, pairs and triples: the bit, and in the lower half how often."""
+    index = PhraseIndex(numbers, _SCREENED_WORDS)
+    screen = Screen(_word_hashes(language, words), n_bits)
+    phrases = None
+    for n_words in range(1, _SCREENED_WORDS + 1):
+        phrases = index.extend(phrases)
+        rows, counts = intervals(phrases)
+        bits = screen.bit(numbers, index.suffixes[rows], n_words).astype(np.int64)
+        yield bits << 32 | counts
+
+
+def _summed_hits(hits: list[np.ndarray]) -> pa.RecordBatch:
+    """The hits by block, those of the same bit added up."""
+    together = np.concatenate(hits)
+    together.sort()
+    bits = together >> 32
+    first = np.flatnonzero(np.append(True, bits[1:] != bits[:-1]))
+    counts, bits = np.add.reduceat(together & 0xFFFFFFFF, first), bits[first]
+    blocks, starts = np.unique(bits >> 16, return_index=True)
+    ends = pa.array(np.append(starts, len(bits)), pa.int32())
+    places = pa.array((bits & 0xFFFF).astype(np.uint16).view(np.int16))
+    lists = (pa.ListArray.from_arrays(ends, x) for x in (places, pa.array(counts, pa.int64())))
+    return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), *lists], ["block", "bits", "n"])
+
+
 def _hits(docs: DataFrame, n_bits: int) -> DataFrame:
-    """(``block``, ``bits``, ``n``): how often words and pairs of each shard hit each bit.
+    """(``block``, ``bits``, ``n``): how often words, pairs and triples hit each bit.
 
     A block is 65,536 neighbouring bits.  Its row lists those that are hit by
     their place in it, which takes far less room in a shuffle than a row each.
+    A task adds up the hits of several shards first.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits, n_hits = [], 0
         for batch in batches:
-            for language, numbers, words in _shards(batch):
-                index = PhraseIndex(numbers, 2)
-                screen = Screen(_word_hashes(language, words), n_bits)
-                single = index.extend()
-                for phrases in (single, index.extend(single)):
-                    rows, counts = intervals(phrases)
-                    first = index.suffixes[rows]
-                    second = None if phrases is single else numbers[first + 1]
-                    bits = screen.bit(numbers[first], second).astype(np.int64)
-                    order = np.argsort(bits)
-                    bits, counts = bits[order], counts[order]
-                    blocks, starts = np.unique(bits >> 16, return_index=True)
-                    ends = pa.array(np.append(starts, len(bits)), pa.int32())
-                    places = pa.array((bits & 0xFFFF).astype(np.uint16).view(np.int16))
-                    lists = (pa.ListArray.from_arrays(ends, x) for x in (places, pa.array(counts, pa.int32())))
-                    yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), *lists], ["block", "bits", "n"])
-
-    return docs.mapInArrow(count, "block int, bits array<smallint>, n array<int>")
+            for shard in _shards(batch):
+                for found in _shard_hits(*shard, n_bits):
+                    hits.append(found)
+                    n_hits += len(found)
+                if n_hits >= _HITS_AT_ONCE:
+                    yield _summed_hits(hits)
+                    hits, n_hits = [], 0
+        if n_hits:
+            yield _summed_hits(hits)
+
+    return docs.mapInArrow(count, "block int, bits array<smallint>, n array<bigint>")
 
 
 def _frequent_bits(hits: DataFrame, n_bits: int, min_count: int) -> np.ndarray:

@@ -72,6 +72,24 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, min_count, per_la
     assert sorted(map(tuple, found.collect())) == plain_collocations(docs, min_count, per_language)
 
 
+def test_phrases_around_a_rare_triple_stay_in_their_shard():
+    """Both pairs of "a b c" are frequent, the triple is not; the texts are made up."""
+    n_bits = 1 << 20
+    texts = pa.array(["a b"] * 5 + ["b c"] * 5 + ["a b c"] + ["x a b c"])
+    ((_, numbers, words),) = collocations._shards(pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * 12}))
+    hits = np.concatenate(list(collocations._shard_hits("en", numbers, words, n_bits)))
+    bits = np.zeros(n_bits // 64, np.uint64)
+    for bit in (hits >> 32)[hits & 0xFFFFFFFF >= 5]:
+        bits[bit >> 6] |= np.uint64(1) << np.uint64(bit & 63)
+    screen = collocations.Screen(collocations._word_hashes("en", words), n_bits, bits)
+    found = {
+        " ".join(words[int(numbers[at + k]) - 1].as_py() for k in range(n_words)): int(count)
+        for n_words, first, counts in collocations.frequent_phrases(numbers, screen)
+        for at, count in zip(first, counts, strict=True)
+    }
+    assert found == {"a": 7, "b": 12, "c": 7, "a b": 7, "b c": 7}
+
+
 def test_collocations_of_nothing(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert collocations.collocations(docs).collect() == []
