@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.stored import prepare_workers, stored, table
+from carepulse.llm.stored import stored, table
+from carepulse.workspace import prepare_workers
 
 MIN_COUNT = 30
 #: A phrase goes if a longer one holds at least this share of its occurrences, in percent.

@@ -24,7 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.stored import prepare_workers, table
+from carepulse.llm.stored import table
+from carepulse.workspace import prepare_workers
 
 #: Paths below this share of the best path's score are not content.
 MIN_SHARE = 0.1

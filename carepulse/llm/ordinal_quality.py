@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.stored import free_name, prepare_workers, table
+from carepulse.llm.stored import free_name, table
+from carepulse.workspace import prepare_workers
 
 #: At most so many rated documents are learned from, whatever the corpus.
 MAX_RATED = 12_000

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from carepulse.llm.stored import free_name, prepare_workers, stored, table
+from carepulse.llm.stored import free_name, stored, table
 from carepulse.llm.token_ids import ByteLevelEncoder, read_tokenizer
+from carepulse.workspace import prepare_workers
 
 SEQUENCE_LENGTH = 1024
 END_OF_TEXT = 2

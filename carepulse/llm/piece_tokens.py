@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from carepulse.llm.stored import free_name, prepare_workers, table
+from carepulse.llm.stored import free_name, table
+from carepulse.workspace import prepare_workers
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"

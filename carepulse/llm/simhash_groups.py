@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.stored import free_name, prepare_workers, stored, table
+from carepulse.llm.stored import free_name, stored, table
+from carepulse.workspace import prepare_workers
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carepulse.functions import grades as G
 from carepulse.functions.xml import parse_body
 from carepulse.tables import GRADE_COLUMNS, TOP5_SLOTS, read_table
-from carepulse.workspace import ship_package
+from carepulse.workspace import prepare_workers
 
 GOOD_OUTCOMES = ["items", "empty"]
 FAILED_OUTCOMES = ["no_response", "http_error", "malformed", "error_document"]
@@ -27,7 +27,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     shuffled.  Filter the rows before this step: the parse is marked as one
     that Spark may not move filters below.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     return pages.withColumn("p", parse_body("body")).drop("body")
 
 

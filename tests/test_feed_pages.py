@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from carepulse.functions.xml import parse_document, parse_in_parts
 from carepulse.operators import feed_pages as fp
@@ -56,6 +57,18 @@ ROWS = [
 ]
 
 
+def test_response_bodies_reach_the_parse_in_small_batches(spark):
+    session = spark.newSession()
+    pages = session.range(0, 24, 1, 1).select(F.repeat(F.lit("x"), F.lit(1 << 20)).alias("body"))
+    fp.parse_pages(pages)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    assert max(r.n for r in pages.mapInArrow(sizes, "n long").collect()) < 12 << 20
+
+
 @pytest.fixture(scope="module")
 def parsed(spark):
     return fp.parse_pages(B.pages(spark, ROWS)).cache()
